@@ -165,14 +165,17 @@ def stage_mastery_use(spark: SparkSession, root: str) -> DataFrame:
     return use_rows(documents(spark, root), "masteryUse")
 
 
-def resolved_use_rows(docs: DataFrame, use_key: str, dict_key: str, dict_fields: dict[str, str]) -> DataFrame:
+def resolved_use_rows(docs: DataFrame, use_key: str, dict_key: str, dict_fields: dict[str, str],
+                      with_class: bool = False) -> DataFrame:
     """Decoded use rows with the dictionary entry and the character resolved in-document.
 
-    Returns ``league, date, key, player_id, character_id`` plus ``dict_fields``; a row whose key
-    has no dictionary entry or whose position lies outside the roster is dropped, as an inner
-    join on (date, key) and (date, position) would drop it.
+    Returns ``league, date, key, player_id, character_id`` plus ``dict_fields`` (and ``class``,
+    decoded through the same document, with ``with_class``); a row whose key has no dictionary
+    entry or whose position lies outside the roster is dropped, as an inner join on (date, key)
+    and (date, position) would drop it.
     """
-    parsed = parse_sections(docs, [use_key, dict_key, "names", "accounts"])
+    extra = ["classes", "classNames"] if with_class else []
+    parsed = parse_sections(docs, [use_key, dict_key, "names", "accounts", *extra])
 
     def member(entry: Column) -> Column:
         key = integer_key(entry["key"])
@@ -188,6 +191,7 @@ def resolved_use_rows(docs: DataFrame, use_key: str, dict_key: str, dict_fields:
                 safe_get(F.col("names"), pos).alias("_name"),
                 safe_get(F.col("accounts"), pos).alias("_account"),
                 *[entry_value[src].alias(out) for out, src in dict_fields.items()],
+                *([safe_get(F.col("classNames"), safe_get(F.col("classes"), pos)).alias("class")] if with_class else []),
             ),
         )
 
@@ -195,7 +199,7 @@ def resolved_use_rows(docs: DataFrame, use_key: str, dict_key: str, dict_fields:
     rows = parsed.select(*DOC, F.inline(flat)).where(F.col("_in_roster") & F.col("_in_dictionary"))
     return rows.select(
         *DOC, "key", "player_id", character_key(F.col("_name"), F.col("_account")).alias("character_id"),
-        *dict_fields.keys(),
+        *dict_fields.keys(), *(["class"] if with_class else []),
     )
 
 
@@ -260,19 +264,31 @@ def stage_support_gems(spark: SparkSession, root: str) -> DataFrame:
     return support_gem_rows(documents(spark, root))
 
 
-def support_gem_use_rows(docs: DataFrame) -> DataFrame:
-    """Player positions using each support gem with each skill; sums restart per (entry, gem)."""
-    parsed = parse_sections(docs, ["skillDetails"])
+def support_gem_use_rows(docs: DataFrame, with_identity: bool = False) -> DataFrame:
+    """Player positions using each support gem with each skill; sums restart per (entry, gem).
+
+    With ``with_identity`` the character at each position is resolved in-document as
+    ``character_id``; positions outside the roster are then dropped.
+    """
+    parsed = parse_sections(docs, ["skillDetails"] + (["names", "accounts"] if with_identity else []))
 
     def member(skill: Column, entry: Column) -> Column:
         key = integer_key(entry["key"])
-        return F.transform(
-            prefix_sums(entry["value"]),
-            lambda pos: F.struct(skill["name"].alias("name"), key.alias("support_gem_key"), pos.cast("int").alias("player_id")),
-        )
+
+        def use(pos: Column) -> Column:
+            fields = [skill["name"].alias("name"), key.alias("support_gem_key"), pos.cast("int").alias("player_id")]
+            if with_identity:
+                fields += [((pos >= 0) & (pos < F.size("names"))).alias("_in_roster"),
+                           character_key(safe_get(F.col("names"), pos), safe_get(F.col("accounts"), pos)).alias("character_id")]
+            return F.struct(*fields)
+
+        return F.transform(prefix_sums(entry["value"]), use)
 
     flat = flat_map("skillDetails", lambda s: flat_map(F.map_entries(s["supportGems"]["use"]), lambda e: member(s, e)))
-    return parsed.select(*DOC, F.inline(flat)).where(F.col("support_gem_key").isNotNull())
+    rows = parsed.select(*DOC, F.inline(flat)).where(F.col("support_gem_key").isNotNull())
+    if with_identity:
+        rows = rows.where(F.col("_in_roster")).drop("_in_roster")
+    return rows
 
 
 def stage_support_gem_use(spark: SparkSession, root: str) -> DataFrame:

@@ -24,7 +24,8 @@ RECOMMENDED_CONF = {
 
 def build_session(master: str = "local[*]", app_name: str = "ladderlake", **conf: str) -> SparkSession:
     """Create (or get) a session with the settings the jobs assume: UTC, AQE, dynamic overwrite."""
-    builder = SparkSession.builder.master(master).appName(app_name).config("spark.ui.enabled", "false")
+    builder = (SparkSession.builder.master(master).appName(app_name).config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     for key, value in {**RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
