@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from ladderlake import schemas as S
 from ladderlake.sources.landed import (
+    CURRENT_CURRENCY_LINES_SQL,
+    CURRENT_PRICE_LINES_SQL,
+    LADDER_VERDICTS_SQL,
     accepted_documents,
     current_lines,
     read_currency_lines,
@@ -180,3 +183,43 @@ def snapshot_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
         "league", "feed", F.explode(F.sequence("_first", "_last")).alias("date")
     )
     return expected.join(observed, ["league", "feed", "date"], "left_anti")
+
+
+# DuckDB reference SQL for the landing reports, built on the shared CTEs of the landed sources.
+VALIDATE_LADDER_FILES_SQL = "WITH " + LADDER_VERDICTS_SQL + """
+SELECT file_name, landed_at, league, date, copies, is_current, reason FROM checked"""
+
+LAND_LADDER_FILES_SQL = "WITH " + LADDER_VERDICTS_SQL + """
+SELECT file_name, league, date, landed_at, CASE WHEN reason = 'ok' THEN 'accepted' ELSE 'rejected' END AS status
+FROM checked WHERE is_current AND date IS NOT NULL"""
+
+LAND_PRICE_FEEDS_SQL = "WITH " + CURRENT_PRICE_LINES_SQL + """
+SELECT feed, league, date, line_no, id, name, levelRequired AS levelrequired, baseType AS basetype, links,
+       itemClass AS itemclass, implicitModifiers AS implicitmodifiers, explicitModifiers AS explicitmodifiers,
+       flavourText AS flavourtext, itemType AS itemtype, chaosValue AS chaosvalue, exaltedValue AS exaltedvalue,
+       divineValue AS divinevalue, count, detailsId AS detailsid, listingCount AS listingcount, variant
+FROM price_current"""
+
+LAND_CURRENCY_FEEDS_SQL = "WITH " + CURRENT_CURRENCY_LINES_SQL + """
+SELECT feed, league, date, line_no, currencyTypeName AS currency_type_name, currencyId AS currency_id,
+       chaosEquivalent AS chaos_equivalent, receive.value AS receive_value,
+       receive.listingCount AS receive_listing_count, pay.value AS pay_value, pay.listingCount AS pay_listing_count
+FROM currency_current"""
+
+LATE_LANDING_REPORT_SQL = r"""
+WITH all_landings AS (
+    SELECT 'ladder_files' AS source, file_name, landed_at, league FROM ladder_files
+    UNION ALL SELECT 'price_lines', file_name, landed_at, league FROM price_lines
+    UNION ALL SELECT 'currency_lines', file_name, landed_at, league FROM currency_lines
+),
+dated AS (
+    SELECT DISTINCT source, file_name, landed_at, league,
+           try_strptime(regexp_extract(file_name, '(\d{4}-\d{2}-\d{2})\.json$', 1), '%Y-%m-%d')::DATE AS date
+    FROM all_landings
+),
+marked AS (
+    SELECT *, landed_at = max(landed_at) OVER (PARTITION BY source, file_name) AS is_current,
+           date_diff('day', date, (landed_at AT TIME ZONE 'UTC')::DATE)::INT AS days_late
+    FROM dated WHERE date IS NOT NULL
+)
+SELECT source, file_name, landed_at, league, date, days_late, is_current FROM marked WHERE days_late >= 1"""

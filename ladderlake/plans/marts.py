@@ -16,6 +16,7 @@ from ladderlake.functions import date_key, flat_map, integer_key, prefix_sums
 from ladderlake.operators.ranking import top_k
 from ladderlake.plans.staging import (
     DOC,
+    ROSTER_SQL,
     dictionary_rows,
     documents,
     holdings,
@@ -24,7 +25,13 @@ from ladderlake.plans.staging import (
     support_gem_rows,
     support_gem_use_rows,
 )
-from ladderlake.plans.star import dim_items, fct_characters
+from ladderlake.plans.star import (
+    FCT_CHARACTERS_SQL,
+    HOLDINGS_SQL,
+    ITEM_DIMENSION_SQL,
+    dim_items,
+    fct_characters,
+)
 from ladderlake.sources.landed import parse_sections
 
 
@@ -370,3 +377,42 @@ def document_integrity_report(spark: SparkSession, root: str) -> DataFrame:
         nulls.alias("null_arrays"), bad_codes.cast("bigint").alias("bad_class_codes"),
         orphan.alias("orphan_uses"), outside.alias("outside_roster"),
     )
+
+
+# DuckDB reference SQL for the marts, built on the star schema's reference SQL.
+ITEM_POPULARITY_SQL = "WITH " + HOLDINGS_SQL + "," + ITEM_DIMENSION_SQL + """,
+users AS (
+    SELECT league, date, item_name, count(DISTINCT character_id) AS users
+    FROM inventory_uses WHERE item_name IN (SELECT item_name FROM dim_items) GROUP BY ALL
+),
+roster_size AS (SELECT league, date, count(DISTINCT character_id) AS roster FROM roster GROUP BY ALL)
+SELECT u.league, (year(u.date) * 10000 + month(u.date) * 100 + day(u.date))::INT AS date_id,
+       row_number() OVER (PARTITION BY u.league, u.date ORDER BY users DESC, item_name ASC)::INT AS rank,
+       item_name, users, users / roster AS share
+FROM users u JOIN roster_size r USING (league, date)
+QUALIFY rank <= 10"""
+
+CLASS_OVERVIEW_SQL = "WITH " + FCT_CHARACTERS_SQL.removeprefix("WITH ").replace(
+    "\nSELECT r.league,", "\n, fct AS (SELECT r.league,", 1) + """)
+SELECT league, date_id, class, count(*) AS characters,
+       count(*) / sum(count(*)) OVER (PARTITION BY league, date_id) AS share,
+       avg(level) AS avg_level, avg(life) AS avg_life, avg(energy_shield) AS avg_energy_shield, avg(dps) AS avg_dps
+FROM fct GROUP BY league, date_id, class"""
+
+LADDER_CHURN_SQL = "WITH " + ROSTER_SQL + """,
+days AS (
+    SELECT league, date, lag(date) OVER (PARTITION BY league ORDER BY date) AS prev_date
+    FROM (SELECT DISTINCT league, date FROM accepted)
+),
+present AS (SELECT DISTINCT league, date, character_id FROM roster)
+SELECT d.league, d.date, d.prev_date,
+       (SELECT count(*) FROM present s WHERE s.league = d.league AND s.date = d.date
+          AND NOT EXISTS (SELECT 1 FROM present p WHERE p.league = d.league AND p.date = d.prev_date
+                          AND p.character_id = s.character_id)) AS entered,
+       (SELECT count(*) FROM present p WHERE p.league = d.league AND p.date = d.prev_date
+          AND NOT EXISTS (SELECT 1 FROM present s WHERE s.league = d.league AND s.date = d.date
+                          AND s.character_id = p.character_id)) AS left,
+       (SELECT count(*) FROM present s WHERE s.league = d.league AND s.date = d.date
+          AND EXISTS (SELECT 1 FROM present p WHERE p.league = d.league AND p.date = d.prev_date
+                      AND p.character_id = s.character_id)) AS stayed
+FROM days d WHERE d.prev_date IS NOT NULL"""

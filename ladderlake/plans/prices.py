@@ -18,6 +18,7 @@ from ladderlake.operators.ranking import top_k
 from ladderlake.plans.landing import land_currency_feeds, land_price_feeds
 from ladderlake.plans.staging import documents, holdings
 from ladderlake.plans.star import item_links
+from ladderlake.sources.landed import CURRENT_CURRENCY_LINES_SQL, CURRENT_PRICE_LINES_SQL
 
 SERIES = ["league", "item_id", "links", "variant"]
 
@@ -235,3 +236,30 @@ def price_popularity_correlation(spark: SparkSession, root: str, min_days: int =
     kept = stats.where((F.col("n_days") >= min_days) & (F.col("_vx") > 0) & (F.col("_vy") > 0))
     return kept.select("league", "item_name", "n_days",
                        (F.col("_cxy") / F.sqrt(F.col("_vx") * F.col("_vy"))).alias("correlation"))
+
+
+# DuckDB reference SQL for the market analytics, built on the shared CTEs of the landed sources.
+PRICE_TREND_SQL = "WITH " + CURRENT_PRICE_LINES_SQL + """,
+keyed AS (
+    SELECT league, (year(date) * 10000 + month(date) * 100 + day(date))::INT AS date_id,
+           md5(coalesce(name, '')) AS item_id,
+           CASE WHEN itemType IN ('Body Armour', 'Two Handed Sword', 'Two Handed Axe', 'Bow', 'Two Handed Mace', 'Staff')
+                     THEN coalesce(links, 0)
+                WHEN name = 'Oni-Goroshi' THEN 6 END AS links,
+           variant, chaosValue, listingCount
+    FROM price_current
+    WHERE feed IN ('unique_weapon', 'unique_armour', 'unique_accessory', 'unique_flask', 'unique_jewel')
+),
+daily AS (
+    SELECT league, date_id, item_id, links, variant, avg(chaosValue) AS price, sum(listingCount)::BIGINT AS listings
+    FROM keyed GROUP BY ALL
+)
+SELECT *, price - lag(price) OVER (PARTITION BY league, item_id, links, variant ORDER BY date_id) AS change
+FROM daily"""
+
+CURRENCY_RATES_SQL = "WITH " + CURRENT_CURRENCY_LINES_SQL + """
+SELECT league, date,
+       avg(chaosEquivalent) FILTER (WHERE currencyTypeName = 'Divine Sigil') AS divine_rate,
+       avg(chaosEquivalent) FILTER (WHERE currencyTypeName = 'Exalted Sigil') AS exalted_rate,
+       count(DISTINCT currencyId) AS currencies
+FROM currency_current WHERE feed = 'currency' GROUP BY league, date"""

@@ -15,7 +15,13 @@ from ladderlake import schemas as S
 from ladderlake.functions import flat_map, integer_key, prefix_sums, round_half_away, round_to_long, safe_get, surrogate_key
 from ladderlake.operators.decode import explode_dictionary, explode_postings
 from ladderlake.plans.landing import land_price_feeds
-from ladderlake.sources.landed import accepted_documents, parse_sections, read_ladder_files
+from ladderlake.sources.landed import (
+    CURRENT_PRICE_LINES_SQL,
+    LADDER_VERDICTS_SQL,
+    accepted_documents,
+    parse_sections,
+    read_ladder_files,
+)
 
 DOC = ["league", "date"]
 
@@ -314,3 +320,97 @@ def staged_price_lines(landed: DataFrame, price_scale: int = 0) -> DataFrame:
 def stage_price_lines(spark: SparkSession, root: str) -> DataFrame:
     """Typed lines of the seven modelled item feeds, prices as whole numbers."""
     return staged_price_lines(land_price_feeds(spark, root))
+
+
+# DuckDB reference SQL for the decoders, built on the shared CTEs of the landed sources.
+ROSTER_SQL = LADDER_VERDICTS_SQL + r""",
+roster_docs AS (
+    SELECT league, date, json_transform(body, '{"names": ["VARCHAR"], "accounts": ["VARCHAR"],
+        "classes": ["BIGINT"], "levels": ["BIGINT"], "life": ["BIGINT"], "energyShield": ["BIGINT"],
+        "delveSolo": ["BIGINT"], "classNames": ["VARCHAR"]}') AS d
+    FROM accepted
+),
+roster_positions AS (
+    SELECT league, date, d, unnest(generate_series(1, len(d.names))) AS i FROM roster_docs
+),
+roster AS (
+    SELECT league, date, (i - 1)::INT AS player_id,
+           md5(coalesce(d.names[i], '') || '-' || coalesce(d.accounts[i], '')) AS character_id,
+           d.names[i] AS character_name, d.accounts[i] AS account_name, d.classes[i] AS class_code,
+           d.levels[i] AS level, d.life[i] AS life, d.energyShield[i] AS energy_shield,
+           d.delveSolo[i] AS delve_depth,
+           CASE WHEN d.classes[i] >= 0 AND d.classes[i] < len(d.classNames)
+                THEN d.classNames[d.classes[i] + 1] END AS class
+    FROM roster_positions
+)"""
+
+STAGE_ROSTER_SQL = "WITH " + ROSTER_SQL + """
+SELECT league, date, player_id, character_id, character_name, account_name, class_code, level, life,
+       energy_shield, delve_depth FROM roster"""
+
+
+def use_rows_sql(use_key: str) -> str:
+    """DuckDB CTEs ``use_members`` and ``uses`` decoding one posting object by a window sum."""
+    return LADDER_VERDICTS_SQL + f""",
+use_members AS (
+    SELECT league, date, unnest(map_entries(json_transform(body, '{{"{use_key}": "MAP(VARCHAR, BIGINT[])"}}').{use_key})) AS e
+    FROM accepted
+),
+use_elements AS (
+    SELECT league, date, e.key AS member, TRY_CAST(e.key AS INTEGER) AS key, e.value AS gaps,
+           unnest(generate_series(0, len(e.value) - 1)) AS list_index
+    FROM use_members WHERE regexp_full_match(e.key, '-?[0-9]+')
+),
+uses AS (
+    SELECT league, date, key, list_index::INT AS list_index,
+           (sum(gaps[list_index + 1]) OVER (PARTITION BY league, date, member ORDER BY list_index
+                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::INT AS player_id
+    FROM use_elements WHERE key IS NOT NULL
+)"""
+
+
+STAGE_UNIQUE_ITEM_USE_SQL = "WITH " + use_rows_sql("uniqueItemUse") + """
+SELECT league, date, key, list_index, player_id FROM uses"""
+
+STAGE_MASTERY_USE_SQL = "WITH " + use_rows_sql("masteryUse") + """
+SELECT league, date, key, list_index, player_id FROM uses"""
+
+SKILL_DPS_SQL = LADDER_VERDICTS_SQL + r""",
+skill_entries AS (
+    SELECT league, date, unnest(json_transform(body,
+        '{"skillDetails": [{"name": "VARCHAR", "dps": "MAP(VARCHAR, DOUBLE[])"}]}').skillDetails) AS s
+    FROM accepted
+),
+skill_members AS (
+    SELECT league, date, s.name AS name, unnest(map_entries(s.dps)) AS e FROM skill_entries
+),
+skill_dps AS (
+    SELECT league, date, name, TRY_CAST(e.key AS INTEGER) AS player_id,
+           round(e.value[1])::BIGINT AS dps, round(e.value[2])::BIGINT AS physical_percentage,
+           round(e.value[3])::BIGINT AS lightning_percentage, round(e.value[4])::BIGINT AS cold_percentage,
+           round(e.value[5])::BIGINT AS fire_percentage, round(e.value[6])::BIGINT AS chaos_percentage,
+           round(e.value[7])::BIGINT AS dps_type_id
+    FROM skill_members WHERE regexp_full_match(e.key, '-?[0-9]+')
+)"""
+
+STAGE_SKILL_DPS_SQL = "WITH " + SKILL_DPS_SQL + """
+SELECT * FROM skill_dps"""
+
+STAGE_UNIQUE_ITEMS_SQL = "WITH " + LADDER_VERDICTS_SQL + r""",
+items AS (
+    SELECT league, date, json_transform(body, '{"uniqueItems": [{"name": "VARCHAR", "type": "VARCHAR"}]}').uniqueItems AS d
+    FROM accepted
+)
+SELECT league, date, (i - 1)::INT AS index, d[i].name AS name, d[i].type AS type
+FROM (SELECT league, date, d, unnest(generate_series(1, len(d))) AS i FROM items)"""
+
+STAGE_PRICE_LINES_SQL = "WITH " + CURRENT_PRICE_LINES_SQL + """
+SELECT league, date, feed AS source_table, line_no, id, name, levelRequired AS levelrequired,
+       baseType AS basetype, links, itemClass AS itemclass, implicitModifiers AS implicitmodifiers,
+       explicitModifiers AS explicitmodifiers, flavourText AS flavourtext, itemType AS itemtype,
+       round(chaosValue)::DECIMAL(38,0) AS chaosvalue, round(exaltedValue)::DECIMAL(38,0) AS exaltedvalue,
+       round(divineValue)::DECIMAL(38,0) AS divinevalue, count, detailsId AS detailsid,
+       listingCount AS listingcount, variant
+FROM price_current
+WHERE feed IN ('unique_weapon', 'unique_armour', 'unique_accessory', 'unique_flask', 'unique_jewel',
+               'skill_gem', 'cluster_jewel')"""

@@ -18,12 +18,16 @@ from ladderlake.operators.ranking import top_one
 from ladderlake.plans.landing import land_price_feeds
 from ladderlake.plans.staging import (
     DOC,
+    ROSTER_SQL,
+    SKILL_DPS_SQL,
     documents,
     resolved_use_rows,
     roster_rows,
     skill_damage_rows,
     staged_price_lines,
+    use_rows_sql,
 )
+from ladderlake.sources.landed import CURRENT_PRICE_LINES_SQL, LADDER_VERDICTS_SQL
 
 # Main skill order: greatest damage first, unknown damage above every number, then skill name.
 def main_skill_order() -> list:
@@ -180,3 +184,76 @@ def dim_date_from(spark: SparkSession, start: dt.date = dt.date(2023, 1, 1), day
         F.weekofyear("date").alias("week_of_year"), F.month("date").alias("month"), F.year("date").alias("year"),
         weekday_from_sunday("date").isin(0, 6).alias("weekend_flag"),
     )
+
+
+# DuckDB reference SQL for the star schema, built on the decoders' reference SQL.
+CHARACTERS_WITH_CLASS_SQL = "WITH " + ROSTER_SQL + """
+SELECT league, date, player_id, character_id, class, level, life, energy_shield, delve_depth FROM roster"""
+
+MAIN_SKILL_SQL = ROSTER_SQL + "," + SKILL_DPS_SQL.split(LADDER_VERDICTS_SQL + ",", 1)[1] + """,
+main_skill AS (
+    SELECT s.league, s.date, s.player_id, r.character_name, r.account_name,
+           md5(coalesce(r.character_name, '') || '-' || coalesce(r.account_name, '')) AS character_id,
+           s.name AS main_dps_skill, s.dps
+    FROM skill_dps s LEFT JOIN roster r ON r.league = s.league AND r.date = s.date AND r.player_id = s.player_id
+    QUALIFY row_number() OVER (PARTITION BY s.league, s.date, s.player_id
+                               ORDER BY s.dps DESC NULLS FIRST, s.name ASC NULLS LAST) = 1
+)"""
+
+MAIN_SKILL_BY_DAY_SQL = "WITH " + MAIN_SKILL_SQL + """
+SELECT league, date, player_id, character_name, account_name, character_id, main_dps_skill, dps FROM main_skill"""
+
+FCT_CHARACTERS_SQL = "WITH " + MAIN_SKILL_SQL + """,
+best AS (
+    SELECT league, date, character_id, main_dps_skill, dps FROM main_skill
+    QUALIFY row_number() OVER (PARTITION BY league, date, character_id
+                               ORDER BY dps DESC NULLS FIRST, main_dps_skill ASC NULLS LAST) = 1
+)
+SELECT r.league, (year(r.date) * 10000 + month(r.date) * 100 + day(r.date))::INT AS date_id, r.player_id,
+       r.character_id, r.class, r.level, r.life, r.energy_shield, r.delve_depth, b.main_dps_skill, b.dps
+FROM roster r LEFT JOIN best b ON b.league = r.league AND b.date = r.date AND b.character_id = r.character_id"""
+
+DIM_CHARACTERS_SQL = "WITH " + ROSTER_SQL + """
+SELECT DISTINCT character_id, character_name, account_name FROM roster"""
+
+ITEM_DIMENSION_SQL = CURRENT_PRICE_LINES_SQL + """,
+dim_items AS (
+    SELECT md5(coalesce(name, '')) AS item_id, name AS item_name, max(levelRequired) AS level_required,
+           max(baseType) AS base_type, slot, max(flavourText) AS flavour_text
+    FROM (SELECT *, CASE feed WHEN 'unique_flask' THEN 'Flask' WHEN 'unique_jewel' THEN 'Jewel'
+                              WHEN 'unique_weapon' THEN 'Weapon' ELSE itemType END AS slot
+          FROM price_current
+          WHERE feed IN ('unique_weapon', 'unique_armour', 'unique_accessory', 'unique_flask', 'unique_jewel'))
+    GROUP BY name, slot
+)"""
+
+DIM_ITEMS_SQL = "WITH " + ITEM_DIMENSION_SQL + """
+SELECT * FROM dim_items"""
+
+FCT_GLOBAL_PRICES_SQL = "WITH " + CURRENT_PRICE_LINES_SQL + """
+SELECT league, (year(date) * 10000 + month(date) * 100 + day(date))::INT AS date_id, md5(coalesce(name, '')) AS item_id,
+       CASE WHEN itemType IN ('Body Armour', 'Two Handed Sword', 'Two Handed Axe', 'Bow', 'Two Handed Mace', 'Staff')
+                 THEN coalesce(links, 0)
+            WHEN name = 'Oni-Goroshi' THEN 6 END AS links,
+       variant, round(chaosValue)::DECIMAL(38,0) AS chaosvalue, round(exaltedValue)::DECIMAL(38,0) AS exaltedvalue,
+       round(divineValue)::DECIMAL(38,0) AS divinevalue, count, listingCount AS listingcount
+FROM price_current
+WHERE feed IN ('unique_weapon', 'unique_armour', 'unique_accessory', 'unique_flask', 'unique_jewel')"""
+
+HOLDINGS_SQL = ROSTER_SQL + "," + use_rows_sql("uniqueItemUse").split(LADDER_VERDICTS_SQL + ",", 1)[1] + """,
+item_dictionary AS (
+    SELECT league, date, (i - 1) AS index, d[i].name AS name
+    FROM (SELECT league, date, d, unnest(generate_series(1, len(d))) AS i
+          FROM (SELECT league, date, json_transform(body, '{"uniqueItems": [{"name": "VARCHAR"}]}').uniqueItems AS d
+                FROM accepted))
+),
+inventory_uses AS (
+    SELECT u.league, u.date, r.character_id, i.name AS item_name
+    FROM uses u
+    JOIN roster r ON r.league = u.league AND r.date = u.date AND r.player_id = u.player_id
+    JOIN item_dictionary i ON i.league = u.league AND i.date = u.date AND i.index = u.key
+)"""
+
+FCT_INVENTORY_SQL = "WITH " + HOLDINGS_SQL + "," + ITEM_DIMENSION_SQL + """
+SELECT u.league, (year(u.date) * 10000 + month(u.date) * 100 + day(u.date))::INT AS date_id, d.item_id, u.character_id
+FROM inventory_uses u JOIN dim_items d ON d.item_name = u.item_name"""

@@ -113,3 +113,55 @@ def parse_sections(docs: DataFrame, keys: list[str], keep: list[str] | None = No
     keep = keep if keep is not None else ["league", "date"]
     parsed = F.from_json("body", S.document_schema(keys)).alias("_doc")
     return docs.select(*keep, parsed).select(*keep, *[F.col(f"_doc.{k}").alias(k) for k in keys])
+
+
+# DuckDB reference SQL (common table expressions) over the landed tables registered as views
+# `ladder_files`, `price_lines` and `currency_lines`; the queries' own reference SQL builds on
+# these. They decode with DuckDB's JSON functions and share no logic with the Spark jobs.
+LADDER_VERDICTS_SQL = r"""
+landings AS (
+    SELECT file_name, landed_at, any_value(league) AS league, count(*) AS copies, any_value(body) AS body,
+           try_strptime(regexp_extract(file_name, '(\d{4}-\d{2}-\d{2})\.json$', 1), '%Y-%m-%d')::DATE AS date
+    FROM ladder_files GROUP BY file_name, landed_at
+),
+checked AS (
+    SELECT *, landed_at = max(landed_at) OVER (PARTITION BY file_name) AS is_current,
+           CASE WHEN date IS NULL THEN 'no_date'
+                WHEN NOT json_valid(body) THEN 'bad_json'
+                WHEN json_type(body) <> 'OBJECT' THEN 'bad_json'
+                ELSE coalesce('missing_key:' || list_filter(
+                    ['names', 'accounts', 'classes', 'levels', 'life', 'energyShield', 'delveSolo',
+                     'classNames', 'uniqueItems', 'activeSkills', 'allSkills', 'keystones', 'masteries',
+                     'uniqueItemUse', 'activeSkillUse', 'allSkillUse', 'keystoneUse', 'masteryUse',
+                     'skillDetails'],
+                    lambda k: NOT list_contains(json_keys(body), k))[1], 'ok')
+           END AS reason
+    FROM landings
+),
+accepted AS (
+    SELECT league, date, file_name, landed_at, body FROM checked WHERE is_current AND reason = 'ok'
+)"""
+
+CURRENT_PRICE_LINES_SQL = r"""
+price_dated AS (
+    SELECT *, try_strptime(regexp_extract(file_name, '(\d{4}-\d{2}-\d{2})\.json$', 1), '%Y-%m-%d')::DATE AS date,
+           regexp_extract(file_name, '([^/]+)/[^/]+$', 1) AS feed
+    FROM price_lines
+),
+price_current AS (
+    SELECT DISTINCT ON (file_name, line_no) * FROM price_dated
+    WHERE date IS NOT NULL
+    QUALIFY landed_at = max(landed_at) OVER (PARTITION BY file_name)
+)"""
+
+CURRENT_CURRENCY_LINES_SQL = r"""
+currency_dated AS (
+    SELECT *, try_strptime(regexp_extract(file_name, '(\d{4}-\d{2}-\d{2})\.json$', 1), '%Y-%m-%d')::DATE AS date,
+           regexp_extract(file_name, '([^/]+)/[^/]+$', 1) AS feed
+    FROM currency_lines
+),
+currency_current AS (
+    SELECT DISTINCT ON (file_name, line_no) * FROM currency_dated
+    WHERE date IS NOT NULL
+    QUALIFY landed_at = max(landed_at) OVER (PARTITION BY file_name)
+)"""
