@@ -305,15 +305,18 @@ def stage_support_gem_use(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- prices
 
 
-def staged_price_lines(landed: DataFrame, price_scale: int = 0) -> DataFrame:
-    """The seven modelled item feeds as one table tagged by feed, prices rounded half away."""
+def staged_price_lines(landed: DataFrame, price_scale: int = 0, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The seven modelled item feeds as one table tagged by feed, prices rounded half away.
+
+    ``keep`` names extra landed columns to carry along.
+    """
     prices = {"chaosvalue", "exaltedvalue", "divinevalue"}
     cols = [
         round_half_away(F.col(name.lower()), price_scale).alias(name.lower()) if name.lower() in prices else name.lower()
         for name, _ in S.PRICE_FIELDS
     ]
     return landed.where(F.col("feed").isin(S.MODELLED_FEEDS)).select(
-        "league", "date", F.col("feed").alias("source_table"), "line_no", *cols
+        "league", "date", F.col("feed").alias("source_table"), "line_no", *cols, *keep
     )
 
 

@@ -140,13 +140,16 @@ def dim_items(spark: SparkSession, root: str) -> DataFrame:
     return dim_items_from(staged_price_lines(land_price_feeds(spark, root)))
 
 
-def fct_global_prices_from(staged: DataFrame) -> DataFrame:
-    """Daily price fact of the unique feeds; a narrow projection, no shuffle."""
+def fct_global_prices_from(staged: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Daily price fact of the unique feeds; a narrow projection, no shuffle.
+
+    ``keep`` names extra staged columns to carry along (a stream keeps the landing identity).
+    """
     lines = staged.where(~F.col("source_table").isin(S.UNPRICED_IN_DIMENSION))
     return lines.select(
         "league", date_key("date").alias("date_id"), surrogate_key(F.col("name")).alias("item_id"),
         item_links(F.col("itemtype"), F.col("name"), F.col("links")).alias("links"),
-        "variant", "chaosvalue", "exaltedvalue", "divinevalue", "count", "listingcount",
+        "variant", "chaosvalue", "exaltedvalue", "divinevalue", "count", "listingcount", *keep,
     )
 
 
