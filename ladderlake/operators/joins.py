@@ -5,16 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderlake.session import work_dir
+from ladderlake.session import new_run_dir
 
 # Largest dimension, in rows, that is shipped to every task instead of shuffling the fact side.
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the reliable checkpoint folder and cut its lineage."""
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` as a Parquet table in the shared work folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint (a lost executor re-reads the table instead
+    of recomputing its inputs) but costs a single job, where ``checkpoint()`` computes its input
+    twice unless cached.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, on: list[str], how: str = "inner",
