@@ -223,3 +223,23 @@ marked AS (
     FROM dated WHERE date IS NOT NULL
 )
 SELECT source, file_name, landed_at, league, date, days_late, is_current FROM marked WHERE days_late >= 1"""
+
+SNAPSHOT_COVERAGE_GAPS_SQL = r"""
+WITH all_files AS (
+    SELECT league, 'build' AS feed, file_name FROM ladder_files
+    UNION ALL SELECT league, regexp_extract(file_name, '([^/]+)/[^/]+$', 1), file_name FROM price_lines
+    UNION ALL SELECT league, regexp_extract(file_name, '([^/]+)/[^/]+$', 1), file_name FROM currency_lines
+),
+observed AS (
+    SELECT DISTINCT league, feed,
+           try_strptime(regexp_extract(file_name, '(\d{4}-\d{2}-\d{2})\.json$', 1), '%Y-%m-%d')::DATE AS date
+    FROM all_files
+),
+dated AS (SELECT * FROM observed WHERE date IS NOT NULL),
+span AS (SELECT league, min(date) AS first_date, max(date) AS last_date FROM dated GROUP BY league),
+expected AS (
+    SELECT f.league, f.feed, unnest(generate_series(s.first_date, s.last_date, INTERVAL 1 DAY))::DATE AS date
+    FROM (SELECT DISTINCT league, feed FROM dated) f JOIN span s USING (league)
+)
+SELECT league, feed, date FROM expected
+EXCEPT SELECT league, feed, date FROM dated"""

@@ -17,6 +17,8 @@ from ladderlake.operators.ranking import top_k
 from ladderlake.plans.staging import (
     DOC,
     ROSTER_SQL,
+    SUPPORT_GEMS_SQL,
+    use_rows_sql,
     dictionary_rows,
     documents,
     holdings,
@@ -26,13 +28,13 @@ from ladderlake.plans.staging import (
     support_gem_use_rows,
 )
 from ladderlake.plans.star import (
-    FCT_CHARACTERS_SQL,
+    FCT_CHARACTERS_CTE,
     HOLDINGS_SQL,
     ITEM_DIMENSION_SQL,
     dim_items,
     fct_characters,
 )
-from ladderlake.sources.landed import parse_sections
+from ladderlake.sources.landed import LADDER_VERDICTS_SQL, parse_sections
 
 
 def _roster_size(docs: DataFrame) -> DataFrame:
@@ -392,13 +394,146 @@ SELECT u.league, (year(u.date) * 10000 + month(u.date) * 100 + day(u.date))::INT
 FROM users u JOIN roster_size r USING (league, date)
 QUALIFY rank <= 10"""
 
-CLASS_OVERVIEW_SQL = "WITH " + FCT_CHARACTERS_SQL.removeprefix("WITH ").replace(
-    "\nSELECT r.league,", "\n, fct AS (SELECT r.league,", 1) + """)
+CLASS_OVERVIEW_SQL = "WITH " + FCT_CHARACTERS_CTE + """
 SELECT league, date_id, class, count(*) AS characters,
        count(*) / sum(count(*)) OVER (PARTITION BY league, date_id) AS share,
        avg(level) AS avg_level, avg(life) AS avg_life, avg(energy_shield) AS avg_energy_shield, avg(dps) AS avg_dps
 FROM fct GROUP BY league, date_id, class"""
 
+BUILD_ARCHETYPES_SQL = "WITH " + FCT_CHARACTERS_CTE + """
+SELECT league, date_id, class,
+       row_number() OVER (PARTITION BY league, date_id, class ORDER BY count(*) DESC, main_dps_skill)::INT AS rank,
+       main_dps_skill, count(*) AS characters
+FROM fct WHERE main_dps_skill IS NOT NULL GROUP BY league, date_id, class, main_dps_skill
+QUALIFY rank <= 5"""
+
+DELVE_DEPTH_SUMMARY_SQL = "WITH " + FCT_CHARACTERS_CTE + """
+SELECT league, date_id, class, count(*) AS delvers, avg(delve_depth) AS avg_depth, max(delve_depth) AS max_depth
+FROM fct WHERE delve_depth IS NOT NULL GROUP BY league, date_id, class"""
+
+ATTRIBUTE_QUARTILES_SQL = "WITH " + FCT_CHARACTERS_CTE + """,
+stacked AS (
+    SELECT league, class, 'level' AS attribute, level::DOUBLE AS value FROM fct
+    UNION ALL SELECT league, class, 'life', life::DOUBLE FROM fct
+    UNION ALL SELECT league, class, 'energy_shield', energy_shield::DOUBLE FROM fct
+    UNION ALL SELECT league, class, 'dps', dps::DOUBLE FROM fct
+)
+SELECT league, class, attribute, quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.5) AS p50,
+       quantile_cont(value, 0.75) AS p75
+FROM stacked WHERE value IS NOT NULL GROUP BY league, class, attribute"""
+
+CHARACTER_PROGRESSION_SQL = "WITH " + FCT_CHARACTERS_CTE + """,
+spans AS (
+    SELECT league, character_id, min(date) AS first_date, max(date) AS last_date,
+           count(DISTINCT date)::INT AS days_seen, max(dps) AS best_dps, count(DISTINCT class)::INT AS classes
+    FROM fct GROUP BY league, character_id
+)
+SELECT s.league, s.character_id, s.first_date, s.last_date, s.days_seen,
+       (SELECT max(level) FROM fct f WHERE f.league = s.league AND f.character_id = s.character_id
+          AND f.date = s.first_date) AS first_level,
+       (SELECT max(level) FROM fct f WHERE f.league = s.league AND f.character_id = s.character_id
+          AND f.date = s.last_date) AS last_level,
+       s.best_dps, s.classes
+FROM spans s"""
+
+LADDER_STINTS_SQL = "WITH " + ROSTER_SQL + """,
+days AS (
+    SELECT league, date, row_number() OVER (PARTITION BY league ORDER BY date) AS day_index
+    FROM (SELECT DISTINCT league, date FROM accepted)
+),
+present AS (
+    SELECT r.league, r.character_id, r.date, d.day_index, max(r.level) AS level
+    FROM roster r JOIN days d USING (league, date) GROUP BY ALL
+),
+runs AS (
+    SELECT *, day_index - row_number() OVER (PARTITION BY league, character_id ORDER BY day_index) AS run
+    FROM present
+)
+SELECT league, character_id, min(date) AS stint_start, max(date) AS stint_end, count(*)::INT AS days,
+       arg_min(level, date) AS start_level, arg_max(level, date) AS end_level
+FROM runs GROUP BY league, character_id, run"""
+
+KEYSTONE_POPULARITY_SQL = "WITH " + ROSTER_SQL + "," + use_rows_sql("keystoneUse").split(LADDER_VERDICTS_SQL + ",", 1)[1] + """,
+keystone_dictionary AS (
+    SELECT league, date, (i - 1) AS index, d[i].name AS name, d[i].isKeystone AS is_keystone
+    FROM (SELECT league, date, d, unnest(generate_series(1, len(d))) AS i
+          FROM (SELECT league, date, json_transform(body, '{"keystones": [{"name": "VARCHAR", "isKeystone": "BOOLEAN"}]}').keystones AS d
+                FROM accepted))
+),
+flags AS (SELECT league, date, name, bool_or(is_keystone) AS is_keystone FROM keystone_dictionary GROUP BY ALL),
+users AS (
+    SELECT u.league, u.date, k.name, count(DISTINCT r.character_id) AS users
+    FROM uses u
+    JOIN roster r ON r.league = u.league AND r.date = u.date AND r.player_id = u.player_id
+    JOIN keystone_dictionary k ON k.league = u.league AND k.date = u.date AND k.index = u.key
+    GROUP BY ALL
+),
+roster_size AS (SELECT league, date, count(DISTINCT character_id) AS roster FROM roster GROUP BY ALL)
+SELECT u.league, (year(u.date) * 10000 + month(u.date) * 100 + day(u.date))::INT AS date_id, u.name,
+       f.is_keystone, u.users, u.users / s.roster AS share
+FROM users u JOIN roster_size s USING (league, date)
+LEFT JOIN flags f ON f.league = u.league AND f.date = u.date AND f.name IS NOT DISTINCT FROM u.name"""
+
+MASTERY_POPULARITY_SQL = "WITH " + ROSTER_SQL + "," + use_rows_sql("masteryUse").split(LADDER_VERDICTS_SQL + ",", 1)[1] + """,
+mastery_dictionary AS (
+    SELECT league, date, (i - 1) AS index, d[i].name AS name
+    FROM (SELECT league, date, d, unnest(generate_series(1, len(d))) AS i
+          FROM (SELECT league, date, json_transform(body, '{"masteries": [{"name": "VARCHAR"}]}').masteries AS d
+                FROM accepted))
+),
+users AS (
+    SELECT u.league, u.date, m.name, count(DISTINCT r.character_id) AS users
+    FROM uses u
+    JOIN roster r ON r.league = u.league AND r.date = u.date AND r.player_id = u.player_id
+    JOIN mastery_dictionary m ON m.league = u.league AND m.date = u.date AND m.index = u.key
+    GROUP BY ALL
+),
+roster_size AS (SELECT league, date, count(DISTINCT character_id) AS roster FROM roster GROUP BY ALL)
+SELECT u.league, (year(u.date) * 10000 + month(u.date) * 100 + day(u.date))::INT AS date_id, u.name, u.users,
+       u.users / s.roster AS share
+FROM users u JOIN roster_size s USING (league, date)"""
+
+ITEM_SHARE_BY_CLASS_SQL = "WITH " + HOLDINGS_SQL + """,
+class_uses AS (
+    SELECT u.league, u.date, r.class, i.name AS item_name, r.character_id
+    FROM uses u
+    JOIN roster r ON r.league = u.league AND r.date = u.date AND r.player_id = u.player_id
+    JOIN item_dictionary i ON i.league = u.league AND i.date = u.date AND i.index = u.key
+),
+users AS (SELECT league, date, class, item_name, count(DISTINCT character_id) AS users FROM class_uses GROUP BY ALL),
+sizes AS (SELECT league, date, class, count(DISTINCT character_id) AS class_size FROM roster GROUP BY ALL)
+SELECT u.league, (year(u.date) * 10000 + month(u.date) * 100 + day(u.date))::INT AS date_id, u.class, u.item_name,
+       u.users, s.class_size, u.users / s.class_size AS share
+FROM users u JOIN sizes s ON s.league = u.league AND s.date = u.date AND s.class IS NOT DISTINCT FROM u.class"""
+
+SUPPORT_GEM_POPULARITY_SQL = "WITH " + ROSTER_SQL + "," + SUPPORT_GEMS_SQL.split(LADDER_VERDICTS_SQL + ",", 1)[1] + """,
+resolved AS (
+    SELECT g.league, g.date, g.name, d.e.key AS support_gem, r.character_id
+    FROM gem_uses g
+    JOIN roster r ON r.league = g.league AND r.date = g.date AND r.player_id = g.player_id
+    JOIN gem_dictionary d ON d.league = g.league AND d.date = g.date AND d.name = g.name
+         AND d.e.value = g.support_gem_key
+),
+users AS (SELECT league, date, name, support_gem, count(DISTINCT character_id) AS users FROM resolved GROUP BY ALL)
+SELECT league, (year(date) * 10000 + month(date) * 100 + day(date))::INT AS date_id, name AS skill,
+       row_number() OVER (PARTITION BY league, date, name ORDER BY users DESC, support_gem)::INT AS rank,
+       support_gem, users
+FROM users QUALIFY rank <= 5"""
+
+ITEM_COOCCURRENCE_PAIRS_SQL = "WITH " + HOLDINGS_SQL + """,
+held AS (SELECT DISTINCT league, date, character_id, item_name FROM inventory_uses),
+together AS (
+    SELECT a.league, a.item_name AS item_a, b.item_name AS item_b, count(*) AS together
+    FROM held a JOIN held b ON a.league = b.league AND a.date = b.date AND a.character_id = b.character_id
+         AND a.item_name < b.item_name
+    GROUP BY ALL HAVING count(*) >= 20
+),
+users AS (SELECT league, item_name, count(*) AS users FROM held GROUP BY ALL),
+baskets AS (SELECT league, count(*) AS n FROM (SELECT DISTINCT league, date, character_id FROM roster) GROUP BY ALL)
+SELECT t.league, t.item_a, t.item_b, t.together, t.together * n.n / (ua.users * ub.users) AS lift
+FROM together t JOIN users ua ON ua.league = t.league AND ua.item_name = t.item_a
+JOIN users ub ON ub.league = t.league AND ub.item_name = t.item_b JOIN baskets n ON n.league = t.league"""
+
 LADDER_CHURN_SQL = "WITH " + ROSTER_SQL + """,
 days AS (
     SELECT league, date, lag(date) OVER (PARTITION BY league ORDER BY date) AS prev_date

@@ -17,7 +17,7 @@ from ladderlake.functions import date_from_key, date_key, surrogate_key, week_mo
 from ladderlake.operators.ranking import top_k
 from ladderlake.plans.landing import land_currency_feeds, land_price_feeds
 from ladderlake.plans.staging import documents, holdings
-from ladderlake.plans.star import item_links
+from ladderlake.plans.star import HOLDINGS_SQL, item_links
 from ladderlake.sources.landed import CURRENT_CURRENCY_LINES_SQL, CURRENT_PRICE_LINES_SQL
 
 SERIES = ["league", "item_id", "links", "variant"]
@@ -239,7 +239,7 @@ def price_popularity_correlation(spark: SparkSession, root: str, min_days: int =
 
 
 # DuckDB reference SQL for the market analytics, built on the shared CTEs of the landed sources.
-PRICE_TREND_SQL = "WITH " + CURRENT_PRICE_LINES_SQL + """,
+PRICE_TREND_CTE = CURRENT_PRICE_LINES_SQL + """,
 keyed AS (
     SELECT league, (year(date) * 10000 + month(date) * 100 + day(date))::INT AS date_id,
            md5(coalesce(name, '')) AS item_id,
@@ -253,9 +253,15 @@ keyed AS (
 daily AS (
     SELECT league, date_id, item_id, links, variant, avg(chaosValue) AS price, sum(listingCount)::BIGINT AS listings
     FROM keyed GROUP BY ALL
-)
-SELECT *, price - lag(price) OVER (PARTITION BY league, item_id, links, variant ORDER BY date_id) AS change
-FROM daily"""
+),
+trend AS (
+    SELECT *, price - lag(price) OVER (PARTITION BY league, item_id, links, variant ORDER BY date_id) AS change,
+           strptime(date_id::VARCHAR, '%Y%m%d')::DATE AS date
+    FROM daily
+)"""
+
+PRICE_TREND_SQL = "WITH " + PRICE_TREND_CTE + """
+SELECT league, date_id, item_id, links, variant, price, listings, change FROM trend"""
 
 CURRENCY_RATES_SQL = "WITH " + CURRENT_CURRENCY_LINES_SQL + """
 SELECT league, date,
@@ -263,3 +269,125 @@ SELECT league, date,
        avg(chaosEquivalent) FILTER (WHERE currencyTypeName = 'Exalted Sigil') AS exalted_rate,
        count(DISTINCT currencyId) AS currencies
 FROM currency_current WHERE feed = 'currency' GROUP BY league, date"""
+
+CURRENCY_RATES_CTE = CURRENT_CURRENCY_LINES_SQL + """,
+rates AS (
+    SELECT league, date,
+           avg(chaosEquivalent) FILTER (WHERE currencyTypeName = 'Divine Sigil') AS divine_rate,
+           avg(chaosEquivalent) FILTER (WHERE currencyTypeName = 'Exalted Sigil') AS exalted_rate,
+           count(DISTINCT currencyId) AS currencies
+    FROM currency_current WHERE feed = 'currency' GROUP BY league, date
+)"""
+
+PRICES_IN_DIVINES_SQL = "WITH " + PRICE_TREND_CTE + "," + CURRENCY_RATES_CTE + """
+SELECT t.league, t.date_id, t.item_id, t.links, t.variant, t.price, r.divine_rate,
+       CASE WHEN r.divine_rate <> 0 THEN t.price / r.divine_rate END AS price_divine
+FROM trend t LEFT JOIN rates r ON r.league = t.league AND r.date = t.date"""
+
+PRICE_MOVING_AVERAGE_SQL = "WITH " + PRICE_TREND_CTE + """
+SELECT league, date_id, item_id, links, variant, price,
+       avg(price) OVER w AS ma7, count(price) OVER w::INT AS n_obs
+FROM trend
+WINDOW w AS (PARTITION BY league, item_id, links, variant ORDER BY date
+             RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)"""
+
+PRICE_ANOMALIES_SQL = "WITH " + PRICE_TREND_CTE + """,
+scored AS (
+    SELECT league, date_id, item_id, links, variant, price,
+           median(price) OVER w AS baseline, count(price) OVER w::INT AS n_obs
+    FROM trend WHERE price IS NOT NULL
+    WINDOW w AS (PARTITION BY league, item_id, links, variant ORDER BY date
+                 RANGE BETWEEN INTERVAL 14 DAYS PRECEDING AND INTERVAL 1 DAYS PRECEDING)
+)
+SELECT *, (price - baseline) / baseline AS deviation FROM scored
+WHERE n_obs >= 5 AND baseline > 0 AND abs((price - baseline) / baseline) >= 0.5"""
+
+PRICE_VOLATILITY_SQL = "WITH " + PRICE_TREND_CTE + """,
+returns AS (
+    SELECT league, item_id, links, variant, date_id,
+           ln(price / lag(price) OVER (PARTITION BY league, item_id, links, variant ORDER BY date_id)) AS r
+    FROM trend WHERE price > 0
+)
+SELECT league, item_id, links, variant, count(r)::INT AS n_returns, avg(r) AS mean_return,
+       stddev_samp(r) AS volatility, min(date_id) AS first_date_id, max(date_id) AS last_date_id
+FROM returns GROUP BY ALL HAVING count(r) >= 2"""
+
+PRICE_VARIANT_SPREAD_SQL = "WITH " + CURRENT_PRICE_LINES_SQL + """
+SELECT league, (year(date) * 10000 + month(date) * 100 + day(date))::INT AS date_id, name AS item_name,
+       count(*) AS lines, count(DISTINCT {'t': itemType, 'l': links, 'v': variant}) AS variants,
+       min(chaosValue) AS min_chaos, max(chaosValue) AS max_chaos,
+       CASE WHEN min(chaosValue) > 0 THEN max(chaosValue) / min(chaosValue) END AS spread
+FROM price_current
+WHERE feed IN ('unique_weapon', 'unique_armour', 'unique_accessory', 'unique_flask', 'unique_jewel')
+  AND name IS NOT NULL AND chaosValue IS NOT NULL
+GROUP BY league, date, name"""
+
+TOP_PRICE_MOVERS_SQL = "WITH " + PRICE_TREND_CTE + """,
+weekly AS (
+    SELECT league, date_trunc('week', date)::DATE AS week_start, item_id, links, variant,
+           arg_min(price, date_id) AS first_price, arg_max(price, date_id) AS last_price, count(*) AS days
+    FROM trend WHERE price IS NOT NULL GROUP BY ALL
+)
+SELECT league, week_start,
+       row_number() OVER (PARTITION BY league, week_start
+                          ORDER BY last_price / first_price - 1 DESC, item_id, links NULLS FIRST, variant NULLS FIRST)::INT AS rank,
+       item_id, links, variant, first_price, last_price, last_price / first_price - 1 AS change
+FROM weekly WHERE days >= 2 AND first_price > 0
+QUALIFY rank <= 10"""
+
+PRICE_FORECAST_SQL = "WITH " + PRICE_TREND_CTE + """,
+fits AS (
+    SELECT league, item_id, links, variant, count(*)::INT AS n_obs,
+           regr_slope(price, date_diff('day', DATE '2024-01-01', date)) AS slope,
+           regr_intercept(price, date_diff('day', DATE '2024-01-01', date)) AS a, max(date) AS last_date,
+           count(DISTINCT date) AS distinct_t
+    FROM trend WHERE price IS NOT NULL GROUP BY ALL
+)
+SELECT league, item_id, links, variant, last_date, h::INT AS horizon, (last_date + h::INT) AS forecast_date,
+       a + slope * date_diff('day', DATE '2024-01-01', last_date + h::INT) AS forecast, slope, n_obs
+FROM fits, range(1, 8) t(h) WHERE n_obs >= 5 AND distinct_t >= 2"""
+
+INVENTORY_VALUE_CTE = HOLDINGS_SQL + """,
+held AS (SELECT DISTINCT league, date, character_id, item_name FROM inventory_uses),
+cheapest AS (
+    SELECT league, name AS item_name, date AS price_date, min(chaosValue) AS cheapest
+    FROM price_current
+    WHERE feed IN ('unique_weapon', 'unique_armour', 'unique_accessory', 'unique_flask', 'unique_jewel')
+      AND chaosValue IS NOT NULL
+    GROUP BY ALL
+),
+valued AS (
+    SELECT h.league, h.date, h.character_id, h.item_name,
+           max(c.price_date) AS price_date, arg_max(c.cheapest, c.price_date) AS chaos_value
+    FROM held h LEFT JOIN cheapest c ON c.league = h.league AND c.item_name = h.item_name
+         AND c.price_date BETWEEN h.date - 7 AND h.date
+    GROUP BY ALL
+)"""
+
+INVENTORY_VALUE_SQL = "WITH " + CURRENT_PRICE_LINES_SQL + "," + INVENTORY_VALUE_CTE + """
+SELECT league, (year(date) * 10000 + month(date) * 100 + day(date))::INT AS date_id, character_id, item_name,
+       price_date, chaos_value
+FROM valued"""
+
+BUILD_COST_ESTIMATE_SQL = "WITH " + CURRENT_PRICE_LINES_SQL + "," + INVENTORY_VALUE_CTE + """
+SELECT league, (year(date) * 10000 + month(date) * 100 + day(date))::INT AS date_id, character_id,
+       count(*) AS items, count(chaos_value) AS priced_items, sum(chaos_value) AS total_chaos,
+       first(item_name ORDER BY chaos_value DESC, item_name) FILTER (WHERE chaos_value IS NOT NULL) AS top_item
+FROM valued GROUP BY league, date, character_id"""
+
+PRICE_POPULARITY_CORRELATION_SQL = "WITH " + CURRENT_PRICE_LINES_SQL + "," + HOLDINGS_SQL + """,
+held AS (SELECT DISTINCT league, date, character_id, item_name FROM inventory_uses),
+daily_price AS (
+    SELECT league, name AS item_name, date, avg(chaosValue) AS y
+    FROM price_current
+    WHERE feed IN ('unique_weapon', 'unique_armour', 'unique_accessory', 'unique_flask', 'unique_jewel')
+      AND chaosValue IS NOT NULL AND (league, date) IN (SELECT league, date FROM accepted)
+    GROUP BY ALL
+),
+wearers AS (SELECT league, item_name, date, count(*) AS x FROM held GROUP BY ALL),
+days AS (
+    SELECT p.league, p.item_name, coalesce(w.x, 0)::DOUBLE AS x, p.y
+    FROM daily_price p LEFT JOIN wearers w ON w.league = p.league AND w.item_name = p.item_name AND w.date = p.date
+)
+SELECT league, item_name, count(*)::INT AS n_days, corr(x, y) AS correlation
+FROM days GROUP BY ALL HAVING count(*) >= 10 AND var_pop(x) > 0 AND var_pop(y) > 0"""

@@ -417,3 +417,61 @@ SELECT league, date, feed AS source_table, line_no, id, name, levelRequired AS l
 FROM price_current
 WHERE feed IN ('unique_weapon', 'unique_armour', 'unique_accessory', 'unique_flask', 'unique_jewel',
                'skill_gem', 'cluster_jewel')"""
+
+
+def dictionary_sql(key: str, json_type: str, columns: str) -> str:
+    """DuckDB reference SQL for one dictionary array; ``columns`` select from element ``d[i]``."""
+    return "WITH " + LADDER_VERDICTS_SQL + f""",
+dictionary AS (
+    SELECT league, date, json_transform(body, '{{"{key}": {json_type}}}').{key} AS d FROM accepted
+)
+SELECT league, date, (i - 1)::INT AS index, {columns}
+FROM (SELECT league, date, d, unnest(generate_series(1, len(d))) AS i FROM dictionary)"""
+
+
+STAGE_CLASS_NAMES_SQL = dictionary_sql("classNames", '["VARCHAR"]', "d[i] AS class_name")
+STAGE_ACTIVE_SKILLS_SQL = dictionary_sql(
+    "activeSkills", '[{"name": "VARCHAR", "dpsName": "VARCHAR"}]', "d[i].dpsName AS dps_name, d[i].name AS name")
+STAGE_ALL_SKILLS_SQL = dictionary_sql("allSkills", '[{"name": "VARCHAR"}]', "d[i].name AS name")
+STAGE_KEYSTONES_SQL = dictionary_sql(
+    "keystones", '[{"name": "VARCHAR", "isKeystone": "BOOLEAN", "type": "VARCHAR"}]',
+    "d[i].isKeystone AS is_keystone, d[i].name AS name, d[i].type AS type")
+STAGE_MASTERIES_SQL = dictionary_sql("masteries", '[{"name": "VARCHAR"}]', "d[i].name AS name")
+
+STAGE_ACTIVE_SKILL_USE_SQL = "WITH " + use_rows_sql("activeSkillUse") + """
+SELECT league, date, key, list_index, player_id FROM uses"""
+STAGE_ALL_SKILL_USE_SQL = "WITH " + use_rows_sql("allSkillUse") + """
+SELECT league, date, key, list_index, player_id FROM uses"""
+STAGE_KEYSTONE_USE_SQL = "WITH " + use_rows_sql("keystoneUse") + """
+SELECT league, date, key, list_index, player_id FROM uses"""
+
+SUPPORT_GEMS_SQL = LADDER_VERDICTS_SQL + r""",
+gem_entries AS (
+    SELECT league, date, unnest(json_transform(body, '{"skillDetails": [{"name": "VARCHAR",
+        "supportGems": {"dictionary": "MAP(VARCHAR, BIGINT)", "use": "MAP(VARCHAR, BIGINT[])"}}]}').skillDetails) AS s
+    FROM accepted
+),
+entry_ids AS (SELECT row_number() OVER () AS entry, * FROM gem_entries),
+gem_dictionary AS (
+    SELECT league, date, s.name AS name, unnest(map_entries(s.supportGems.dictionary)) AS e FROM entry_ids
+),
+gem_lists AS (
+    SELECT league, date, entry, s.name AS name, unnest(map_entries(s.supportGems.use)) AS e FROM entry_ids
+),
+gem_elements AS (
+    SELECT league, date, entry, name, e.key AS member, TRY_CAST(e.key AS INTEGER) AS support_gem_key, e.value AS gaps,
+           unnest(generate_series(0, len(e.value) - 1)) AS list_index
+    FROM gem_lists WHERE regexp_full_match(e.key, '-?[0-9]+')
+),
+gem_uses AS (
+    SELECT league, date, name, support_gem_key,
+           (sum(gaps[list_index + 1]) OVER (PARTITION BY league, date, entry, member ORDER BY list_index
+                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::INT AS player_id
+    FROM gem_elements WHERE support_gem_key IS NOT NULL
+)"""
+
+STAGE_SUPPORT_GEMS_SQL = "WITH " + SUPPORT_GEMS_SQL + """
+SELECT league, date, name, e.key AS support_gem, e.value AS support_gem_key FROM gem_dictionary"""
+
+STAGE_SUPPORT_GEM_USE_SQL = "WITH " + SUPPORT_GEMS_SQL + """
+SELECT league, date, name, support_gem_key, player_id FROM gem_uses"""

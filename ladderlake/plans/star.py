@@ -206,15 +206,21 @@ main_skill AS (
 MAIN_SKILL_BY_DAY_SQL = "WITH " + MAIN_SKILL_SQL + """
 SELECT league, date, player_id, character_name, account_name, character_id, main_dps_skill, dps FROM main_skill"""
 
-FCT_CHARACTERS_SQL = "WITH " + MAIN_SKILL_SQL + """,
+FCT_CHARACTERS_CTE = MAIN_SKILL_SQL + """,
 best AS (
     SELECT league, date, character_id, main_dps_skill, dps FROM main_skill
     QUALIFY row_number() OVER (PARTITION BY league, date, character_id
                                ORDER BY dps DESC NULLS FIRST, main_dps_skill ASC NULLS LAST) = 1
-)
-SELECT r.league, (year(r.date) * 10000 + month(r.date) * 100 + day(r.date))::INT AS date_id, r.player_id,
-       r.character_id, r.class, r.level, r.life, r.energy_shield, r.delve_depth, b.main_dps_skill, b.dps
-FROM roster r LEFT JOIN best b ON b.league = r.league AND b.date = r.date AND b.character_id = r.character_id"""
+),
+fct AS (
+    SELECT r.league, r.date, (year(r.date) * 10000 + month(r.date) * 100 + day(r.date))::INT AS date_id, r.player_id,
+           r.character_id, r.class, r.level, r.life, r.energy_shield, r.delve_depth, b.main_dps_skill, b.dps
+    FROM roster r LEFT JOIN best b ON b.league = r.league AND b.date = r.date AND b.character_id = r.character_id
+)"""
+
+FCT_CHARACTERS_SQL = "WITH " + FCT_CHARACTERS_CTE + """
+SELECT league, date_id, player_id, character_id, class, level, life, energy_shield, delve_depth, main_dps_skill, dps
+FROM fct"""
 
 DIM_CHARACTERS_SQL = "WITH " + ROSTER_SQL + """
 SELECT DISTINCT character_id, character_name, account_name FROM roster"""
