@@ -15,7 +15,9 @@ from ladderlake.operators.graph import connected_components, pagerank
 from ladderlake.operators.joins import materialize
 from ladderlake.operators.ranking import top_k
 from ladderlake.plans.marts import basket_pairs, cooccurrence_pairs_from
-from ladderlake.plans.staging import DOC, documents, holdings, resolved_use_rows
+from ladderlake.plans.staging import DOC, documents, holdings, resolved_use_rows, use_rows_sql
+from ladderlake.plans.star import HOLDINGS_SQL
+from ladderlake.sources.landed import LADDER_VERDICTS_SQL
 
 
 def _graph(spark: SparkSession, root: str, min_together: int):
@@ -123,3 +125,27 @@ def build_similarity_search(spark: SparkSession, root: str, k: int = 5) -> DataF
     ranked = top_k(directed.where(F.col("similarity") > 0), ["league", "character_id"],
                    [F.col("similarity").desc(), F.col("neighbour_id").asc()], k)
     return ranked.select("league", "date", "character_id", F.col("rank").cast("int"), "neighbour_id", "similarity")
+
+
+# DuckDB reference SQL: build features ('item:' and 'skill:' tokens) of every character on each
+# league's latest accepted day, decoded independently of the Spark job.
+LATEST_BUILD_FEATURES_SQL = "WITH " + HOLDINGS_SQL + "," + use_rows_sql("allSkillUse", "skill_uses").split(
+    LADDER_VERDICTS_SQL + ",", 1)[1] + """,
+skill_dictionary AS (
+    SELECT league, date, (i - 1) AS index, d[i].name AS name
+    FROM (SELECT league, date, d, unnest(generate_series(1, len(d))) AS i
+          FROM (SELECT league, date, json_transform(body, '{"allSkills": [{"name": "VARCHAR"}]}').allSkills AS d
+                FROM accepted))
+),
+skills AS (
+    SELECT u.league, u.date, r.character_id, 'skill:' || k.name AS feature
+    FROM skill_uses u
+    JOIN roster r ON r.league = u.league AND r.date = u.date AND r.player_id = u.player_id
+    JOIN skill_dictionary k ON k.league = u.league AND k.date = u.date AND k.index = u.key
+),
+features AS (
+    SELECT league, date, character_id, 'item:' || item_name AS feature FROM inventory_uses
+    UNION SELECT * FROM skills
+)
+SELECT DISTINCT league, date, character_id, feature FROM features
+WHERE feature IS NOT NULL AND (league, date) IN (SELECT league, max(date) FROM accepted GROUP BY league)"""

@@ -352,23 +352,23 @@ SELECT league, date, player_id, character_id, character_name, account_name, clas
        energy_shield, delve_depth FROM roster"""
 
 
-def use_rows_sql(use_key: str) -> str:
-    """DuckDB CTEs ``use_members`` and ``uses`` decoding one posting object by a window sum."""
+def use_rows_sql(use_key: str, name: str = "uses") -> str:
+    """DuckDB CTEs decoding one posting object by a window sum; the last one is called ``name``."""
     return LADDER_VERDICTS_SQL + f""",
-use_members AS (
+{name}_members AS (
     SELECT league, date, unnest(map_entries(json_transform(body, '{{"{use_key}": "MAP(VARCHAR, BIGINT[])"}}').{use_key})) AS e
     FROM accepted
 ),
-use_elements AS (
+{name}_elements AS (
     SELECT league, date, e.key AS member, TRY_CAST(e.key AS INTEGER) AS key, e.value AS gaps,
            unnest(generate_series(0, len(e.value) - 1)) AS list_index
-    FROM use_members WHERE regexp_full_match(e.key, '-?[0-9]+')
+    FROM {name}_members WHERE regexp_full_match(e.key, '-?[0-9]+')
 ),
-uses AS (
+{name} AS (
     SELECT league, date, key, list_index::INT AS list_index,
            (sum(gaps[list_index + 1]) OVER (PARTITION BY league, date, member ORDER BY list_index
                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::INT AS player_id
-    FROM use_elements WHERE key IS NOT NULL
+    FROM {name}_elements WHERE key IS NOT NULL
 )"""
 
 
