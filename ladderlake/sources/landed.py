@@ -78,7 +78,9 @@ def accepted_documents(ladder: DataFrame, with_rejected: bool = False) -> DataFr
     the pick of the current landing and every later per-document aggregation reuse that
     partitioning, so decoding a day adds no further shuffle of its rows.
     """
-    dated = ladder.where(F.col("date").isNotNull()).repartition("league", "date")
+    # The league filter matches what joins on the document key infer, so every branch of a query
+    # over these documents has the same subtree and Spark reuses the one shuffle of the bodies.
+    dated = ladder.where(F.col("date").isNotNull() & F.col("league").isNotNull()).repartition("league", "date")
     newest_first = Window.partitionBy("league", "date", "file_name").orderBy(F.col("landed_at").desc())
     current = (
         dated.withColumn("_rank", F.row_number().over(newest_first))
