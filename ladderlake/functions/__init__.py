@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DATE_IN_NAME = r"(\d{4}-\d{2}-\d{2})\.json$"
-
 
 def col_(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -15,14 +13,18 @@ def col_(c: Column | str) -> Column:
 def file_date(file_name: Column | str) -> Column:
     """Snapshot date of a landed file: the 10 characters before ``.json`` as ``yyyy-MM-dd``.
 
-    Null when the name has no valid date there (``build_latest.json``, ``2024-02-30``).
+    Null when the name has no valid date there (``build_latest.json``, ``2024-02-30``). Uses a
+    fixed-position substring and a cast rather than a regex search, as it runs on every line.
     """
-    return F.try_to_date(F.regexp_extract(col_(file_name), _DATE_IN_NAME, 1), "yyyy-MM-dd")
+    name = col_(file_name)
+    text = F.substring(name, -15, 10)
+    shaped = name.endswith(".json") & text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+    return F.when(shaped, text.try_cast("date"))
 
 
 def parent_folder(file_name: Column | str) -> Column:
     """The folder just above the file: the feed of a price file, the league code of a build file."""
-    return F.nullif(F.regexp_extract(col_(file_name), r"([^/]+)/[^/]+$", 1), F.lit(""))
+    return F.nullif(F.try_element_at(F.split(col_(file_name), "/"), F.lit(-2)), F.lit(""))
 
 
 def league_code(file_name: Column | str) -> Column:
