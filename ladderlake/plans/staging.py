@@ -183,25 +183,30 @@ def resolved_use_rows(docs: DataFrame, use_key: str, dict_key: str, dict_fields:
     extra = ["classes", "classNames"] if with_class else []
     parsed = parse_sections(docs, [use_key, dict_key, "names", "accounts", *extra])
 
-    def member(entry: Column) -> Column:
-        key = integer_key(entry["key"])
-        entry_value = safe_get(F.col(dict_key), key)
-        positions = prefix_sums(entry["value"])
+    # Parse each member's key and look up its dictionary entry once, then expand its positions.
+    members = F.transform(F.map_entries(use_key), lambda e: F.struct(
+        integer_key(e["key"]).alias("k"), e["value"].alias("gaps")))
+    members = F.transform(members, lambda m: F.struct(
+        m["k"].alias("k"), m["gaps"].alias("gaps"), safe_get(F.col(dict_key), m["k"]).alias("entry")))
+
+    def member(m: Column) -> Column:
+        key = m["k"]
+        in_dictionary = key.isNotNull() & (key >= 0) & (key < F.size(dict_key))
         return F.transform(
-            positions,
+            prefix_sums(m["gaps"]),
             lambda pos: F.struct(
                 key.alias("key"),
                 pos.cast("int").alias("player_id"),
                 ((pos >= 0) & (pos < F.size("names"))).alias("_in_roster"),
-                (key.isNotNull() & (key >= 0) & (key < F.size(dict_key))).alias("_in_dictionary"),
+                in_dictionary.alias("_in_dictionary"),
                 safe_get(F.col("names"), pos).alias("_name"),
                 safe_get(F.col("accounts"), pos).alias("_account"),
-                *[entry_value[src].alias(out) for out, src in dict_fields.items()],
+                *[m["entry"][src].alias(out) for out, src in dict_fields.items()],
                 *([safe_get(F.col("classNames"), safe_get(F.col("classes"), pos)).alias("class")] if with_class else []),
             ),
         )
 
-    flat = flat_map(F.map_entries(use_key), member)
+    flat = flat_map(members, member)
     rows = parsed.select(*DOC, F.inline(flat)).where(F.col("_in_roster") & F.col("_in_dictionary"))
     return rows.select(
         *DOC, "key", "player_id", character_key(F.col("_name"), F.col("_account")).alias("character_id"),
@@ -232,7 +237,7 @@ def skill_damage_rows(docs: DataFrame, with_identity: bool = False) -> DataFrame
     parsed = parse_sections(docs, keys)
 
     def member(skill: Column, entry: Column) -> Column:
-        pid = integer_key(entry["key"])
+        pid = entry["pid"]
         fields = [skill["name"].alias("name"), pid.alias("player_id")]
         fields += [round_to_long(F.get(entry["value"], i)).alias(slot) for i, slot in enumerate(DAMAGE_SLOTS)]
         if with_identity:
@@ -240,7 +245,12 @@ def skill_damage_rows(docs: DataFrame, with_identity: bool = False) -> DataFrame
                        safe_get(F.col("accounts"), pid).alias("account_name")]
         return F.struct(*fields)
 
-    flat = flat_map("skillDetails", lambda s: F.transform(F.map_entries(s["dps"]), lambda e: member(s, e)))
+    def entries(skill: Column) -> Column:
+        """The skill's damage members with their position parsed once."""
+        return F.transform(F.map_entries(skill["dps"]), lambda e: F.struct(
+            integer_key(e["key"]).alias("pid"), e["value"].alias("value")))
+
+    flat = flat_map("skillDetails", lambda s: F.transform(entries(s), lambda e: member(s, e)))
     rows = parsed.select(*DOC, F.inline(flat)).where(F.col("player_id").isNotNull())
     if with_identity:
         rows = rows.withColumn("character_id", character_key(F.col("character_name"), F.col("account_name")))

@@ -33,18 +33,18 @@ def read_currency_lines(spark: SparkSession, root: str) -> DataFrame:
     return df.withColumn("date", file_date("file_name")).withColumn("feed", parent_folder("file_name"))
 
 
-def document_reason(body: Column | str = "body", date: Column | str = "date") -> Column:
+def document_reason(keys: Column | str = "_keys", date: Column | str = "date") -> Column:
     """The first validation check a landed leaderboard document fails, or ``'ok'``.
 
-    ``no_date`` when the file name carries no date; ``bad_json`` when the body is not one JSON
-    object; ``missing_key:K`` for the first absent required key (a key holding null is present).
-    Only the top-level keys are tokenised; the document is not materialised.
+    ``keys`` is the document's list of top-level keys (``json_object_keys``, null when the body is
+    not one JSON object): ``no_date`` when the file name carries no date; ``bad_json`` when the
+    body is not one JSON object; ``missing_key:K`` for the first absent required key (a key
+    holding null is present).
     """
-    body = F.col(body) if isinstance(body, str) else body
+    keys = F.col(keys) if isinstance(keys, str) else keys
     date = F.col(date) if isinstance(date, str) else date
-    keys = F.json_object_keys(body)
     required = F.array(*[F.lit(k) for k in S.DOCUMENT_KEYS])
-    missing = F.get(F.filter(required, lambda k: ~F.array_contains(keys, k)), 0)
+    missing = F.get(F.array_except(required, keys), 0)
     return (
         F.when(date.isNull(), F.lit("no_date"))
         .when(keys.isNull(), F.lit("bad_json"))
@@ -53,13 +53,18 @@ def document_reason(body: Column | str = "body", date: Column | str = "date") ->
     )
 
 
+def with_reason(df: DataFrame) -> DataFrame:
+    """Add ``reason``; the body's keys are listed once per row (one pass over the text)."""
+    return df.withColumn("_keys", F.json_object_keys("body")).withColumn("reason", document_reason()).drop("_keys")
+
+
 def validate_landings(ladder: DataFrame) -> DataFrame:
     """One row per distinct landing ``(file_name, landed_at)`` with its copies and verdict.
 
     The verdict is computed row by row before grouping, so bodies never cross the shuffle: only
     the narrow (file, landing, league, date, reason) rows are grouped.
     """
-    checked = ladder.select("file_name", "landed_at", "league", "date", document_reason().alias("reason"))
+    checked = with_reason(ladder).select("file_name", "landed_at", "league", "date", "reason")
     landings = checked.groupBy("file_name", "landed_at").agg(
         F.first("league").alias("league"),
         F.first("date").alias("date"),
@@ -86,8 +91,8 @@ def accepted_documents(ladder: DataFrame, with_rejected: bool = False) -> DataFr
         dated.withColumn("_rank", F.row_number().over(newest_first))
         .where(F.col("_rank") == 1)
         .drop("_rank")
-        .withColumn("reason", document_reason())
     )
+    current = with_reason(current)
     if with_rejected:
         return current.select("league", "date", "file_name", "landed_at", "body", "reason")
     return current.where(F.col("reason") == "ok").select("league", "date", "file_name", "landed_at", "body")

@@ -22,7 +22,7 @@ from ladderlake.functions import (
 )
 from ladderlake.operators.decode import explode_postings
 from ladderlake.plans.staging import roster_rows, skill_damage_rows
-from ladderlake.sources.landed import document_reason
+from ladderlake.sources.landed import with_reason
 
 
 def test_file_date_and_folders(spark):
@@ -125,7 +125,7 @@ def test_document_reason_order(spark):
         (json.dumps(no_names_case), dt.date(2024, 1, 1)),
     ]
     df = spark.createDataFrame(bodies, "body string, date date")
-    got = [r.reason for r in df.select(document_reason().alias("reason")).collect()]
+    got = [r.reason for r in with_reason(df).select("reason").collect()]
     assert got == ["ok", "no_date", "bad_json", "bad_json", "missing_key:levels", "missing_key:names"]
 
 
