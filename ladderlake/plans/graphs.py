@@ -15,9 +15,8 @@ from ladderlake.operators.graph import connected_components, pagerank
 from ladderlake.operators.joins import materialize
 from ladderlake.operators.ranking import top_k
 from ladderlake.plans.marts import basket_pairs, cooccurrence_pairs_from
-from ladderlake.plans.staging import DOC, documents, holdings, resolved_use_rows, use_rows_sql
+from ladderlake.plans.staging import DOC, documents, holdings, resolved_use_rows, use_rows_cte
 from ladderlake.plans.star import HOLDINGS_SQL
-from ladderlake.sources.landed import LADDER_VERDICTS_SQL
 
 
 def _graph(spark: SparkSession, root: str, min_together: int):
@@ -129,8 +128,7 @@ def build_similarity_search(spark: SparkSession, root: str, k: int = 5) -> DataF
 
 # DuckDB reference SQL: build features ('item:' and 'skill:' tokens) of every character on each
 # league's latest accepted day, decoded independently of the Spark job.
-LATEST_BUILD_FEATURES_SQL = "WITH " + HOLDINGS_SQL + "," + use_rows_sql("allSkillUse", "skill_uses").split(
-    LADDER_VERDICTS_SQL + ",", 1)[1] + """,
+LATEST_BUILD_FEATURES_SQL = "WITH " + HOLDINGS_SQL + "," + use_rows_cte("allSkillUse", "skill_uses") + """,
 skill_dictionary AS (
     SELECT league, date, (i - 1) AS index, d[i].name AS name
     FROM (SELECT league, date, d, unnest(generate_series(1, len(d))) AS i

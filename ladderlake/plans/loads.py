@@ -30,8 +30,9 @@ from ladderlake.plans.star import (
     fct_inventory_from,
     main_skill_by_day_from,
 )
+from ladderlake.plans.star import FCT_CHARACTERS_CTE, INVENTORY_USES_CTE, ITEM_DIMENSION_SQL
 from ladderlake.session import new_run_dir
-from ladderlake.sources.landed import accepted_documents, read_ladder_files, validate_landings
+from ladderlake.sources.landed import LADDER_VERDICTS_SQL, accepted_documents, read_ladder_files, validate_landings
 
 # Characters that Spark escapes in partition folder names (as %XX), so paths match its writer.
 _ESCAPED = set('"#%\'*/:=?\\\x7f{[]^') | {chr(c) for c in range(0x20)}
@@ -273,3 +274,33 @@ def fct_characters_from_docs_local(docs: DataFrame) -> DataFrame:
 def replay_corrected_days(spark: SparkSession, root: str) -> DataFrame:
     """Replay corrected days into a fresh folder, starting from each file's first good landing."""
     return replay_days(spark, root, new_run_dir(spark, "replay"))
+
+
+# DuckDB reference SQL for the loads, built on the star schema's reference SQL.
+BACKFILL_MISSING_DAYS_SQL = "WITH " + FCT_CHARACTERS_CTE + """
+SELECT a.league, a.date, 'missing' AS reason, count(f.player_id) AS rows
+FROM (SELECT DISTINCT league, date FROM accepted) a
+LEFT JOIN fct f ON f.league = a.league AND f.date = a.date
+GROUP BY a.league, a.date"""
+
+REPLAY_CORRECTED_DAYS_SQL = "WITH " + LADDER_VERDICTS_SQL + """,
+first_good AS (
+    SELECT file_name, min(landed_at) AS loaded_at FROM checked WHERE reason = 'ok' AND date IS NOT NULL GROUP BY ALL
+)
+SELECT c.league, c.date, g.loaded_at AS old_landed_at, c.landed_at AS new_landed_at
+FROM checked c LEFT JOIN first_good g USING (file_name)
+WHERE c.is_current AND c.reason = 'ok' AND c.date IS NOT NULL AND (g.loaded_at IS NULL OR c.landed_at > g.loaded_at)"""
+
+BUILD_STAR_SCHEMA_SQL = "WITH " + FCT_CHARACTERS_CTE + "," + ITEM_DIMENSION_SQL + "," + INVENTORY_USES_CTE + """,
+span AS (
+    SELECT least(DATE '2023-01-01', min(date)) AS first_day, greatest(DATE '2024-12-30', max(date)) AS last_day
+    FROM accepted
+)
+SELECT 'dim_characters' AS table_name, (SELECT count(*) FROM (SELECT DISTINCT character_id, character_name,
+       account_name FROM roster)) AS row_count
+UNION ALL SELECT 'dim_items', (SELECT count(*) FROM dim_items)
+UNION ALL SELECT 'dim_date', (SELECT date_diff('day', first_day, last_day) + 1 FROM span)
+UNION ALL SELECT 'fct_characters', (SELECT count(*) FROM fct)
+UNION ALL SELECT 'fct_global_prices', (SELECT count(*) FROM price_current
+    WHERE feed IN ('unique_weapon', 'unique_armour', 'unique_accessory', 'unique_flask', 'unique_jewel'))
+UNION ALL SELECT 'fct_inventory', (SELECT count(*) FROM inventory_uses u JOIN dim_items d ON d.item_name = u.item_name)"""

@@ -17,8 +17,8 @@ from ladderlake.operators.ranking import top_k
 from ladderlake.plans.staging import (
     DOC,
     ROSTER_SQL,
-    SUPPORT_GEMS_SQL,
-    use_rows_sql,
+    SUPPORT_GEMS_CTE,
+    use_rows_cte,
     dictionary_rows,
     documents,
     holdings,
@@ -34,7 +34,7 @@ from ladderlake.plans.star import (
     dim_items,
     fct_characters,
 )
-from ladderlake.sources.landed import LADDER_VERDICTS_SQL, parse_sections
+from ladderlake.sources.landed import parse_sections
 
 
 def _roster_size(docs: DataFrame) -> DataFrame:
@@ -453,7 +453,7 @@ SELECT league, character_id, min(date) AS stint_start, max(date) AS stint_end, c
        arg_min(level, date) AS start_level, arg_max(level, date) AS end_level
 FROM runs GROUP BY league, character_id, run"""
 
-KEYSTONE_POPULARITY_SQL = "WITH " + ROSTER_SQL + "," + use_rows_sql("keystoneUse").split(LADDER_VERDICTS_SQL + ",", 1)[1] + """,
+KEYSTONE_POPULARITY_SQL = "WITH " + ROSTER_SQL + "," + use_rows_cte("keystoneUse") + """,
 keystone_dictionary AS (
     SELECT league, date, (i - 1) AS index, d[i].name AS name, d[i].isKeystone AS is_keystone
     FROM (SELECT league, date, d, unnest(generate_series(1, len(d))) AS i
@@ -474,7 +474,7 @@ SELECT u.league, (year(u.date) * 10000 + month(u.date) * 100 + day(u.date))::INT
 FROM users u JOIN roster_size s USING (league, date)
 LEFT JOIN flags f ON f.league = u.league AND f.date = u.date AND f.name IS NOT DISTINCT FROM u.name"""
 
-MASTERY_POPULARITY_SQL = "WITH " + ROSTER_SQL + "," + use_rows_sql("masteryUse").split(LADDER_VERDICTS_SQL + ",", 1)[1] + """,
+MASTERY_POPULARITY_SQL = "WITH " + ROSTER_SQL + "," + use_rows_cte("masteryUse") + """,
 mastery_dictionary AS (
     SELECT league, date, (i - 1) AS index, d[i].name AS name
     FROM (SELECT league, date, d, unnest(generate_series(1, len(d))) AS i
@@ -506,7 +506,7 @@ SELECT u.league, (year(u.date) * 10000 + month(u.date) * 100 + day(u.date))::INT
        u.users, s.class_size, u.users / s.class_size AS share
 FROM users u JOIN sizes s ON s.league = u.league AND s.date = u.date AND s.class IS NOT DISTINCT FROM u.class"""
 
-SUPPORT_GEM_POPULARITY_SQL = "WITH " + ROSTER_SQL + "," + SUPPORT_GEMS_SQL.split(LADDER_VERDICTS_SQL + ",", 1)[1] + """,
+SUPPORT_GEM_POPULARITY_SQL = "WITH " + ROSTER_SQL + "," + SUPPORT_GEMS_CTE + """,
 resolved AS (
     SELECT g.league, g.date, g.name, d.e.key AS support_gem, r.character_id
     FROM gem_uses g

@@ -362,9 +362,9 @@ SELECT league, date, player_id, character_id, character_name, account_name, clas
        energy_shield, delve_depth FROM roster"""
 
 
-def use_rows_sql(use_key: str, name: str = "uses") -> str:
-    """DuckDB CTEs decoding one posting object by a window sum; the last one is called ``name``."""
-    return LADDER_VERDICTS_SQL + f""",
+def use_rows_cte(use_key: str, name: str = "uses") -> str:
+    """DuckDB CTEs decoding one posting object of ``accepted`` by a window sum; the last is ``name``."""
+    return f"""
 {name}_members AS (
     SELECT league, date, unnest(map_entries(json_transform(body, '{{"{use_key}": "MAP(VARCHAR, BIGINT[])"}}').{use_key})) AS e
     FROM accepted
@@ -382,13 +382,18 @@ def use_rows_sql(use_key: str, name: str = "uses") -> str:
 )"""
 
 
+def use_rows_sql(use_key: str, name: str = "uses") -> str:
+    """The verdict CTEs followed by :func:`use_rows_cte`."""
+    return LADDER_VERDICTS_SQL + "," + use_rows_cte(use_key, name)
+
+
 STAGE_UNIQUE_ITEM_USE_SQL = "WITH " + use_rows_sql("uniqueItemUse") + """
 SELECT league, date, key, list_index, player_id FROM uses"""
 
 STAGE_MASTERY_USE_SQL = "WITH " + use_rows_sql("masteryUse") + """
 SELECT league, date, key, list_index, player_id FROM uses"""
 
-SKILL_DPS_SQL = LADDER_VERDICTS_SQL + r""",
+SKILL_DPS_CTE = r"""
 skill_entries AS (
     SELECT league, date, unnest(json_transform(body,
         '{"skillDetails": [{"name": "VARCHAR", "dps": "MAP(VARCHAR, DOUBLE[])"}]}').skillDetails) AS s
@@ -405,6 +410,7 @@ skill_dps AS (
            round(e.value[7])::BIGINT AS dps_type_id
     FROM skill_members WHERE regexp_full_match(e.key, '-?[0-9]+')
 )"""
+SKILL_DPS_SQL = LADDER_VERDICTS_SQL + "," + SKILL_DPS_CTE
 
 STAGE_SKILL_DPS_SQL = "WITH " + SKILL_DPS_SQL + """
 SELECT * FROM skill_dps"""
@@ -455,7 +461,7 @@ SELECT league, date, key, list_index, player_id FROM uses"""
 STAGE_KEYSTONE_USE_SQL = "WITH " + use_rows_sql("keystoneUse") + """
 SELECT league, date, key, list_index, player_id FROM uses"""
 
-SUPPORT_GEMS_SQL = LADDER_VERDICTS_SQL + r""",
+SUPPORT_GEMS_CTE = r"""
 gem_entries AS (
     SELECT league, date, unnest(json_transform(body, '{"skillDetails": [{"name": "VARCHAR",
         "supportGems": {"dictionary": "MAP(VARCHAR, BIGINT)", "use": "MAP(VARCHAR, BIGINT[])"}}]}').skillDetails) AS s
@@ -479,6 +485,7 @@ gem_uses AS (
                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::INT AS player_id
     FROM gem_elements WHERE support_gem_key IS NOT NULL
 )"""
+SUPPORT_GEMS_SQL = LADDER_VERDICTS_SQL + "," + SUPPORT_GEMS_CTE
 
 STAGE_SUPPORT_GEMS_SQL = "WITH " + SUPPORT_GEMS_SQL + """
 SELECT league, date, name, e.key AS support_gem, e.value AS support_gem_key FROM gem_dictionary"""

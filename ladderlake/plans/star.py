@@ -19,15 +19,15 @@ from ladderlake.plans.landing import land_price_feeds
 from ladderlake.plans.staging import (
     DOC,
     ROSTER_SQL,
-    SKILL_DPS_SQL,
+    SKILL_DPS_CTE,
     documents,
     resolved_use_rows,
     roster_rows,
     skill_damage_rows,
     staged_price_lines,
-    use_rows_sql,
+    use_rows_cte,
 )
-from ladderlake.sources.landed import CURRENT_PRICE_LINES_SQL, LADDER_VERDICTS_SQL
+from ladderlake.sources.landed import CURRENT_PRICE_LINES_SQL
 
 # Main skill order: greatest damage first, unknown damage above every number, then skill name.
 def main_skill_order() -> list:
@@ -193,7 +193,7 @@ def dim_date_from(spark: SparkSession, start: dt.date = dt.date(2023, 1, 1), day
 CHARACTERS_WITH_CLASS_SQL = "WITH " + ROSTER_SQL + """
 SELECT league, date, player_id, character_id, class, level, life, energy_shield, delve_depth FROM roster"""
 
-MAIN_SKILL_SQL = ROSTER_SQL + "," + SKILL_DPS_SQL.split(LADDER_VERDICTS_SQL + ",", 1)[1] + """,
+MAIN_SKILL_SQL = ROSTER_SQL + "," + SKILL_DPS_CTE + """,
 main_skill AS (
     SELECT s.league, s.date, s.player_id, r.character_name, r.account_name,
            md5(coalesce(r.character_name, '') || '-' || coalesce(r.account_name, '')) AS character_id,
@@ -249,7 +249,7 @@ SELECT league, (year(date) * 10000 + month(date) * 100 + day(date))::INT AS date
 FROM price_current
 WHERE feed IN ('unique_weapon', 'unique_armour', 'unique_accessory', 'unique_flask', 'unique_jewel')"""
 
-HOLDINGS_SQL = ROSTER_SQL + "," + use_rows_sql("uniqueItemUse").split(LADDER_VERDICTS_SQL + ",", 1)[1] + """,
+INVENTORY_USES_CTE = use_rows_cte("uniqueItemUse") + """,
 item_dictionary AS (
     SELECT league, date, (i - 1) AS index, d[i].name AS name
     FROM (SELECT league, date, d, unnest(generate_series(1, len(d))) AS i
@@ -262,6 +262,7 @@ inventory_uses AS (
     JOIN roster r ON r.league = u.league AND r.date = u.date AND r.player_id = u.player_id
     JOIN item_dictionary i ON i.league = u.league AND i.date = u.date AND i.index = u.key
 )"""
+HOLDINGS_SQL = ROSTER_SQL + "," + INVENTORY_USES_CTE
 
 FCT_INVENTORY_SQL = "WITH " + HOLDINGS_SQL + "," + ITEM_DIMENSION_SQL + """
 SELECT u.league, (year(u.date) * 10000 + month(u.date) * 100 + day(u.date))::INT AS date_id, d.item_id, u.character_id
