@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ladderlake import schemas as S
 from ladderlake.functions import date_key, flat_map, integer_key, prefix_sums
+from ladderlake.operators.quantiles import exact_percentiles
 from ladderlake.operators.ranking import top_k
 from ladderlake.plans.staging import (
     DOC,
@@ -160,14 +161,11 @@ def attribute_values(fct: DataFrame) -> DataFrame:
 def attribute_quartiles(spark: SparkSession, root: str) -> DataFrame:
     """Exact quartiles (linear interpolation) of each attribute per league and class, all days.
 
-    ``percentile`` aggregates map-side into value counts, so a group holds one entry per distinct
-    value, not per row.
+    Computed from global ranks over range partitions, so a class holding most characters is
+    still spread over many tasks.
     """
     values = attribute_values(fct_characters(spark, root))
-    q = values.groupBy("league", "class", "attribute").agg(
-        F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"))
-    return q.select("league", "class", "attribute", F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"),
-                    F.col("q")[2].alias("p75"))
+    return exact_percentiles(values, ["league", "class", "attribute"], "value", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
 
 
 def delve_depth_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ import datetime as dt
 import hashlib
 import json
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -136,3 +137,23 @@ def test_dictionary_lookup_uses_same_document(spark):
                                  "league string, date date, body string")
     got = {(r.date.day, r.player_id): r["class"] for r in roster_rows(docs, with_class=True).collect()}
     assert got == {(1, 0): "Ranger", (1, 1): None, (2, 0): "Ranger"}
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.integers(min_value=-5, max_value=40)),
+                min_size=1, max_size=120))
+def test_exact_percentiles_match_numpy(spark, rows):
+    import numpy as np
+
+    from ladderlake.operators.quantiles import exact_percentiles
+
+    df = spark.createDataFrame([(g, float(v)) for g, v in rows] + [("a", None)], "g string, v double").repartition(3)
+    got = {r.g: (r.p25, r.p50, r.p90) for r in exact_percentiles(df, ["g"], "v", {"p25": 0.25, "p50": 0.5,
+                                                                                   "p90": 0.9}).collect()}
+    expected = {}
+    for key in {g for g, _ in rows}:
+        values = np.array([v for g, v in rows if g == key], dtype=float)
+        expected[key] = tuple(float(np.percentile(values, q, method="linear")) for q in (25, 50, 90))
+    assert got.keys() == expected.keys()
+    for key, want in expected.items():
+        assert got[key] == pytest.approx(want)
