@@ -85,6 +85,10 @@ def frequent_item_sets(spark: SparkSession, root: str, min_support: float = 0.01
                        (F.col("baskets") / F.col("_n")).alias("support"))
 
 
+# Largest number of holders of one feature that one join key pairs with each other.
+BLOCK = 256
+
+
 def build_features(docs: DataFrame) -> DataFrame:
     """``league, date, character_id, feature``: 'item:' + unique items, 'skill:' + all skills worn."""
     items = resolved_use_rows(docs, "uniqueItemUse", "uniqueItems", {"name": "name"}).select(
@@ -98,18 +102,26 @@ def build_similarity_search(spark: SparkSession, root: str, k: int = 5) -> DataF
     """For each character on a league's latest snapshot day, the k most similar other builds.
 
     Jaccard similarity of feature sets, exact. Intersections come from an inverted index: the
-    characters holding a feature are paired by a join on (league, feature), pairs are counted
-    map-side, and AQE splits a hot feature's partition across tasks. The candidates are the
-    characters of one snapshot (one leaderboard), so the pair count per league is bounded by
-    the roster size squared.
+    characters holding a feature are paired by a join on the feature, and pair counts are
+    combined map-side. Hot features are salted into blocks (each holder of a block is joined with
+    every block), so no task pairs more than ``BLOCK`` x ``BLOCK`` holders. The candidates are the
+    characters of one snapshot, so pairs per league are bounded by the roster size squared.
     """
     docs = documents(spark, root)
     latest = docs.groupBy("league").agg(F.max("date").alias("date"))
     feats = materialize(build_features(docs.join(latest, ["league", "date"], "left_semi")))
     sizes = feats.groupBy("league", "character_id").agg(F.count(F.lit(1)).alias("_size"))
-    a = feats.select("league", "date", "feature", F.col("character_id").alias("left_id"))
-    b = feats.select("league", "feature", F.col("character_id").alias("right_id"))
-    shared = a.join(b, ["league", "feature"]).where(F.col("left_id") < F.col("right_id")).groupBy(
+    # A feature held by many characters is cut into blocks of at most BLOCK holders; each pair of
+    # blocks is its own join key, so a hot feature's pairs are spread over many tasks.
+    holders = feats.groupBy("league", "feature").agg(F.count(F.lit(1)).alias("_holders"))
+    blocked = feats.join(holders, ["league", "feature"]).withColumn(
+        "_blocks", F.greatest(F.lit(1), F.ceil(F.col("_holders") / BLOCK)).cast("int")).withColumn(
+        "_block", F.pmod(F.xxhash64("character_id"), F.col("_blocks")).cast("int"))
+    a = blocked.select("league", "date", "feature", F.col("character_id").alias("left_id"),
+                       F.col("_block").alias("_a"), F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_b"))
+    b = blocked.select("league", "feature", F.col("character_id").alias("right_id"),
+                       F.col("_block").alias("_b"), F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_a"))
+    shared = a.join(b, ["league", "feature", "_a", "_b"]).where(F.col("left_id") < F.col("right_id")).groupBy(
         "league", "date", "left_id", "right_id").agg(F.count(F.lit(1)).alias("_shared"))
     scored = (shared.join(sizes.select("league", F.col("character_id").alias("left_id"), F.col("_size").alias("_sl")),
                           ["league", "left_id"])

@@ -100,7 +100,9 @@ def test_frequent_item_sets_match_brute_force(spark, tables, holdings):
     assert got == expected
 
 
-def test_similarity_matches_brute_force(spark, tables):
+@pytest.mark.parametrize("block", [256, 7])
+def test_similarity_matches_brute_force(spark, tables, monkeypatch, block):
+    monkeypatch.setattr(graphs, "BLOCK", block)
     _, rows = duckdb_rows(f"{tables}/{FOLDER}", graphs.LATEST_BUILD_FEATURES_SQL)
     builds = defaultdict(set)
     for league, _, character, feature in rows:
