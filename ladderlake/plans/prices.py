@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ladderlake import schemas as S
 from ladderlake.functions import date_from_key, date_key, surrogate_key, week_monday
+from ladderlake.operators.joins import join_dimension
 from ladderlake.operators.ranking import top_k
 from ladderlake.plans.landing import land_currency_feeds, land_price_feeds
 from ladderlake.plans.staging import documents, holdings
@@ -192,13 +193,15 @@ def inventory_value_from(held: DataFrame, cheapest: DataFrame, window_days: int
 
     The as-of lookup is turned into an equi-join: each priced day is offered to the next
     ``window_days`` + 1 target days (a fixed fan-out on the small price side), the latest offer
-    per target wins, and holdings join on (league, item, date).
+    per target wins, and holdings join on (league, item, date). The as-of table has one row per
+    item and day, so it is broadcast when its measured size allows; a hot item then costs nothing
+    extra, and above the limit the shuffle join's skew handling splits it.
     """
     offers = cheapest.select("league", "item_name", F.col("date").alias("price_date"), "cheapest",
                              F.explode(F.sequence(F.col("date"), F.date_add("date", window_days))).alias("date"))
     asof = offers.groupBy("league", "item_name", "date").agg(
         F.max_by(F.struct("price_date", "cheapest"), "price_date").alias("_best"))
-    valued = held.join(asof, ["league", "item_name", "date"], "left")
+    valued = join_dimension(held, asof, ["league", "item_name", "date"], "left")
     return valued.select("league", date_key("date").alias("date_id"), "character_id", "item_name",
                          F.col("_best.price_date").alias("price_date"), F.col("_best.cheapest").alias("chaos_value"))
 
