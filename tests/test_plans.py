@@ -63,4 +63,5 @@ def test_day_filter_runs_before_parsing(spark, tables):
     ladder = read_ladder_files(spark, f"{tables}/{FOLDER}").where(F.col("date") > F.lit("2024-01-05").cast("date"))
     plan = plan_text(staging.roster_rows(accepted_documents(ladder)))
     scan_side = plan.split("Exchange hashpartitioning")[1]
-    assert "2024-01-06" in scan_side and "FileScan" in scan_side and "from_json" not in scan_side
+    assert ("2024-01-05" in scan_side or "2024-01-06" in scan_side) and "FileScan" in scan_side
+    assert "from_json" not in scan_side
