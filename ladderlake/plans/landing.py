@@ -88,12 +88,15 @@ def split_ladder_sections(spark: SparkSession, root: str) -> DataFrame:
     return raw.select("league", "date", F.inline(sections))
 
 
-def write_ladder_sections(spark: SparkSession, root: str, out: str) -> None:
-    """Land each section under its own folder, by league and date; a rerun replaces those days."""
+def write_ladder_sections(spark: SparkSession, root: str, out: str, fmt: str = "parquet") -> None:
+    """Land each section under its own folder, by league and date; a rerun replaces those days.
+
+    ``fmt`` is any Spark file format; ``json`` writes JSON Lines (one section value per line).
+    """
     (
         split_ladder_sections(spark, root)
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("section", "league", "date").parquet(out)
+        .partitionBy("section", "league", "date").format(fmt).save(out)
     )
 
 

@@ -8,7 +8,6 @@ touches a partition for which the new result has no rows.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
@@ -21,6 +20,7 @@ from ladderlake.operators.joins import materialize
 from ladderlake.plans.landing import land_price_feeds
 from ladderlake.plans.staging import documents, stage_roster_from, staged_price_lines
 from ladderlake.plans.star import (
+    calendar_span,
     characters_with_class_from,
     dim_characters_from,
     dim_date_from,
@@ -128,12 +128,13 @@ def load_fct_inventory(spark: SparkSession, root: str, target: str, items: DataF
 PUBLISHED = ["dim_characters", "dim_items", "dim_date", "fct_characters", "fct_global_prices", "fct_inventory"]
 
 
-def publish_star_schema(spark: SparkSession, root: str, out: str) -> DataFrame:
+def publish_star_schema(spark: SparkSession, root: str, out: str, views: bool = False) -> DataFrame:
     """Build and publish the star schema from the landed tables under ``root`` into ``out``.
 
     Models run in dependency order. Accepted documents, the staged roster, the characters with
     class and the staged price lines are stored once and read by every model that needs them.
-    The two incremental facts are loaded by newer days, so a second run adds nothing.
+    The two incremental facts are loaded by newer days, so a second run adds nothing. With
+    ``views`` each published table is also registered as a temporary view under its name.
     """
     docs_path, roster_path = f"{out}/_documents", f"{out}/stage_roster"
     accepted_documents(read_ladder_files(spark, root)).write.mode("overwrite").parquet(docs_path)
@@ -146,7 +147,7 @@ def publish_star_schema(spark: SparkSession, root: str, out: str) -> DataFrame:
     dim_characters_from(roster).write.mode("overwrite").parquet(f"{out}/dim_characters")
     dim_items_from(staged).write.mode("overwrite").parquet(f"{out}/dim_items")
     dates = docs.select(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
-    start, days = _calendar_span(dates["lo"], dates["hi"])
+    start, days = calendar_span(dates["lo"], dates["hi"])
     dim_date_from(spark, start, days).write.mode("overwrite").parquet(f"{out}/dim_date")
     fct_global_prices_from(staged).write.mode("overwrite").parquet(f"{out}/fct_global_prices")
     load_newer_days(spark, lambda f: main_skill_by_day_from(docs if f is None else docs.where(f)),
@@ -158,6 +159,9 @@ def publish_star_schema(spark: SparkSession, root: str, out: str) -> DataFrame:
     items = spark.read.parquet(f"{out}/dim_items")
     load_newer_days(spark, lambda f: fct_inventory_from(docs if f is None else docs.where(f), items),
                     f"{out}/fct_inventory", "date_id")
+    if views:
+        for t in PUBLISHED:
+            spark.read.parquet(f"{out}/{t}").createOrReplaceTempView(t)
     counts = [spark.read.parquet(f"{out}/{t}").select(F.lit(t).alias("table_name")) for t in PUBLISHED]
     union = counts[0]
     for c in counts[1:]:
@@ -165,17 +169,6 @@ def publish_star_schema(spark: SparkSession, root: str, out: str) -> DataFrame:
     return union.groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
 
 
-def _calendar_span(lo, hi):
-    """The standard calendar (730 days from 2023-01-01), widened to cover every landed day."""
-    start = dt.date(2023, 1, 1)
-    end = start + dt.timedelta(days=729)
-    if lo is not None and lo < start:
-        start = lo
-    if hi is not None and hi > end:
-        end = hi
-    return start, (end - start).days + 1
-
-
 def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
     """Publish the star schema into a fresh folder of the work folder; one row per table."""
     return publish_star_schema(spark, root, new_run_dir(spark, "star"))

@@ -27,7 +27,7 @@ from ladderlake.plans.staging import (
     staged_price_lines,
     use_rows_cte,
 )
-from ladderlake.sources.landed import CURRENT_PRICE_LINES_SQL
+from ladderlake.sources.landed import CURRENT_PRICE_LINES_SQL, read_ladder_files
 
 # Main skill order: greatest damage first, unknown damage above every number, then skill name.
 def main_skill_order() -> list:
@@ -178,7 +178,28 @@ def fct_inventory(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- calendar
 
 
-def dim_date_from(spark: SparkSession, start: dt.date = dt.date(2023, 1, 1), days: int = 730) -> DataFrame:
+CALENDAR_START = dt.date(2023, 1, 1)
+CALENDAR_DAYS = 730
+
+
+def calendar_span(lo: dt.date | None, hi: dt.date | None) -> tuple[dt.date, int]:
+    """The standard calendar (730 days from 2023-01-01), widened to cover ``lo`` through ``hi``."""
+    start, end = CALENDAR_START, CALENDAR_START + dt.timedelta(days=CALENDAR_DAYS - 1)
+    if lo is not None and lo < start:
+        start = lo
+    if hi is not None and hi > end:
+        end = hi
+    return start, (end - start).days + 1
+
+
+def dim_date(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar dimension covering the standard span and every landed leaderboard day."""
+    span = read_ladder_files(spark, root).agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
+    start, days = calendar_span(span["lo"], span["hi"])
+    return dim_date_from(spark, start, days)
+
+
+def dim_date_from(spark: SparkSession, start: dt.date = CALENDAR_START, days: int = CALENDAR_DAYS) -> DataFrame:
     """Calendar of ``days`` days from ``start``: key, weekday (Sunday = 0), ISO week, weekend flag."""
     d = F.date_add(F.lit(start), F.col("id").cast("int"))
     return spark.range(days).select(d.alias("date")).select(
@@ -267,3 +288,15 @@ HOLDINGS_SQL = ROSTER_SQL + "," + INVENTORY_USES_CTE
 FCT_INVENTORY_SQL = "WITH " + HOLDINGS_SQL + "," + ITEM_DIMENSION_SQL + """
 SELECT u.league, (year(u.date) * 10000 + month(u.date) * 100 + day(u.date))::INT AS date_id, d.item_id, u.character_id
 FROM inventory_uses u JOIN dim_items d ON d.item_name = u.item_name"""
+
+DIM_DATE_SQL = r"""
+WITH span AS (
+    SELECT least(DATE '2023-01-01', min(d)) AS first_day, greatest(DATE '2024-12-30', max(d)) AS last_day
+    FROM (SELECT try_strptime(regexp_extract(file_name, '(\d{4}-\d{2}-\d{2})\.json$', 1), '%Y-%m-%d')::DATE AS d
+          FROM ladder_files)
+),
+days AS (SELECT unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DATE AS date FROM span)
+SELECT (year(date) * 10000 + month(date) * 100 + day(date))::INT AS date_id, date, dayofweek(date)::INT AS day_of_week,
+       day(date)::INT AS day_of_month, weekofyear(date)::INT AS week_of_year, month(date)::INT AS month,
+       year(date)::INT AS year, dayofweek(date) IN (0, 6) AS weekend_flag
+FROM days"""
