@@ -14,17 +14,17 @@ from pyspark.sql import functions as F
 from ladderlake.functions import integer_key, prefix_sums
 
 
-def zip_parallel(driver: Column, position: str, driver_name: str, siblings: dict[str, Column]) -> Column:
-    """Zip parallel arrays into one array of structs, one element per element of ``driver``.
+def zip_parallel(lead: Column, position: str, lead_name: str, siblings: dict[str, Column]) -> Column:
+    """Zip parallel arrays into one array of structs, one element per element of ``lead``.
 
     Each sibling contributes its value at the same position, null when the sibling is null, too
-    short or holds null there; elements past the driver's length are ignored.
+    short or holds null there; elements past the length of ``lead`` are ignored.
     """
     return F.transform(
-        driver,
+        lead,
         lambda value, i: F.struct(
             i.alias(position),
-            value.alias(driver_name),
+            value.alias(lead_name),
             *[F.get(arr, i).alias(name) for name, arr in siblings.items()],
         ),
     )

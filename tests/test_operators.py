@@ -157,3 +157,16 @@ def test_exact_percentiles_match_numpy(spark, rows):
     assert got.keys() == expected.keys()
     for key, want in expected.items():
         assert got[key] == pytest.approx(want)
+
+
+def test_zip_parallel_pads_and_cuts(spark):
+    from pyspark.sql import functions as F
+
+    from ladderlake.operators.decode import zip_parallel
+
+    df = spark.createDataFrame([(["a", "b", "c"], [1], [7, 8, 9, 10], None)],
+                               "n array<string>, x array<bigint>, y array<bigint>, z array<bigint>")
+    zipped = df.select(F.inline(zip_parallel(F.col("n"), "pos", "name", {"x": F.col("x"), "y": F.col("y"),
+                                                                         "z": F.col("z")})))
+    assert [tuple(r) for r in zipped.collect()] == [(0, "a", 1, 7, None), (1, "b", None, 8, None),
+                                                   (2, "c", None, 9, None)]
