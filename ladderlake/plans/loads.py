@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ladderlake.functions import date_from_key
-from ladderlake.operators.joins import materialize
+from ladderlake.operators.joins import join_dimension, materialize
 from ladderlake.plans.landing import land_price_feeds
 from ladderlake.plans.staging import documents, stage_roster_from, staged_price_lines
 from ladderlake.plans.star import (
@@ -73,40 +73,44 @@ def clear_days(spark: SparkSession, path: str, schema: T.StructType, partition_c
         spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(target)
 
 
+# Up to this many leagues the watermark becomes a literal filter; beyond, a broadcast join.
+LITERAL_WATERMARK_LEAGUES = 100
+
+
 def load_newer_days(spark: SparkSession, build, target: str, day_col: str,
                     full_refresh: bool = False) -> DataFrame:
     """Incremental load: append only days after the target's latest day per league.
 
-    ``build(day_filter)`` returns the new rows; ``day_filter`` is a Column over ``league`` and
-    ``date`` applied to the documents before they are parsed, so older days are never decoded.
-    An empty or missing target loads everything; ``full_refresh`` rebuilds all days. The
-    watermark has one row per league, so it is collected and turned into a literal filter.
+    ``build(restrict)`` returns the new rows; ``restrict`` (or None) maps the landed rows (with
+    ``league`` and ``date``) to those still to load and is applied before documents are parsed,
+    so older days are never decoded. An empty or missing target loads everything;
+    ``full_refresh`` rebuilds all days. The watermark has one row per league: a few leagues make
+    a literal filter, many a join against the watermark table.
     """
     if full_refresh or not path_exists(spark, target):
         rows = build(None)
         (rows.repartition("league", day_col).write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy("league", day_col).parquet(target))
         return spark.read.parquet(target)
-    marks = spark.read.parquet(target).groupBy("league").agg(F.max(day_col).alias("_mark")).collect()
-    if not marks:
-        rows = build(None)
+    marks = spark.read.parquet(target).groupBy("league").agg(F.max(day_col).alias("_mark"))
+    if day_col != "date":
+        marks = marks.withColumn("_mark", date_from_key("_mark"))
+    marks = materialize(marks)
+    if marks.count() <= LITERAL_WATERMARK_LEAGUES:
+        newer = F.lit(True)
+        for m in marks.collect():
+            newer = newer & ((F.col("league") != F.lit(m["league"])) | (F.col("date") > F.lit(m["_mark"])))
+        rows = build(lambda df: df.where(newer))
     else:
-        day = F.col("date")
-        newer = None
-        for m in marks:
-            mark = m["_mark"] if day_col == "date" else date_from_key(F.lit(m["_mark"]))
-            cond = (F.col("league") != F.lit(m["league"])) | (day > mark)
-            newer = cond if newer is None else newer & cond
-        rows = build(newer)
+        rows = build(lambda df: join_dimension(df, marks, ["league"], "left").where(
+            F.col("_mark").isNull() | (F.col("date") > F.col("_mark"))).drop("_mark"))
     rows.repartition("league", day_col).write.mode("append").partitionBy("league", day_col).parquet(target)
     return spark.read.parquet(target)
 
 
-def _documents(spark: SparkSession, root: str, day_filter=None) -> DataFrame:
+def _documents(spark: SparkSession, root: str, restrict=None) -> DataFrame:
     ladder = read_ladder_files(spark, root)
-    if day_filter is not None:
-        ladder = ladder.where(day_filter)
-    return accepted_documents(ladder)
+    return accepted_documents(ladder if restrict is None else restrict(ladder))
 
 
 def load_main_skill_by_day(spark: SparkSession, root: str, target: str, full_refresh: bool = False) -> DataFrame:
@@ -150,14 +154,14 @@ def publish_star_schema(spark: SparkSession, root: str, out: str, views: bool =
     start, days = calendar_span(dates["lo"], dates["hi"])
     dim_date_from(spark, start, days).write.mode("overwrite").parquet(f"{out}/dim_date")
     fct_global_prices_from(staged).write.mode("overwrite").parquet(f"{out}/fct_global_prices")
-    load_newer_days(spark, lambda f: main_skill_by_day_from(docs if f is None else docs.where(f)),
+    load_newer_days(spark, lambda f: main_skill_by_day_from(docs if f is None else f(docs)),
                     f"{out}/main_skill_by_day", "date")
     main = spark.read.parquet(f"{out}/main_skill_by_day")
     characters = spark.read.parquet(f"{out}/characters_with_class")
     write_days(fct_characters_from(characters, main).withColumn("date", date_from_key("date_id")),
                f"{out}/fct_characters", ["league", "date"])
     items = spark.read.parquet(f"{out}/dim_items")
-    load_newer_days(spark, lambda f: fct_inventory_from(docs if f is None else docs.where(f), items),
+    load_newer_days(spark, lambda f: fct_inventory_from(docs if f is None else f(docs), items),
                     f"{out}/fct_inventory", "date_id")
     if views:
         for t in PUBLISHED:

@@ -7,6 +7,7 @@ import json
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from ladderlake.functions import file_date
@@ -31,7 +32,9 @@ def _ladder(spark, tables):
     return spark.read.parquet(f"{tables}/{FOLDER}/ladder_files.parquet")
 
 
-def test_incremental_main_skill_equals_full_build(spark, tables, tmp_path):
+@pytest.mark.parametrize("literal_leagues", [100, 0])
+def test_incremental_main_skill_equals_full_build(spark, tables, tmp_path, monkeypatch, literal_leagues):
+    monkeypatch.setattr(loads, "LITERAL_WATERMARK_LEAGUES", literal_leagues)
     ladder = _ladder(spark, tables)
     days = sorted(r.d for r in ladder.select(file_date("file_name").alias("d")).where("d is not null").distinct().collect())
     target = str(tmp_path / "main_skill")
