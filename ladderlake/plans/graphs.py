@@ -19,7 +19,8 @@ from ladderlake.plans.staging import DOC, documents, holdings, resolved_use_rows
 from ladderlake.plans.star import HOLDINGS_SQL
 
 
-def _graph(spark: SparkSession, root: str, min_together: int):
+def cowear_graph(spark: SparkSession, root: str, min_together: int):
+    """Vertices (items held at least once) and weighted edges (pairs worn together) per league."""
     docs = materialize(documents(spark, root))
     held = holdings(docs)
     nodes = held.select("league", F.col("item_name").alias("id")).distinct()
@@ -30,7 +31,7 @@ def _graph(spark: SparkSession, root: str, min_together: int):
 
 def item_cousage_components(spark: SparkSession, root: str, min_together: int = 20) -> DataFrame:
     """Connected communities of items worn together, per league (labelled by smallest name)."""
-    nodes, pairs = _graph(spark, root, min_together)
+    nodes, pairs = cowear_graph(spark, root, min_together)
     labels = connected_components(nodes, pairs, "league")
     sizes = labels.groupBy("league", "label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, ["league", "label"]).select(
@@ -39,7 +40,7 @@ def item_cousage_components(spark: SparkSession, root: str, min_together: int =
 
 def item_cousage_rank(spark: SparkSession, root: str, min_together: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank of unique items in the weighted co-wear graph of each league."""
-    nodes, pairs = _graph(spark, root, min_together)
+    nodes, pairs = cowear_graph(spark, root, min_together)
     both = pairs.unionByName(pairs.select("league", F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
     ranks = pagerank(nodes, both, "league", damping=damping)
     position = F.row_number().over(Window.partitionBy("league").orderBy(F.col("rank").desc(), F.col("id").asc()))

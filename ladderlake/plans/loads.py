@@ -265,6 +265,7 @@ def replay_days(spark: SparkSession, root: str, target: str, loaded: DataFrame |
 
 
 def fct_characters_from_docs_local(docs: DataFrame) -> DataFrame:
+    """The character fact of the given documents only."""
     return fct_characters_from(characters_with_class_from(docs), main_skill_by_day_from(docs))
 
 

@@ -51,6 +51,7 @@ def price_trend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def currency_rates_from(currency: DataFrame) -> DataFrame:
+    """Daily reference-currency rates of landed currency lines."""
     lines = currency.where(F.col("feed") == "currency")
 
     def rate(name: str):
@@ -184,6 +185,7 @@ def price_forecast(spark: SparkSession, root: str, horizon: int = 7, min_rows: i
 
 
 def _daily_cheapest(spark: SparkSession, root: str) -> DataFrame:
+    """Cheapest non-null chaos price per league, item name and day."""
     lines = unique_price_lines(spark, root).where(F.col("chaosvalue").isNotNull())
     return lines.groupBy("league", F.col("name").alias("item_name"), "date").agg(F.min("chaosvalue").alias("cheapest"))
 

@@ -84,6 +84,7 @@ def roster_rows(docs: DataFrame, with_class: bool = False) -> DataFrame:
 
 
 def stage_roster_from(docs: DataFrame) -> DataFrame:
+    """The staged roster columns of accepted documents ``docs``."""
     return roster_rows(docs).select(
         *DOC, "player_id", "character_id", "character_name", "account_name",
         "class_code", "level", "life", "energy_shield", "delve_depth",

@@ -38,6 +38,7 @@ def main_skill_order() -> list:
 
 
 def characters_with_class_from(docs: DataFrame) -> DataFrame:
+    """Roster rows of ``docs`` with the class decoded in-document."""
     rows = roster_rows(docs, with_class=True)
     return rows.select(*DOC, "player_id", "character_id", "class", "level", "life", "energy_shield", "delve_depth")
 
@@ -64,6 +65,7 @@ def main_skill_by_day(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_characters_from(roster: DataFrame) -> DataFrame:
+    """Distinct (character_id, name, account) of roster rows."""
     return roster.select("character_id", "character_name", "account_name").distinct()
 
 
@@ -90,6 +92,7 @@ def fct_characters_from(characters: DataFrame, main_skills: DataFrame) -> DataFr
 
 
 def fct_characters_from_docs(docs: DataFrame) -> DataFrame:
+    """The character fact of accepted documents ``docs``."""
     return fct_characters_from(characters_with_class_from(docs), main_skill_by_day_from(docs))
 
 
