@@ -138,6 +138,17 @@ def dim_items_from(staged: DataFrame) -> DataFrame:
     )
 
 
+def item_keys_from(staged: DataFrame) -> DataFrame:
+    """``item_name, slot, item_id`` of the item dimension without its attribute maxima.
+
+    Same rows and keys as :func:`dim_items_from`, for joins that only need the keys.
+    """
+    lines = staged.where(~F.col("source_table").isin(S.UNPRICED_IN_DIMENSION))
+    keys = lines.select(F.col("name").alias("item_name"),
+                        item_slot(F.col("source_table"), F.col("itemtype")).alias("slot")).distinct()
+    return keys.withColumn("item_id", surrogate_key(F.col("item_name")))
+
+
 def dim_items(spark: SparkSession, root: str) -> DataFrame:
     """Item dimension over all days and variants of the priced unique feeds."""
     return dim_items_from(staged_price_lines(land_price_feeds(spark, root)))
@@ -175,7 +186,7 @@ def fct_inventory_from(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 def fct_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Inventory fact (full build): character, priced unique item and day."""
-    return fct_inventory_from(documents(spark, root), dim_items(spark, root))
+    return fct_inventory_from(documents(spark, root), item_keys_from(staged_price_lines(land_price_feeds(spark, root))))
 
 
 # ---------------------------------------------------------------- calendar
