@@ -20,6 +20,9 @@ from ladderlake.operators.joins import join_dimension, materialize
 from ladderlake.plans.landing import land_price_feeds
 from ladderlake.plans.staging import documents, stage_roster_from, staged_price_lines
 from ladderlake.plans.star import (
+    FCT_CHARACTERS_CTE,
+    INVENTORY_USES_CTE,
+    ITEM_DIMENSION_SQL,
     calendar_span,
     characters_with_class_from,
     dim_characters_from,
@@ -30,7 +33,6 @@ from ladderlake.plans.star import (
     fct_inventory_from,
     main_skill_by_day_from,
 )
-from ladderlake.plans.star import FCT_CHARACTERS_CTE, INVENTORY_USES_CTE, ITEM_DIMENSION_SQL
 from ladderlake.session import new_run_dir
 from ladderlake.sources.landed import LADDER_VERDICTS_SQL, accepted_documents, read_ladder_files, validate_landings
 
