@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ladderlake.llm import bytes as tb
-from ladderlake.operators.graph import connected_components
+from ladderlake.llm.components import component_labels
 from ladderlake.operators.joins import materialize
 from ladderlake.session import table_path
 
@@ -68,11 +68,11 @@ def sketch_sets(docs: DataFrame, n: int, rows: int, bands: int) -> DataFrame:
     return docs.mapInArrow(sketch, f"id {dict(docs.dtypes)['id']}, n_shingles long, whole binary, keys array<long>")
 
 
-def similar_pairs(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Pairs of sets that share enough to join all sets of a tile that are linked.
+def linked_groups(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """``(set, first set of its group)`` for the groups that links make among a tile's sets.
 
     Two sets are linked if what both hold is at least ``percent`` of what either holds. Sets with
-    the same ``side`` are compared only if all have it. A pair that earlier pairs join already
+    the same ``side`` are compared only if all have it. A pair that earlier links join already
     isn't compared.
     """
     sizes = np.array([len(s) for s in sets])
@@ -84,7 +84,7 @@ def similar_pairs(sets: list[np.ndarray], side: np.ndarray, percent: int) -> lis
     bits = np.zeros((len(sets), words), np.uint64)
     for row, s in zip(bits, sets, strict=True):
         np.bitwise_or.at(row, ((s >> np.uint64(6)) & np.uint64(words - 1)).astype(np.intp), np.uint64(1) << (s & np.uint64(63)))
-    group, pairs = np.arange(len(sets)), []
+    group = np.arange(len(sets))
     for i, s in enumerate(sets):
         end = np.searchsorted(sizes, sizes[i] * 100 // percent, "right")
         others = np.arange(i + 1, end)
@@ -97,16 +97,15 @@ def similar_pairs(sets: list[np.ndarray], side: np.ndarray, percent: int) -> lis
             j, others = others[0], others[1:]
             both = np.intersect1d(s, sets[j], assume_unique=True).size
             if 100 * both >= percent * (sizes[i] + sizes[j] - both):
-                pairs.append((int(order[i]), int(order[j])))
                 group[group == group[j]] = group[i]
                 others = others[group[others] != group[i]]
-    return pairs
+    return [(int(order[i]), int(order[g])) for i, g in enumerate(group) if i != g]
 
 
 def cut_into_tiles(members: DataFrame, percent: int, tile_cost: int) -> DataFrame:
     """Add ``side``, ``low`` and ``high``: a row for each tile that a member of a cluster belongs to.
 
-    ``members``: ``cluster, whole, n_shingles``. A cluster's members in order of size are cut into
+    ``members``: ``cluster, class, whole, id, n_shingles``. A cluster's members in order of size are cut into
     blocks of a bounded cost, using only counts by size band. Tile (low, high) compares these two
     blocks. A member meets the blocks with its own and both neighbouring bands; the band's width is
     such that no set further off can be similar enough.
@@ -123,7 +122,7 @@ def cut_into_tiles(members: DataFrame, percent: int, tile_cost: int) -> DataFram
     share = F.pmod(F.xxhash64("whole"), F.lit(1 << 20)) / float(1 << 20)
     return (members.join(bands, ["cluster", "band"]).withColumn("side", block(F.col("start") + share * F.col("total")))
             .withColumn("other", F.explode(F.sequence(block(F.col("first")), block(F.col("end") - 1))))
-            .select("cluster", "whole", "id", "side", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high")))
+            .select("cluster", "class", "whole", "id", "side", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high")))
 
 
 def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 80, rows: int = 5, bands: int = 45,
@@ -143,36 +142,34 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     sketches = materialize(sketch_sets(texts, n, rows, bands))
     classes = materialize(sketches.where("whole is not null").groupBy("whole").agg(
-        F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys")))
+        F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys")).withColumn("class", F.monotonically_increasing_id()))
 
-    keyed = classes.select("whole", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("whole").alias("lead"), F.max("whole").alias("last")).where("lead != last")
-    near = materialize(keyed.join(shared, "key").where("whole != lead").select(F.lit(0).alias("g"), F.col("whole").alias("src"), F.col("lead").alias("dst")).distinct())
-    ends = near.select("g", F.explode(F.array("src", "dst")).alias("id")).distinct()
-    clusters = connected_components(ends, near, "g").select(F.col("id").alias("whole"), F.col("label").alias("cluster"))
+    # A key's classes all lead to its smallest class, and so to the smallest such lead of any of them.
+    keyed = classes.select("class", F.explode("keys").alias("key"))
+    shared = keyed.groupBy("key").agg(F.min("class").alias("lead"), F.max("class").alias("last")).where("lead != last").drop("last")
+    near = materialize(keyed.join(shared, "key").groupBy("class").agg(F.collect_set("lead").alias("leads"), F.min("lead").alias("first")))
+    clusters = component_labels(near.select(F.explode("leads").alias("src"), F.col("first").alias("dst")))
+    near = near.join(clusters.withColumnRenamed("id", "first"), "first", "left").select("class", F.coalesce("label", "first").alias("cluster"))
 
     # One text for each class. If an id has several texts, those of other classes are left out below.
-    members = materialize(classes.drop("keys").join(clusters, "whole"))
-    tiles = cut_into_tiles(members, percent, tile_cost).join(
-        texts.join(members.select("id").distinct(), "id", "left_semi").distinct(), "id")
+    members = materialize(classes.drop("keys").join(near, "class"))
+    tiles = cut_into_tiles(members, percent, tile_cost).join(texts.join(members.select("id").distinct(), "id", "left_semi"), "id")
 
     def link(tile: pd.DataFrame) -> pd.DataFrame:
-        found: dict[bytes, tuple[np.ndarray, int]] = {}
+        found: dict[int, tuple[np.ndarray, int]] = {}
         for first, _, data, offsets in tb.text_blocks(pa.array(tile["text"], pa.string(), from_pandas=True)):
-            for i, s in enumerate(ngram_sets(data, offsets, n), first):
-                if len(s) and _sketch_block([s], 0, 0)[0].tobytes() == tile["whole"].iloc[i]:
-                    found[tile["whole"].iloc[i]] = s, tile["side"].iloc[i]
+            for s, row in zip(ngram_sets(data, offsets, n), tile.iloc[first:].itertuples(), strict=False):
+                if len(s) and _sketch_block([s], 0, 0)[0].tobytes() == row.whole:
+                    found[row[1]] = s, row.side
         if len(found) < 2:
             return pd.DataFrame(columns=["src", "dst"], dtype=object)
         names, (sets, side) = list(found), zip(*found.values(), strict=True)
-        return pd.DataFrame([(names[a], names[b]) for a, b in similar_pairs(list(sets), np.array(side), percent)], columns=["src", "dst"], dtype=object)
-
-    links = materialize(tiles.groupBy("cluster", "low", "high").applyInPandas(link, "src binary, dst binary").withColumn("g", F.lit(0)))
-    ends = links.select("g", F.explode(F.array("src", "dst")).alias("id")).distinct()
-    groups = connected_components(ends, links, "g").select(F.col("id").alias("whole"), "label")
-    labelled = classes.select("whole", "id").join(groups, "whole", "left").withColumn("label", F.coalesce("label", "whole"))
-    smallest = labelled.groupBy("label").agg(F.min("id").alias("component_id"))
-    named = labelled.select("whole", "label").join(smallest, "label").select("whole", "component_id")
+        return pd.DataFrame([(names[a], names[b]) for a, b in linked_groups(list(sets), np.array(side), percent)], columns=["src", "dst"], dtype=object)
+
+    links = tiles.select("class", "whole", "side", "text", "cluster", "low", "high").groupBy("cluster", "low", "high").applyInPandas(link, "src long, dst long")
+    linked = classes.select("class", "whole", "id").join(component_labels(links).withColumnRenamed("id", "class"), "class", "left")
+    linked = linked.withColumn("label", F.coalesce("label", "class"))
+    named = linked.select("whole", "label").join(linked.groupBy("label").agg(F.min("id").alias("component_id")), "label").drop("label")
     return sketches.select("id", "n_shingles", "whole").join(named, "whole", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
 
