@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ladderlake.llm import bytes as tb
@@ -125,6 +125,28 @@ def cut_into_tiles(members: DataFrame, percent: int, tile_cost: int) -> DataFram
             .select("cluster", "class", "whole", "id", "side", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high")))
 
 
+def may_hold(few: DataFrame, column: str, many: DataFrame, bits: int = 26) -> Column:
+    """A condition on ``many`` that holds for all values of ``column`` in ``few``, and for some others.
+
+    It keeps most rows without a partner out of a shuffle. Hashed values set bits of a bitmap of
+    ``2**bits`` bits (8 MB), which is all that the driver collects and sends out.
+    """
+    place = F.pmod(F.xxhash64(column), F.lit(1 << bits)) + 1
+    rows = few.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bitmap")).collect()
+    bitmap = np.zeros((1 << bits) // 8, np.uint8)
+    for row in rows:
+        part = np.frombuffer(row["bitmap"], np.uint8)
+        bitmap[(row["part"] - 1) * len(part) :][: len(part)] = part
+    sent = few.sparkSession.sparkContext.broadcast(bitmap)
+
+    @F.pandas_udf("boolean")
+    def is_set(places: pd.Series) -> pd.Series:
+        at = places.to_numpy() - 1
+        return pd.Series((sent.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+
+    return is_set(F.pmod(F.xxhash64(many[column]), F.lit(1 << bits)) + 1)
+
+
 def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 80, rows: int = 5, bands: int = 45,
                  tile_cost: int = 64_000) -> DataFrame:
     """The near-duplicate group of every document: ``id_col``, ``n_shingles``, ``component_id``.
@@ -153,7 +175,7 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     # One text for each class. If an id has several texts, those of other classes are left out below.
     members = materialize(classes.drop("keys").join(near, "class"))
-    tiles = cut_into_tiles(members, percent, tile_cost).join(texts.join(members.select("id").distinct(), "id", "left_semi"), "id")
+    tiles = cut_into_tiles(members, percent, tile_cost).join(texts.where(may_hold(members, "id", texts)), "id")
 
     def link(tile: pd.DataFrame) -> pd.DataFrame:
         found: dict[int, tuple[np.ndarray, int]] = {}
