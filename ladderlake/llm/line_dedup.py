@@ -40,7 +40,8 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     keys = F.filter(F.transform(lines, line_key), lambda k: F.char_length(k) >= min_chars)
     held = materialize(docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("_id"), F.explode(F.array_distinct(F.transform(keys, _hash))).alias("_line")))
-    shared = held.groupBy("_line").agg(F.count_distinct("_id").alias("_n"), F.max("_id").alias("_keeper")).where(F.col("_n") >= min_docs)
+    # Stored, so that the join below shuffles both sides and Spark can split the commonest lines.
+    shared = materialize(held.groupBy("_line").agg(F.count_distinct("_id").alias("_n"), F.max("_id").alias("_keeper")).where(F.col("_n") >= min_docs))
     lost = held.join(shared, "_line").where(F.col("_id") != F.col("_keeper")).groupBy("_id").agg(F.collect_set("_line").alias("_lost"))
 
     joined = docs.join(lost, docs[id_col] == lost["_id"], "left")
