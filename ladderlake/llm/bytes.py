@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes handled together; a longer text is handled alone.
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 WHITE_SPACE = " \t\n\x0b\f\r"
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 

@@ -15,7 +15,7 @@ from ladderlake.session import table_path
 
 UNDETERMINED = "und"
 #: Characters scored together; longer texts are cut into parts of this length.
-BLOCK = 1 << 19
+BLOCK = 1 << 17
 
 
 def _has_letter(text: str | None) -> bool:

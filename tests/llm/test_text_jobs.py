@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from ladderlake.llm import bytes as tb
 from ladderlake.llm.language_id import identify_language
@@ -56,16 +57,12 @@ def test_rule_statistics_match_plain_counts(odd_docs):
         assert tuple(found[row["doc_id"]][c] for c in columns) == rule_counts(row["text"])
 
 
-def test_forest_rejects_shouting_and_keeps_prose(spark, no_docs, odd_docs):
-    rng = random.Random(3)
-    prose = [" ".join("".join(rng.choices("abcdefgh", k=rng.randint(2, 9))) for _ in range(rng.randint(60, 200))) for _ in range(1000)]
-    rows = [(i, t.upper().replace(' ', '!! ') if i % 20 == 0 else t) for i, t in enumerate(prose)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
-    labels = spark.createDataFrame([(i, int(i % 20 != 0)) for i, _ in rows if i % 3 == 0], "doc_id long, quality int")
-    kept = {r["doc_id"]: r["kept"] for r in judge_quality(docs, labels).collect()}
-    unseen = [i for i in kept if i % 3 and i % 20]
-    assert sum(kept[i] for i in unseen) >= 0.95 * len(unseen)
-    assert sum(kept[i] for i in range(0, 1000, 20)) <= 2
+def test_forest_rejects_junk_it_has_not_seen_and_keeps_prose(spark, tables, no_docs, odd_docs):
+    docs = spark.read.parquet(f"{tables}/sf0.1/documents.parquet")
+    labels = spark.read.parquet(f"{tables}/sf0.1/labels.parquet")
+    judged = judge_quality(docs, labels.where("doc_id % 2 = 0")).where("not base_failed").join(labels.where("doc_id % 2 = 1"), "doc_id")
+    kept = {r["quality"]: r["kept"] for r in judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert kept[1] > 0.97 and kept[0] < 0.1
     assert judge_quality(no_docs, labels).count() == 0
     assert {r["kept"] for r in judge_quality(odd_docs, labels.limit(0)).collect() if r["n_words"] < 50} == {False}
 
