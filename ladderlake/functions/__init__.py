@@ -79,19 +79,16 @@ def integer_key(text: Column | str) -> Column:
 def prefix_sums(gaps: Column | str) -> Column:
     """Running sums of an array of gaps: ``[36, 155]`` -> ``[36, 191]``.
 
-    Computed inside the row with higher-order functions, so decoding a posting list never needs a
-    shuffle. Null gaps are skipped like SQL ``SUM`` skips nulls. The work per list is quadratic in
-    its length, which is bounded by the roster of one document (a few hundred positions).
+    Computed inside the row with one pass over the list, so decoding a posting list never needs a
+    shuffle. Null gaps are skipped like SQL ``SUM`` skips nulls.
     """
-    gaps = col_(gaps)
-    return F.transform(
-        gaps,
-        lambda _, i: F.aggregate(
-            F.slice(gaps, 1, i + 1),
-            F.lit(None).cast("bigint"),
-            lambda acc, g: F.when(g.isNull(), acc).otherwise(F.coalesce(acc, F.lit(0).cast("bigint")) + g),
-        ),
-    )
+    start = F.struct(F.array().cast("array<bigint>").alias("sums"), F.lit(None).cast("bigint").alias("last"))
+
+    def step(done: Column, gap: Column) -> Column:
+        last = F.coalesce(done["last"] + gap.cast("bigint"), gap.cast("bigint"), done["last"])
+        return F.struct(F.concat(done["sums"], F.array(last)).alias("sums"), last.alias("last"))
+
+    return F.aggregate(col_(gaps), start, step, lambda done: done["sums"])
 
 
 def weekday_from_sunday(d: Column | str) -> Column:

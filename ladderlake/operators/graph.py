@@ -7,6 +7,8 @@ executor lost mid-way costs one iteration, not the whole history.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from ladderlake.operators.joins import materialize
 CHECK_EVERY = 5
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, group: str, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame, group: str) -> DataFrame:
     """Label every vertex with the smallest vertex id of its component, within its group.
 
     ``vertices``: ``group, id``; ``edges``: ``group, src, dst`` (undirected). Min-label
@@ -26,7 +28,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, group: str, max_
     both = materialize(edges.select(group, "src", "dst").unionByName(
         edges.select(group, F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
     labels = materialize(vertices.select(group, "id", F.col("id").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         offered = both.join(labels.select(group, F.col("id").alias("src"), "label"), [group, "src"]).select(
             group, F.col("dst").alias("id"), "label")
         updated = labels.unionByName(offered).groupBy(group, "id").agg(F.min("label").alias("label"))
@@ -39,8 +41,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, group: str, max_
     return labels
 
 
-def pagerank(vertices: DataFrame, edges: DataFrame, group: str, damping: float = 0.85, tol: float = 1e-12,
-             max_rounds: int = 10_000) -> DataFrame:
+def pagerank(vertices: DataFrame, edges: DataFrame, group: str, damping: float = 0.85, tol: float = 1e-12) -> DataFrame:
     """Weighted PageRank of each group's graph: ``group, id, rank`` summing to 1 per group.
 
     ``edges``: ``group, src, dst, weight`` (directed; give both directions for an undirected
@@ -71,7 +72,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, group: str, damping: float =
                         ((1 - damping) / F.col("_n") + damping * (
                             F.coalesce("_in", F.lit(0.0)) + F.coalesce("_d", F.lit(0.0)) / F.col("_n"))).alias("rank")))
 
-    for i in range(1, max_rounds + 1):
+    for i in count(1):
         new = materialize(step(ranks))
         ranks = new.drop("_old")
         if i % CHECK_EVERY == 0:

@@ -1,15 +1,11 @@
-"""Joins against small dimensions, broadcast only behind a measured size."""
+"""Tables stored between the steps of a job."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ladderlake.session import new_run_dir
 
-# Largest dimension, in rows, that is shipped to every task instead of shuffling the fact side.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared work folder and read it back.
@@ -22,16 +18,3 @@ def materialize(df: DataFrame) -> DataFrame:
     path = new_run_dir(spark, "stage")
     df.write.parquet(path)
     return spark.read.parquet(path)
-
-
-def join_dimension(fact: DataFrame, dim: DataFrame, on: list[str], how: str = "inner",
-                   row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join a fact to a dimension, broadcasting the dimension only when it is proven small.
-
-    The dimension is materialised (checkpointed) and counted first; above ``row_limit`` rows the
-    join stays a shuffle join, where adaptive execution can still split skewed keys.
-    """
-    dim = materialize(dim)
-    if dim.count() <= row_limit:
-        dim = F.broadcast(dim)
-    return fact.join(dim, on, how)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ladderlake.operators.joins import join_dimension
+from ladderlake.operators.joins import materialize
 
 
 def exact_percentiles(df: DataFrame, groups: list[str], value: str, probabilities: dict[str, float]) -> DataFrame:
@@ -25,7 +25,8 @@ def exact_percentiles(df: DataFrame, groups: list[str], value: str, probabilitie
     g = "_g"
     keyed = df.where(F.col(value).isNotNull()).select(F.struct(*groups).alias(g), F.col(value).alias("_v"))
     counts = keyed.groupBy(g, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    ranged = counts.repartitionByRange(g, "_v").withColumn("_part", F.spark_partition_id())
+    # Stored, as both uses below must see the same partition numbers.
+    ranged = materialize(counts.repartitionByRange(g, "_v").withColumn("_part", F.spark_partition_id()))
     in_slice = Window.partitionBy("_part", g).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("_upto", F.sum("_c").over(in_slice))
     slices = local.groupBy("_part", g).agg(F.sum("_c").alias("_slice"))
@@ -43,7 +44,7 @@ def exact_percentiles(df: DataFrame, groups: list[str], value: str, probabilitie
         F.struct(F.lit("lo").alias("_side"), F.floor("_pos").alias("_rank")),
         F.struct(F.lit("hi").alias("_side"), F.ceil("_pos").alias("_rank")))).alias("_w")).select(
         g, "_q", "_pos", "_w._side", "_w._rank")
-    hits = join_dimension(ranked, wanted, [g]).where(
+    hits = ranked.join(wanted, g).where(
         (F.col("_rank") >= F.col("_first")) & (F.col("_rank") < F.col("_after")))
     picked = hits.groupBy(g, "_q", "_pos").agg(
         F.max(F.when(F.col("_side") == "lo", F.col("_v"))).alias("_lo"),

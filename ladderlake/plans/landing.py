@@ -100,9 +100,13 @@ def write_ladder_sections(spark: SparkSession, root: str, out: str, fmt: str = "
     )
 
 
-def land_price_feeds(spark: SparkSession, root: str) -> DataFrame:
-    """All item price feeds: the current landing of each dated file, one typed row per line."""
-    lines = current_lines(read_price_lines(spark, root))
+def land_price_feeds(spark: SparkSession, root: str, feeds: tuple[str, ...] = ()) -> DataFrame:
+    """Item price feeds: the current landing of each dated file, one typed row per line.
+
+    All feeds unless ``feeds`` names some; others are then left out before any shuffle.
+    """
+    lines = read_price_lines(spark, root)
+    lines = current_lines(lines.where(F.col("feed").isin(*feeds)) if feeds else lines)
     return lines.select(
         "feed", "league", "date", "line_no", *[F.col(name).alias(name.lower()) for name, _ in S.PRICE_FIELDS]
     )
@@ -164,7 +168,7 @@ def late_landing_report(spark: SparkSession, root: str) -> DataFrame:
     """Landings written on a later UTC day than the snapshot day they carry."""
     landings = all_landings(spark, root)
     latest = F.max("landed_at").over(Window.partitionBy("source", "file_name"))
-    days_late = F.datediff(F.to_date("landed_at"), F.col("date"))
+    days_late = F.floor(F.unix_seconds("landed_at") / 86_400) - F.unix_date("date")
     return (
         landings.withColumn("is_current", F.col("landed_at") == latest)
         .withColumn("days_late", days_late.cast("int"))

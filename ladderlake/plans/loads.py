@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ladderlake.functions import date_from_key
-from ladderlake.operators.joins import join_dimension, materialize
-from ladderlake.plans.landing import land_price_feeds
-from ladderlake.plans.staging import documents, stage_roster_from, staged_price_lines
+from ladderlake.operators.joins import materialize
+from ladderlake.plans.staging import documents, stage_price_lines, stage_roster_from
 from ladderlake.plans.star import (
     FCT_CHARACTERS_CTE,
     INVENTORY_USES_CTE,
@@ -29,6 +28,7 @@ from ladderlake.plans.star import (
     dim_date_from,
     dim_items_from,
     fct_characters_from,
+    fct_characters_from_docs,
     fct_global_prices_from,
     fct_inventory_from,
     main_skill_by_day_from,
@@ -75,10 +75,6 @@ def clear_days(spark: SparkSession, path: str, schema: T.StructType, partition_c
         spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(target)
 
 
-# Up to this many leagues the watermark becomes a literal filter; beyond, a broadcast join.
-LITERAL_WATERMARK_LEAGUES = 100
-
-
 def load_newer_days(spark: SparkSession, build, target: str, day_col: str,
                     full_refresh: bool = False) -> DataFrame:
     """Incremental load: append only days after the target's latest day per league.
@@ -86,8 +82,7 @@ def load_newer_days(spark: SparkSession, build, target: str, day_col: str,
     ``build(restrict)`` returns the new rows; ``restrict`` (or None) maps the landed rows (with
     ``league`` and ``date``) to those still to load and is applied before documents are parsed,
     so older days are never decoded. An empty or missing target loads everything;
-    ``full_refresh`` rebuilds all days. The watermark has one row per league: a few leagues make
-    a literal filter, many a join against the watermark table.
+    ``full_refresh`` rebuilds all days.
     """
     if full_refresh or not path_exists(spark, target):
         rows = build(None)
@@ -98,14 +93,8 @@ def load_newer_days(spark: SparkSession, build, target: str, day_col: str,
     if day_col != "date":
         marks = marks.withColumn("_mark", date_from_key("_mark"))
     marks = materialize(marks)
-    if marks.count() <= LITERAL_WATERMARK_LEAGUES:
-        newer = F.lit(True)
-        for m in marks.collect():
-            newer = newer & ((F.col("league") != F.lit(m["league"])) | (F.col("date") > F.lit(m["_mark"])))
-        rows = build(lambda df: df.where(newer))
-    else:
-        rows = build(lambda df: join_dimension(df, marks, ["league"], "left").where(
-            F.col("_mark").isNull() | (F.col("date") > F.col("_mark"))).drop("_mark"))
+    rows = build(lambda df: df.join(marks, "league", "left").where(
+        F.col("_mark").isNull() | (F.col("date") > F.col("_mark"))).drop("_mark"))
     rows.repartition("league", day_col).write.mode("append").partitionBy("league", day_col).parquet(target)
     return spark.read.parquet(target)
 
@@ -147,7 +136,7 @@ def publish_star_schema(spark: SparkSession, root: str, out: str, views: bool =
     docs = spark.read.parquet(docs_path)
     stage_roster_from(docs).write.mode("overwrite").parquet(roster_path)
     characters_with_class_from(docs).write.mode("overwrite").parquet(f"{out}/characters_with_class")
-    staged_price_lines(land_price_feeds(spark, root)).write.mode("overwrite").parquet(f"{out}/stage_price_lines")
+    stage_price_lines(spark, root).write.mode("overwrite").parquet(f"{out}/stage_price_lines")
     staged = spark.read.parquet(f"{out}/stage_price_lines")
     roster = spark.read.parquet(roster_path)
     dim_characters_from(roster).write.mode("overwrite").parquet(f"{out}/dim_characters")
@@ -236,6 +225,14 @@ def first_acceptable_landings(ladder: DataFrame) -> DataFrame:
     return report.groupBy("file_name").agg(F.min("landed_at").alias("loaded_at"))
 
 
+def replace_days(fact: DataFrame, days: DataFrame, path: str) -> None:
+    """Replace the ``days`` (``league, date``) of a stored fact; a day without rows is emptied."""
+    rows = materialize(fact.withColumn("date", date_from_key("date_id")))
+    write_days(rows, path, ["league", "date"])
+    empty = days.select("league", "date").distinct().join(rows, ["league", "date"], "left_anti")
+    clear_days(days.sparkSession, path, rows.schema, ["league", "date"], [tuple(r) for r in empty.collect()])
+
+
 def replay_days(spark: SparkSession, root: str, target: str, loaded: DataFrame | None = None) -> DataFrame:
     """Reload every day whose current accepted landing is newer than the landing last loaded.
 
@@ -255,22 +252,15 @@ def replay_days(spark: SparkSession, root: str, target: str, loaded: DataFrame |
         F.col("landed_at").alias("new_landed_at")))
     docs = accepted_documents(ladder).join(reload.select("league", "date"), ["league", "date"], "left_semi")
     docs = materialize(docs)
-    characters = fct_characters_from_docs_local(docs).withColumn("date", date_from_key("date_id"))
-    write_days(characters, f"{target}/fct_characters", ["league", "date"])
-    items = dim_items_from(staged_price_lines(land_price_feeds(spark, root)))
-    inventory = fct_inventory_from(docs, items).withColumn("date", date_from_key("date_id"))
-    write_days(inventory, f"{target}/fct_inventory", ["league", "date"])
+    replace_days(fct_characters_from_docs(docs), reload, f"{target}/fct_characters")
+    items = dim_items_from(stage_price_lines(spark, root))
+    replace_days(fct_inventory_from(docs, items), reload, f"{target}/fct_inventory")
     recorded = loaded.join(reload.select("file_name"), "file_name", "left_anti").unionByName(
         reload.select("file_name", F.col("new_landed_at").alias("loaded_at")))
     materialize(recorded).write.mode("overwrite").parquet(f"{target}/_loaded")
     return reload.select("league", "date", "old_landed_at", "new_landed_at")
 
 
-def fct_characters_from_docs_local(docs: DataFrame) -> DataFrame:
-    """The character fact of the given documents only."""
-    return fct_characters_from(characters_with_class_from(docs), main_skill_by_day_from(docs))
-
-
 def replay_corrected_days(spark: SparkSession, root: str) -> DataFrame:
     """Replay corrected days into a fresh folder, starting from each file's first good landing."""
     return replay_days(spark, root, new_run_dir(spark, "replay"))

@@ -15,7 +15,6 @@ from ladderlake import schemas as S
 from ladderlake.functions import date_key, flat_map, integer_key, prefix_sums
 from ladderlake.operators.quantiles import exact_percentiles
 from ladderlake.operators.ranking import top_k
-from ladderlake.plans.landing import land_price_feeds
 from ladderlake.plans.staging import (
     DOC,
     ROSTER_SQL,
@@ -26,7 +25,7 @@ from ladderlake.plans.staging import (
     holdings,
     resolved_use_rows,
     roster_rows,
-    staged_price_lines,
+    stage_price_lines,
     support_gem_rows,
     support_gem_use_rows,
 )
@@ -55,7 +54,7 @@ def item_popularity(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     names are semi-joined, so a name priced in several slots is still counted once.
     """
     docs = documents(spark, root)
-    priced = item_keys_from(staged_price_lines(land_price_feeds(spark, root))).select("item_name").where(
+    priced = item_keys_from(stage_price_lines(spark, root)).select("item_name").where(
         F.col("item_name").isNotNull()).distinct()
     held = holdings(docs).join(priced, "item_name", "left_semi")
     users = held.groupBy(*DOC, "item_name").agg(F.count(F.lit(1)).alias("users"))

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from ladderlake import schemas as S
 from ladderlake.functions import date_from_key, date_key, surrogate_key, week_monday
-from ladderlake.operators.joins import join_dimension
 from ladderlake.operators.ranking import top_k
 from ladderlake.plans.landing import land_currency_feeds, land_price_feeds
 from ladderlake.plans.staging import documents, holdings
@@ -26,7 +25,7 @@ SERIES = ["league", "item_id", "links", "variant"]
 
 def unique_price_lines(spark: SparkSession, root: str) -> DataFrame:
     """Current lines of the five unique item feeds, prices unrounded."""
-    return land_price_feeds(spark, root).where(F.col("feed").isin(S.UNIQUE_FEEDS))
+    return land_price_feeds(spark, root, tuple(S.UNIQUE_FEEDS))
 
 
 # ---------------------------------------------------------------- daily series
@@ -203,7 +202,7 @@ def inventory_value_from(held: DataFrame, cheapest: DataFrame, window_days: int
                              F.explode(F.sequence(F.col("date"), F.date_add("date", window_days))).alias("date"))
     asof = offers.groupBy("league", "item_name", "date").agg(
         F.max_by(F.struct("price_date", "cheapest"), "price_date").alias("_best"))
-    valued = join_dimension(held, asof, ["league", "item_name", "date"], "left")
+    valued = held.join(asof, ["league", "item_name", "date"], "left")
     return valued.select("league", date_key("date").alias("date_id"), "character_id", "item_name",
                          F.col("_best.price_date").alias("price_date"), F.col("_best.cheapest").alias("chaos_value"))
 

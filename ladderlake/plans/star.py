@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 
 from ladderlake import schemas as S
 from ladderlake.functions import date_key, surrogate_key, weekday_from_sunday
-from ladderlake.operators.joins import join_dimension
 from ladderlake.operators.ranking import top_one
-from ladderlake.plans.landing import land_price_feeds
 from ladderlake.plans.staging import (
     DOC,
     ROSTER_SQL,
@@ -24,10 +22,10 @@ from ladderlake.plans.staging import (
     resolved_use_rows,
     roster_rows,
     skill_damage_rows,
-    staged_price_lines,
+    stage_price_lines,
     use_rows_cte,
 )
-from ladderlake.sources.landed import CURRENT_PRICE_LINES_SQL, read_ladder_files
+from ladderlake.sources.landed import CURRENT_PRICE_LINES_SQL, LADDER_VERDICTS_SQL
 
 # Main skill order: greatest damage first, unknown damage above every number, then skill name.
 def main_skill_order() -> list:
@@ -151,7 +149,7 @@ def item_keys_from(staged: DataFrame) -> DataFrame:
 
 def dim_items(spark: SparkSession, root: str) -> DataFrame:
     """Item dimension over all days and variants of the priced unique feeds."""
-    return dim_items_from(staged_price_lines(land_price_feeds(spark, root)))
+    return dim_items_from(stage_price_lines(spark, root))
 
 
 def fct_global_prices_from(staged: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -169,7 +167,7 @@ def fct_global_prices_from(staged: DataFrame, keep: tuple[str, ...] = ()) -> Dat
 
 def fct_global_prices(spark: SparkSession, root: str) -> DataFrame:
     """Daily price fact with normalised links and hashed item keys."""
-    return fct_global_prices_from(staged_price_lines(land_price_feeds(spark, root)))
+    return fct_global_prices_from(stage_price_lines(spark, root))
 
 
 def fct_inventory_from(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -180,13 +178,13 @@ def fct_inventory_from(docs: DataFrame, items: DataFrame) -> DataFrame:
     """
     uses = resolved_use_rows(docs, "uniqueItemUse", "uniqueItems", {"item_name": "name"})
     dim = items.select("item_name", "item_id").where(F.col("item_name").isNotNull())
-    joined = join_dimension(uses, dim, ["item_name"])
+    joined = uses.join(dim, "item_name")
     return joined.select("league", date_key("date").alias("date_id"), "item_id", "character_id")
 
 
 def fct_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Inventory fact (full build): character, priced unique item and day."""
-    return fct_inventory_from(documents(spark, root), item_keys_from(staged_price_lines(land_price_feeds(spark, root))))
+    return fct_inventory_from(documents(spark, root), item_keys_from(stage_price_lines(spark, root)))
 
 
 # ---------------------------------------------------------------- calendar
@@ -207,8 +205,8 @@ def calendar_span(lo: dt.date | None, hi: dt.date | None) -> tuple[dt.date, int]
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
-    """Calendar dimension covering the standard span and every landed leaderboard day."""
-    span = read_ladder_files(spark, root).agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
+    """Calendar dimension covering the standard span and every accepted leaderboard day."""
+    span = documents(spark, root).agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
     start, days = calendar_span(span["lo"], span["hi"])
     return dim_date_from(spark, start, days)
 
@@ -303,11 +301,9 @@ FCT_INVENTORY_SQL = "WITH " + HOLDINGS_SQL + "," + ITEM_DIMENSION_SQL + """
 SELECT u.league, (year(u.date) * 10000 + month(u.date) * 100 + day(u.date))::INT AS date_id, d.item_id, u.character_id
 FROM inventory_uses u JOIN dim_items d ON d.item_name = u.item_name"""
 
-DIM_DATE_SQL = r"""
-WITH span AS (
-    SELECT least(DATE '2023-01-01', min(d)) AS first_day, greatest(DATE '2024-12-30', max(d)) AS last_day
-    FROM (SELECT try_strptime(regexp_extract(file_name, '(\d{4}-\d{2}-\d{2})\.json$', 1), '%Y-%m-%d')::DATE AS d
-          FROM ladder_files)
+DIM_DATE_SQL = "WITH " + LADDER_VERDICTS_SQL + """,
+span AS (
+    SELECT least(DATE '2023-01-01', min(date)) AS first_day, greatest(DATE '2024-12-30', max(date)) AS last_day FROM accepted
 ),
 days AS (SELECT unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DATE AS date FROM span)
 SELECT (year(date) * 10000 + month(date) * 100 + day(date))::INT AS date_id, date, dayofweek(date)::INT AS day_of_week,

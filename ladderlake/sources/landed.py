@@ -54,8 +54,9 @@ def document_reason(keys: Column | str = "_keys", date: Column | str = "date") -
 
 
 def with_reason(df: DataFrame) -> DataFrame:
-    """Add ``reason``; the body's keys are listed once per row (one pass over the text)."""
-    return df.withColumn("_keys", F.json_object_keys("body")).withColumn("reason", document_reason()).drop("_keys")
+    """Add ``reason``. A body counts as JSON only if it is one value, with nothing after it."""
+    one_value = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1
+    return df.withColumn("_keys", F.when(one_value, F.json_object_keys("body"))).withColumn("reason", document_reason()).drop("_keys")
 
 
 def validate_landings(ladder: DataFrame) -> DataFrame:

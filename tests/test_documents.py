@@ -105,3 +105,13 @@ def test_rename_links(spark, root):
     got = {(r.league, r.date, r.account_name, r.old_character_id, r.new_character_id)
            for r in marts.character_renames(spark, root).collect()}
     assert got == expected
+
+
+def test_text_after_a_document_makes_it_invalid(spark):
+    from pyspark.sql import functions as F
+
+    from ladderlake.sources.landed import with_reason
+
+    bodies = ['{"a": 1} trailing', '{"a": 1}{"b": 2}', '{"a": 1}']  # made up for the test
+    rows = spark.createDataFrame([(b,) for b in bodies], "body string").withColumn("date", F.current_date())
+    assert [r["reason"].partition(":")[0] for r in with_reason(rows).collect()] == ["bad_json", "bad_json", "missing_key"]

@@ -32,9 +32,7 @@ def _ladder(spark, tables):
     return spark.read.parquet(f"{tables}/{FOLDER}/ladder_files.parquet")
 
 
-@pytest.mark.parametrize("literal_leagues", [100, 0])
-def test_incremental_main_skill_equals_full_build(spark, tables, tmp_path, monkeypatch, literal_leagues):
-    monkeypatch.setattr(loads, "LITERAL_WATERMARK_LEAGUES", literal_leagues)
+def test_incremental_main_skill_equals_full_build(spark, tables, tmp_path):
     ladder = _ladder(spark, tables)
     days = sorted(r.d for r in ladder.select(file_date("file_name").alias("d")).where("d is not null").distinct().collect())
     target = str(tmp_path / "main_skill")
@@ -113,6 +111,20 @@ def test_replay_reloads_only_corrected_days(spark, tables, tmp_path):
     stored = spark.read.parquet(f"{target}/fct_characters").where(F.col("date") == F.lit(day))
     assert _rows(stored, CHARACTER_COLUMNS) == _rows(fresh, CHARACTER_COLUMNS)
 
+    # Made up as well: a still later landing without any character empties the day in both facts.
+    body |= {"names": [], "accounts": []}
+    emptied = str(tmp_path / "emptied")
+    landed = landed.select("file_name", "league", (F.col("landed_at") + F.expr("INTERVAL 1 HOUR")).alias("landed_at"),
+                           F.lit(json.dumps(body)).alias("body"))
+    _write_table(spark.read.parquet(f"{corrected}/ladder_files.parquet").unionByName(landed), emptied, "ladder_files")
+    _write_table(spark.read.parquet(f"{root}/price_lines.parquet"), emptied, "price_lines")
+    assert [r.date for r in loads.replay_days(spark, emptied, target).collect()] == [day]
+    for fact in ("fct_characters", "fct_inventory"):
+        spark.catalog.refreshByPath(f"{target}/{fact}")
+        expected = getattr(star, fact)(spark, emptied).where(F.col("date_id") == int(day.strftime("%Y%m%d"))).count()
+        assert spark.read.parquet(f"{target}/{fact}").where(F.col("date") == F.lit(day)).count() == expected
+    assert expected == 0 or fact != "fct_characters"
+
 
 def _arrive(spark, table, folder: str, pieces: int, seed: int) -> list[str]:
     """Split a landed table into shuffled pieces; return their paths in arrival order."""
@@ -141,6 +153,38 @@ def test_snapshot_stream_survives_restarts_in_any_order(spark, tables, tmp_path)
     assert _rows(result, columns) == _rows(expected, columns)
 
 
+@pytest.mark.parametrize("files", [0, 3])
+def test_streams_read_a_table_stored_as_a_file_or_as_a_folder(spark, tables, tmp_path, files):
+    root = f"{tables}/{FOLDER}"
+    if files:
+        root = str(tmp_path / "landed")
+        for name in ("ladder_files", "price_lines"):
+            spark.read.parquet(f"{tables}/{FOLDER}/{name}.parquet").repartition(files).write.parquet(f"{root}/{name}.parquet")
+    assert _rows(streams.stream_new_snapshots(spark, root), CHARACTER_COLUMNS) == _rows(star.fct_characters(spark, root), CHARACTER_COLUMNS)
+    assert streams.stream_price_lines(spark, root).count() == star.fct_global_prices(spark, root).count() > 0
+    assert streams.stream_daily_roster_counts(spark, root).count() > 0
+
+
+def test_snapshot_stream_survives_a_stop_while_its_record_is_written(spark, tables, tmp_path, monkeypatch):
+    arrival, out = str(tmp_path / "arrival"), str(tmp_path / "out")
+    for i, piece in enumerate(_arrive(spark, _ladder(spark, tables), str(tmp_path / "pending"), 4, seed=8)):
+        spark.read.parquet(piece).coalesce(1).write.parquet(f"{arrival}/batch-{i}")
+    record, calls = streams._record, []
+
+    def stop_once(applied, path, batch_id):
+        calls.append(batch_id)
+        if len(calls) == 2:
+            applied.limit(0).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+            raise RuntimeError("stopped")
+        record(applied, path, batch_id)
+
+    monkeypatch.setattr(streams, "_record", stop_once)
+    with pytest.raises(Exception, match="stopped"):
+        streams.run_snapshot_stream(spark, arrival, out, files_per_trigger=1)
+    result = streams.run_snapshot_stream(spark, arrival, out, files_per_trigger=1)
+    assert _rows(result, CHARACTER_COLUMNS) == _rows(star.fct_characters(spark, f"{tables}/{FOLDER}"), CHARACTER_COLUMNS)
+
+
 def test_price_stream_survives_restarts_and_split_landings(spark, tables, tmp_path):
     arrival, out = str(tmp_path / "arrival"), str(tmp_path / "out")
     lines = spark.read.parquet(f"{tables}/{FOLDER}/price_lines.parquet")

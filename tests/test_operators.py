@@ -9,6 +9,7 @@ import json
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from ladderlake.functions import (
     date_key,
@@ -22,6 +23,7 @@ from ladderlake.functions import (
     surrogate_key,
 )
 from ladderlake.operators.decode import explode_postings
+from ladderlake.operators.quantiles import exact_percentiles
 from ladderlake.plans.staging import roster_rows, skill_damage_rows
 from ladderlake.sources.landed import with_reason
 
@@ -170,3 +172,18 @@ def test_zip_parallel_pads_and_cuts(spark):
                                                                          "z": F.col("z")})))
     assert [tuple(r) for r in zipped.collect()] == [(0, "a", 1, 7, None), (1, "b", None, 8, None),
                                                    (2, "c", None, 9, None)]
+
+
+def test_prefix_sums_of_a_long_list(spark):
+    sums = spark.range(1).select(prefix_sums(F.array_repeat(F.lit(2), 16_000)).alias("p")).first()["p"]
+    assert sums == list(range(2, 32_001, 2))
+
+
+def test_percentiles_do_not_depend_on_reused_exchanges(spark):
+    df = spark.range(1000).select((F.col("id") % 3).alias("g"), F.col("id").alias("v"))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        rows = exact_percentiles(df, ["g"], "v", {"half": 0.5}).collect()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert {r["g"]: r["half"] for r in rows} == {0: 499.5, 1: 499.0, 2: 500.0}
