@@ -23,6 +23,11 @@ from ladderlake.session import table_path
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+def _pass_few_texts(spark: SparkSession) -> None:
+    """Hand texts to Python 500 at a time instead of 10,000: idle workers keep the memory of their largest batch."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+
+
 def _measured(docs: DataFrame) -> DataFrame:
     """The columns of ``documents``, with ``n_chars`` of the text as it is now."""
     return docs.withColumn("n_chars", F.char_length("text").cast("long")).select(COLUMNS)
@@ -30,6 +35,7 @@ def _measured(docs: DataFrame) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language: null texts and those without a letter. Unlabelled ones get their language."""
+    _pass_few_texts(spark)
     found = identify_language(docs, docs).where(F.col("lang_pred") != UNDETERMINED)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(COLUMNS)
 
@@ -44,6 +50,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Documents without an id are kept unless all of them are copies of documents with one.
     """
+    _pass_few_texts(spark)
     first = link_similar(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_first")).distinct()
     return docs.join(first, docs["doc_id"].eqNullSafe(first["_first"]), "left_semi").dropDuplicates(["doc_id", "text"]).select(COLUMNS)
 
@@ -55,6 +62,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack all documents into training sequences of at most 2048 tokens; a row for each piece."""
+    _pass_few_texts(spark)
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
