@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ladderlake.functions import date_key
 from ladderlake.plans.landing import land_price_feeds
 from ladderlake.plans.marts import attribute_values
-from ladderlake.plans.staging import documents, holdings
+from ladderlake.plans.staging import documents, resolved_use_rows
 from ladderlake.plans.star import fct_characters
 
 # Relative standard deviation of the distinct-count sketch, and the quantile sketch's accuracy
@@ -23,7 +23,8 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_item_users(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct wearers of each unique item per league and day."""
-    held = holdings(documents(spark, root))
+    # A sketch counts a repeated wearer once, so the rows needn't be made distinct first.
+    held = resolved_use_rows(documents(spark, root), "uniqueItemUse", "uniqueItems", {"item_name": "name"})
     return held.groupBy("league", "date", "item_name").agg(
         F.approx_count_distinct("character_id", DISTINCT_RSD).cast("double").alias("users_estimate")
     ).select("league", date_key("date").alias("date_id"), "item_name", "users_estimate")
