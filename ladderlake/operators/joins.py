@@ -18,3 +18,18 @@ def materialize(df: DataFrame) -> DataFrame:
     path = new_run_dir(spark, "stage")
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def store(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Write ``df`` as the table at ``path`` and return its rows as stored.
+
+    With ``partition_by``, only the partitions that ``df`` has rows for are replaced; else the
+    whole table is.
+    """
+    if partition_by:
+        writer = df.repartition(*partition_by).write.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+    else:
+        writer = df.write
+    writer.mode("overwrite").parquet(path)
+    # The schema keeps partition values such as a league called "2024" from being read as numbers.
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)

@@ -2,7 +2,7 @@
 
 The functions named like the published datasets return DataFrames; the ``write_*`` jobs also
 land them on storage with dynamic partition overwrite, so a rerun replaces exactly the partitions
-it writes and never appends.
+it writes and never appends, and return the rows as landed.
 """
 
 from __future__ import annotations
@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ladderlake import schemas as S
+from ladderlake.functions import file_date, parent_folder
+from ladderlake.operators.joins import materialize, store
+from ladderlake.session import new_run_dir
+from ladderlake.sources.files import enveloped_lines, parsed_lines
 from ladderlake.sources.landed import (
     CURRENT_CURRENCY_LINES_SQL,
     CURRENT_PRICE_LINES_SQL,
@@ -32,36 +36,38 @@ def validate_ladder_files(spark: SparkSession, root: str) -> DataFrame:
 
 def land_ladder_files(spark: SparkSession, root: str) -> DataFrame:
     """One row per dated leaderboard file: its current landing and whether it is accepted."""
-    report = validate_landings(read_ladder_files(spark, root))
+    return _landing_status(validate_landings(read_ladder_files(spark, root)))
+
+
+def _landing_status(report: DataFrame) -> DataFrame:
     return report.where(F.col("is_current") & F.col("date").isNotNull()).select(
         "file_name", "league", "date", "landed_at",
         F.when(F.col("reason") == "ok", "accepted").otherwise("rejected").alias("status"),
     )
 
 
-def write_ladder_landing(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Land accepted documents under ``out/documents`` by league and date; quarantine the rest.
+def write_validation(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the validation report in ``out/validation`` and failing landings in ``out/quarantine``.
 
-    Rejected and undated landings go to ``out/quarantine`` with their reason; the validation
-    report goes to ``out/validation``. Returns the :func:`land_ladder_files` report.
+    Returns the stored report. Quarantined landings keep their body and get the ``reason``. Without
+    ``out`` a fresh folder of the shared work folder is used, as in all jobs here that write.
     """
-    ladder = read_ladder_files(spark, root)
-    current = accepted_documents(ladder, with_rejected=True)
-    (
-        current.where(F.col("reason") == "ok")
-        .select("league", "date", "file_name", "landed_at", "body")
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("league", "date").parquet(f"{out}/documents")
-    )
-    report = validate_landings(ladder)
-    report.write.mode("overwrite").parquet(f"{out}/validation")
+    out = out or new_run_dir(spark, "landing")
+    report = store(validate_ladder_files(spark, root), f"{out}/validation")
     failing = report.where(F.col("reason") != "ok").select("file_name", "landed_at", "reason")
-    (
-        ladder.join(failing, ["file_name", "landed_at"])
-        .dropDuplicates(["file_name", "landed_at"])
-        .write.mode("overwrite").parquet(f"{out}/quarantine")
-    )
-    return land_ladder_files(spark, root)
+    store(read_ladder_files(spark, root).join(failing, ["file_name", "landed_at"]).dropDuplicates(["file_name", "landed_at"]),
+          f"{out}/quarantine")
+    return report
+
+
+def write_ladder_landing(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Land accepted documents in ``out/documents`` by league and date; quarantine the rest.
+
+    Returns a row per dated file, as :func:`land_ladder_files` does, from the stored report.
+    """
+    out = out or new_run_dir(spark, "landing")
+    store(accepted_documents(read_ladder_files(spark, root)), f"{out}/documents", "league", "date")
+    return _landing_status(write_validation(spark, root, out))
 
 
 def split_ladder_sections(spark: SparkSession, root: str) -> DataFrame:
@@ -71,10 +77,13 @@ def split_ladder_sections(spark: SparkSession, root: str) -> DataFrame:
     its value, so every section keeps its values exactly as landed.
     """
     docs = accepted_documents(read_ladder_files(spark, root))
-    raw = docs.select("league", "date", F.from_json("body", "map<string,string>").alias("m"))
+    raw = docs.select("league", "date", "body", F.from_json("body", "map<string,string>").alias("m"))
 
     def text(key: str):
-        return F.coalesce(F.col("m").getItem(key), F.lit("null"))
+        # The map holds strings without their quotes; where a value may be one, it is read again with them.
+        quoted = F.get_json_object(F.concat(F.lit("["), F.col("body"), F.lit("]")), f"$[*].{key}")
+        value = F.when(F.col("body").rlike(rf'"{key}"\s*:\s*"'), quoted).otherwise(F.col("m").getItem(key))
+        return F.coalesce(value, F.lit("null"))
 
     roster = F.concat(
         F.lit("{"),
@@ -88,16 +97,35 @@ def split_ladder_sections(spark: SparkSession, root: str) -> DataFrame:
     return raw.select("league", "date", F.inline(sections))
 
 
-def write_ladder_sections(spark: SparkSession, root: str, out: str, fmt: str = "parquet") -> None:
+def write_ladder_sections(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Land each section under its own folder, by league and date; a rerun replaces those days.
 
-    ``fmt`` is any Spark file format; ``json`` writes JSON Lines (one section value per line).
+    A line of a landed file is the section's JSON value itself, so one parse gives the object or
+    array. Returns the sections as landed: ``league, date, section, json``.
     """
+    out = out or new_run_dir(spark, "sections")
     (
         split_ladder_sections(spark, root)
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("section", "league", "date").format(fmt).save(out)
+        .partitionBy("section", "league", "date").text(out)
     )
+    return read_sections(spark, out)
+
+
+def read_sections(spark: SparkSession, path: str) -> DataFrame:
+    """Sections landed by :func:`write_ladder_sections`: ``league, date, section, json``."""
+    return spark.read.schema("json string, section string, league string, date date").text(path).select("league", "date", "section", "json")
+
+
+def landed_section_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Land all sections, read them back and tell each one's ``kind`` and number of ``members``.
+
+    ``kind`` is ``object``, ``array``, ``null`` or ``other``; the last two have no members.
+    """
+    first = F.substring("json", 1, 1)
+    kind = F.when(first == "{", "object").when(first == "[", "array").when(F.col("json") == "null", "null").otherwise("other")
+    members = F.when(first == "{", F.size(F.json_object_keys("json"))).when(first == "[", F.json_array_length("json"))
+    return write_ladder_sections(spark, root, out).select("league", "date", "section", kind.alias("kind"), members.cast("long").alias("members"))
 
 
 def land_price_feeds(spark: SparkSession, root: str, feeds: tuple[str, ...] = ()) -> DataFrame:
@@ -106,25 +134,26 @@ def land_price_feeds(spark: SparkSession, root: str, feeds: tuple[str, ...] = ()
     All feeds unless ``feeds`` names some; others are then left out before any shuffle.
     """
     lines = read_price_lines(spark, root)
-    lines = current_lines(lines.where(F.col("feed").isin(*feeds)) if feeds else lines)
-    return lines.select(
-        "feed", "league", "date", "line_no", *[F.col(name).alias(name.lower()) for name, _ in S.PRICE_FIELDS]
-    )
+    return price_rows(current_lines(lines.where(F.col("feed").isin(*feeds)) if feeds else lines))
 
 
-def write_price_feeds(spark: SparkSession, root: str, out: str) -> None:
-    """Land price lines partitioned by feed, league and date, replacing rewritten partitions."""
-    (
-        land_price_feeds(spark, root)
-        .repartition("feed", "league", "date")
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("feed", "league", "date").parquet(out)
-    )
+def price_rows(lines: DataFrame) -> DataFrame:
+    """Price lines under the names they are landed with."""
+    return lines.select("feed", "league", "date", "line_no", *[F.col(name).alias(name.lower()) for name, _ in S.PRICE_FIELDS])
+
+
+def write_price_feeds(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Land price lines by feed, league and date, replacing these partitions; returns the landed rows."""
+    return store(land_price_feeds(spark, root), out or new_run_dir(spark, "prices"), "feed", "league", "date")
 
 
 def land_currency_feeds(spark: SparkSession, root: str) -> DataFrame:
     """Currency and fragment feeds: current landing of each dated file, one flat row per line."""
-    lines = current_lines(read_currency_lines(spark, root))
+    return currency_rows(current_lines(read_currency_lines(spark, root)))
+
+
+def currency_rows(lines: DataFrame) -> DataFrame:
+    """Currency lines, flat and under the names they are landed with."""
     return lines.select(
         "feed", "league", "date", "line_no",
         F.col("currencyTypeName").alias("currency_type_name"),
@@ -137,14 +166,33 @@ def land_currency_feeds(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def write_currency_feeds(spark: SparkSession, root: str, out: str) -> None:
-    """Land currency lines partitioned by feed, league and date, replacing rewritten partitions."""
-    (
-        land_currency_feeds(spark, root)
-        .repartition("feed", "league", "date")
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("feed", "league", "date").parquet(out)
-    )
+def write_currency_feeds(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Land currency lines by feed, league and date, replacing these partitions; returns the landed rows."""
+    return store(land_currency_feeds(spark, root), out or new_run_dir(spark, "currency"), "feed", "league", "date")
+
+
+def land_economy_files(files: DataFrame, out: str | None = None) -> DataFrame:
+    """Land the lines of raw price files of all feeds; quarantine malformed files.
+
+    ``files`` has ``file_name, league, landed_at, body``, as ``read_economy_files`` gives them. A
+    file is judged by its newest landing, even if that one is malformed; files without a date are
+    left out. Lines go to ``out/prices`` and ``out/currency`` by feed, league and date, rejected
+    files with their ``reason`` to ``out/quarantine``. Returns the report stored in
+    ``out/report``: a row per file with its ``status`` and ``line_count`` (null when rejected).
+    """
+    out = out or new_run_dir(files.sparkSession, "economy")
+    dated = files.withColumns({"date": file_date("file_name"), "feed": parent_folder("file_name")}).where("date is not null")
+    newest = dated.groupBy("file_name").agg(F.max_by(F.struct("league", "date", "feed", "landed_at", "body"), "landed_at").alias("f"))
+    checked = materialize(newest.select("file_name", "f.*").withColumn("lines", enveloped_lines(F.col("body"))))
+    good, is_currency = checked.where("lines is not null"), F.col("feed").isin(S.CURRENCY_FEEDS)
+    store(price_rows(parsed_lines(good.where(~is_currency), S.PRICE_FIELDS)), f"{out}/prices", "feed", "league", "date")
+    store(currency_rows(parsed_lines(good.where(is_currency), S.CURRENCY_FIELDS)), f"{out}/currency", "feed", "league", "date")
+    store(checked.where("lines is null").drop("lines").withColumn("reason", F.lit("not one JSON object with an array of lines")),
+          f"{out}/quarantine")
+    return store(checked.select(
+        F.when(is_currency, "currency_lines").otherwise("price_lines").alias("source"), "file_name", "feed", "league", "date",
+        F.when(F.col("lines").isNull(), "rejected").otherwise("accepted").alias("status"),
+        F.json_array_length("lines").cast("long").alias("line_count")), f"{out}/report")
 
 
 def _landings(df: DataFrame, source: str, feed=None) -> DataFrame:

@@ -9,6 +9,7 @@ touches a partition for which the new result has no rows.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import types as T
 
 from ladderlake.functions import date_from_key
 from ladderlake.operators.joins import materialize
-from ladderlake.plans.staging import documents, stage_price_lines, stage_roster_from
+from ladderlake.plans.staging import stage_price_lines, stage_roster_from
 from ladderlake.plans.star import (
     FCT_CHARACTERS_CTE,
     INVENTORY_USES_CTE,
@@ -88,15 +89,15 @@ def load_newer_days(spark: SparkSession, build, target: str, day_col: str,
         rows = build(None)
         (rows.repartition("league", day_col).write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy("league", day_col).parquet(target))
-        return spark.read.parquet(target)
-    marks = spark.read.parquet(target).groupBy("league").agg(F.max(day_col).alias("_mark"))
+        return spark.read.schema(rows.schema).parquet(target).select(rows.columns)
+    marks = spark.read.parquet(target).groupBy(F.col("league").cast("string").alias("league")).agg(F.max(day_col).alias("_mark"))
     if day_col != "date":
         marks = marks.withColumn("_mark", date_from_key("_mark"))
     marks = materialize(marks)
     rows = build(lambda df: df.join(marks, "league", "left").where(
         F.col("_mark").isNull() | (F.col("date") > F.col("_mark"))).drop("_mark"))
     rows.repartition("league", day_col).write.mode("append").partitionBy("league", day_col).parquet(target)
-    return spark.read.parquet(target)
+    return spark.read.schema(rows.schema).parquet(target).select(rows.columns)
 
 
 def _documents(spark: SparkSession, root: str, restrict=None) -> DataFrame:
@@ -169,6 +170,46 @@ def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
     return publish_star_schema(spark, root, new_run_dir(spark, "star"))
 
 
+def audit_star_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the star schema into a fresh folder and check its tables: see :func:`audit_tables`."""
+    out = new_run_dir(spark, "star")
+    publish_star_schema(spark, root, out)
+    return audit_tables(spark, out)
+
+
+def audit_tables(spark: SparkSession, out: str) -> DataFrame:
+    """Count what a dashboard would trip over in the tables published in ``out``: a row per table and check.
+
+    ``repeated_key``: rows beyond the first of each key. ``missing_character``, ``missing_item``:
+    facts without their dimension row. ``missing_price``: prices that are null. Nothing is removed.
+    """
+    tables = {t: spark.read.parquet(f"{out}/{t}") for t in PUBLISHED}
+
+    def counted(table: str, check: str, rows: DataFrame, all_rows, failing) -> DataFrame:
+        return rows.agg(F.coalesce(all_rows, F.lit(0)).cast("long").alias("row_count"), F.coalesce(failing, F.lit(0)).cast("long").alias("failing_rows")).select(
+            F.lit(table).alias("table_name"), F.lit(check).alias("check_name"), "row_count", "failing_rows")
+
+    def repeated(table: str, *key: str) -> DataFrame:
+        return counted(table, "repeated_key", tables[table].groupBy(*key).count(), F.sum("count"), F.sum(F.col("count") - 1))
+
+    def missing(table: str, check: str, key: str, dimension: str) -> DataFrame:
+        known = tables[dimension].select(key, F.lit(1).alias("_known")).distinct()
+        # Counted by key first, so that the join meets each key once.
+        uses = tables[table].groupBy(key).count().join(known, key, "left")
+        return counted(table, check, uses, F.sum("count"), F.sum(F.when(F.col("_known").isNull(), F.col("count"))))
+
+    checks = [
+        repeated("dim_characters", "character_id"), repeated("dim_items", "item_id"),
+        repeated("fct_characters", "league", "date_id", "character_id"),
+        missing("fct_characters", "missing_character", "character_id", "dim_characters"),
+        missing("fct_inventory", "missing_character", "character_id", "dim_characters"),
+        missing("fct_inventory", "missing_item", "item_id", "dim_items"),
+        missing("fct_global_prices", "missing_item", "item_id", "dim_items"),
+        counted("fct_global_prices", "missing_price", tables["fct_global_prices"], F.count(F.lit(1)), F.count_if(F.col("chaosvalue").isNull())),
+    ]
+    return reduce(DataFrame.unionByName, checks)
+
+
 # ---------------------------------------------------------------- backfill and replay
 
 
@@ -192,8 +233,9 @@ def backfill_days(spark: SparkSession, root: str, target: str, loaded=None, repl
     (replay wins when both hold). Only the chosen days are decoded and overwritten; a replayed
     day whose document now yields no rows is emptied.
     """
-    docs = documents(spark, root)
-    accepted_days = docs.select("league", "date").distinct()
+    ladder = read_ladder_files(spark, root)
+    accepted_days = validate_landings(ladder).where(
+        F.col("is_current") & (F.col("reason") == "ok") & F.col("date").isNotNull()).select("league", "date").distinct()
     loaded_days = _days_frame(spark, loaded).distinct().withColumn("_loaded", F.lit(True))
     replay_days = _days_frame(spark, replay).distinct().withColumn("_replay", F.lit(True))
     chosen = (
@@ -202,9 +244,9 @@ def backfill_days(spark: SparkSession, root: str, target: str, loaded=None, repl
         .select("league", "date", F.when(F.col("_replay"), "replay").otherwise("missing").alias("reason"))
     )
     chosen = materialize(chosen)
-    rows = fct_characters_from(characters_with_class_from(docs.join(chosen, ["league", "date"], "left_semi")),
-                               main_skill_by_day_from(docs.join(chosen, ["league", "date"], "left_semi")))
-    rows = materialize(rows.withColumn("date", date_from_key("date_id")))
+    # Other days' bodies are left out before the shuffle that finds current landings.
+    docs = accepted_documents(ladder.join(chosen.select("league", "date"), ["league", "date"], "left_semi"))
+    rows = materialize(fct_characters_from_docs(docs).withColumn("date", date_from_key("date_id")))
     write_days(rows, target, ["league", "date"])
     counts = rows.groupBy("league", "date").agg(F.count(F.lit(1)).alias("rows"))
     report = materialize(chosen.join(counts, ["league", "date"], "left").select(
@@ -250,8 +292,7 @@ def replay_days(spark: SparkSession, root: str, target: str, loaded: DataFrame |
         F.col("loaded_at").isNull() | (F.col("landed_at") > F.col("loaded_at"))).select(
         "file_name", "league", "date", F.col("loaded_at").alias("old_landed_at"),
         F.col("landed_at").alias("new_landed_at")))
-    docs = accepted_documents(ladder).join(reload.select("league", "date"), ["league", "date"], "left_semi")
-    docs = materialize(docs)
+    docs = materialize(accepted_documents(ladder.join(reload.select("league", "date"), ["league", "date"], "left_semi")))
     replace_days(fct_characters_from_docs(docs), reload, f"{target}/fct_characters")
     items = dim_items_from(stage_price_lines(spark, root))
     replace_days(fct_inventory_from(docs, items), reload, f"{target}/fct_inventory")
@@ -294,3 +335,24 @@ UNION ALL SELECT 'fct_characters', (SELECT count(*) FROM fct)
 UNION ALL SELECT 'fct_global_prices', (SELECT count(*) FROM price_current
     WHERE feed IN ('unique_weapon', 'unique_armour', 'unique_accessory', 'unique_flask', 'unique_jewel'))
 UNION ALL SELECT 'fct_inventory', (SELECT count(*) FROM inventory_uses u JOIN dim_items d ON d.item_name = u.item_name)"""
+
+AUDIT_STAR_SCHEMA_SQL = "WITH " + FCT_CHARACTERS_CTE + "," + ITEM_DIMENSION_SQL + "," + INVENTORY_USES_CTE + """,
+characters AS (SELECT DISTINCT character_id, character_name, account_name FROM roster),
+inventory AS (SELECT u.character_id, d.item_id FROM inventory_uses u JOIN dim_items d ON d.item_name = u.item_name),
+prices AS (
+    SELECT md5(coalesce(name, '')) AS item_id, chaosValue FROM price_current
+    WHERE feed IN ('unique_weapon', 'unique_armour', 'unique_accessory', 'unique_flask', 'unique_jewel')
+)
+SELECT 'dim_characters' AS table_name, 'repeated_key' AS check_name, count(*) AS row_count,
+       count(*) - count(DISTINCT character_id) AS failing_rows FROM characters
+UNION ALL SELECT 'dim_items', 'repeated_key', count(*), count(*) - count(DISTINCT item_id) FROM dim_items
+UNION ALL SELECT 'fct_characters', 'repeated_key', count(*), count(*) - count(DISTINCT (league, date_id, character_id)) FROM fct
+UNION ALL SELECT 'fct_characters', 'missing_character', count(*),
+    count(*) FILTER (WHERE character_id NOT IN (SELECT character_id FROM characters)) FROM fct
+UNION ALL SELECT 'fct_inventory', 'missing_character', count(*),
+    count(*) FILTER (WHERE character_id NOT IN (SELECT character_id FROM characters)) FROM inventory
+UNION ALL SELECT 'fct_inventory', 'missing_item', count(*),
+    count(*) FILTER (WHERE item_id NOT IN (SELECT item_id FROM dim_items)) FROM inventory
+UNION ALL SELECT 'fct_global_prices', 'missing_item', count(*),
+    count(*) FILTER (WHERE item_id NOT IN (SELECT item_id FROM dim_items)) FROM prices
+UNION ALL SELECT 'fct_global_prices', 'missing_price', count(*), count(*) FILTER (WHERE chaosValue IS NULL) FROM prices"""

@@ -317,6 +317,18 @@ def character_renames(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def main_skill_switches(spark: SparkSession, root: str) -> DataFrame:
+    """Which main skills characters give up and which they take up instead, per league.
+
+    A switch lies between two successive days on which a character has a main skill.
+    """
+    days = fct_characters(spark, root).where(F.col("main_dps_skill").isNotNull()).select(
+        "league", "date_id", "character_id", F.col("main_dps_skill").alias("to_skill")).distinct()
+    before = F.lag("to_skill").over(Window.partitionBy("league", "character_id").orderBy("date_id"))
+    return days.withColumn("from_skill", before).where(F.col("from_skill") != F.col("to_skill")).groupBy(
+        "league", "from_skill", "to_skill").agg(F.count(F.lit(1)).alias("switches"), F.count_distinct("character_id").alias("characters"))
+
+
 # ---------------------------------------------------------------- integrity
 
 
@@ -551,3 +563,9 @@ SELECT d.league, d.date, d.prev_date,
           AND EXISTS (SELECT 1 FROM present p WHERE p.league = d.league AND p.date = d.prev_date
                       AND p.character_id = s.character_id)) AS stayed
 FROM days d WHERE d.prev_date IS NOT NULL"""
+
+MAIN_SKILL_SWITCHES_SQL = "WITH " + FCT_CHARACTERS_CTE + """,
+days AS (SELECT DISTINCT league, date, character_id, main_dps_skill AS to_skill FROM fct WHERE main_dps_skill IS NOT NULL),
+pairs AS (SELECT *, lag(to_skill) OVER (PARTITION BY league, character_id ORDER BY date) AS from_skill FROM days)
+SELECT league, from_skill, to_skill, count(*) AS switches, count(DISTINCT character_id) AS characters
+FROM pairs WHERE from_skill <> to_skill GROUP BY ALL"""

@@ -16,7 +16,7 @@ from ladderlake import schemas as S
 from ladderlake.functions import date_from_key, date_key, surrogate_key, week_monday
 from ladderlake.operators.ranking import top_k
 from ladderlake.plans.landing import land_currency_feeds, land_price_feeds
-from ladderlake.plans.staging import documents, holdings
+from ladderlake.plans.staging import ROSTER_SQL, documents, holdings, resolved_use_rows, use_rows_cte
 from ladderlake.plans.star import HOLDINGS_SQL, item_links
 from ladderlake.sources.landed import CURRENT_CURRENCY_LINES_SQL, CURRENT_PRICE_LINES_SQL
 
@@ -242,6 +242,50 @@ def price_popularity_correlation(spark: SparkSession, root: str, min_days: int =
                        (F.col("_cxy") / F.sqrt(F.col("_vx") * F.col("_vy"))).alias("correlation"))
 
 
+def inventory_value_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Holdings, priced holdings and their total chaos value, per league and day."""
+    return inventory_value(spark, root).groupBy("league", "date_id").agg(
+        F.count(F.lit(1)).alias("holdings"), F.count("chaos_value").alias("priced_holdings"), F.sum("chaos_value").alias("total_chaos"))
+
+
+def gem_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Which skill gems each character used each day, with the gem's cheapest price that day (null if none)."""
+    used = resolved_use_rows(documents(spark, root), "allSkillUse", "allSkills", {"gem_name": "name"}).where(
+        F.col("gem_name").isNotNull()).select("league", "date", "character_id", "gem_name").distinct()
+    cheapest = land_price_feeds(spark, root, ("skill_gem",)).groupBy("league", "date", F.col("name").alias("gem_name")).agg(
+        F.min("chaosvalue").alias("chaos_value"))
+    return used.join(cheapest, ["league", "date", "gem_name"], "left").select(
+        "league", date_key("date").alias("date_id"), "character_id", "gem_name", "chaos_value")
+
+
+def currency_flip_margins(spark: SparkSession, root: str) -> DataFrame:
+    """How profitable it is to buy each currency for chaos and sell it at once, per league over all days.
+
+    ``receive_value`` is the chaos paid for a unit, ``pay_value`` the units given for one chaos.
+    """
+    quotes = land_currency_feeds(spark, root).where((F.col("receive_value") > 0) & (F.col("pay_value") > 0))
+    margin = 1 / (F.col("pay_value") * F.col("receive_value")) - 1
+    return quotes.withColumn("_margin", margin).groupBy("league", "currency_id", "currency_type_name").agg(
+        F.count(F.lit(1)).alias("quotes"), F.count_if(F.col("_margin") > 0).alias("profitable_quotes"), F.avg("_margin").alias("mean_margin"))
+
+
+def market_price_index(spark: SparkSession, root: str) -> DataFrame:
+    """Daily price index of each league's market: 100 on its first priced day, then chained.
+
+    A day's change is the geometric mean, over all items priced on it and on the league's previous
+    priced day, of the price ratio.
+    """
+    daily = land_price_feeds(spark, root).where(F.col("chaosvalue") > 0).groupBy("league", "date", "id").agg(F.avg("chaosvalue").alias("_price"))
+    item, by_day = Window.partitionBy("league", "id").orderBy("date"), Window.partitionBy("league").orderBy("date")
+    ratios = daily.withColumns({"_before": F.lag("date").over(item), "_ratio": F.log(F.col("_price") / F.lag("_price").over(item))})
+    # An item's last price counts only if it is from the league's previous priced day.
+    by_gap = ratios.groupBy("league", "date", "_before").agg(F.count("_ratio").alias("_n"), F.sum("_ratio").alias("_sum"))
+    days = by_gap.select("league", "date").distinct().withColumn("_before", F.lag("date").over(by_day))
+    changes = days.join(by_gap, ["league", "date", "_before"], "left").withColumn("_log", F.col("_sum") / F.col("_n"))
+    return changes.select("league", "date", F.coalesce("_n", F.lit(0)).alias("matched"), (F.exp("_log") - 1).alias("change"),
+                          (100 * F.exp(F.coalesce(F.sum("_log").over(by_day), F.lit(0.0)))).alias("price_index"))
+
+
 # DuckDB reference SQL for the market analytics, built on the shared CTEs of the landed sources.
 PRICE_TREND_CTE = CURRENT_PRICE_LINES_SQL + """,
 keyed AS (
@@ -395,3 +439,50 @@ days AS (
 )
 SELECT league, item_name, count(*)::INT AS n_days, corr(x, y) AS correlation
 FROM days GROUP BY ALL HAVING count(*) >= 10 AND var_pop(x) > 0 AND var_pop(y) > 0"""
+
+INVENTORY_VALUE_DAILY_SQL = "WITH " + CURRENT_PRICE_LINES_SQL + "," + INVENTORY_VALUE_CTE + """
+SELECT league, (year(date) * 10000 + month(date) * 100 + day(date))::INT AS date_id, count(*) AS holdings,
+       count(chaos_value) AS priced_holdings, sum(chaos_value) AS total_chaos
+FROM valued GROUP BY league, date"""
+
+GEM_INVENTORY_SQL = "WITH " + ROSTER_SQL + "," + CURRENT_PRICE_LINES_SQL + "," + use_rows_cte("allSkillUse") + """,
+gem_dictionary AS (
+    SELECT league, date, (i - 1) AS index, d[i].name AS name
+    FROM (SELECT league, date, d, unnest(generate_series(1, len(d))) AS i
+          FROM (SELECT league, date, json_transform(body, '{"allSkills": [{"name": "VARCHAR"}]}').allSkills AS d FROM accepted))
+),
+used AS (
+    SELECT DISTINCT u.league, u.date, r.character_id, g.name AS gem_name
+    FROM uses u
+    JOIN roster r ON r.league = u.league AND r.date = u.date AND r.player_id = u.player_id
+    JOIN gem_dictionary g ON g.league = u.league AND g.date = u.date AND g.index = u.key
+    WHERE g.name IS NOT NULL
+),
+cheapest AS (SELECT league, date, name, min(chaosValue) AS chaos_value FROM price_current WHERE feed = 'skill_gem' GROUP BY ALL)
+SELECT u.league, (year(u.date) * 10000 + month(u.date) * 100 + day(u.date))::INT AS date_id, character_id, gem_name, chaos_value
+FROM used u LEFT JOIN cheapest c ON c.league = u.league AND c.date = u.date AND c.name = u.gem_name"""
+
+CURRENCY_FLIP_MARGINS_SQL = "WITH " + CURRENT_CURRENCY_LINES_SQL + """,
+quotes AS (
+    SELECT league, currencyId AS currency_id, currencyTypeName AS currency_type_name, 1 / (pay.value * receive.value) - 1 AS margin
+    FROM currency_current WHERE pay.value > 0 AND receive.value > 0
+)
+SELECT league, currency_id, currency_type_name, count(*) AS quotes, count(*) FILTER (WHERE margin > 0) AS profitable_quotes,
+       avg(margin) AS mean_margin
+FROM quotes GROUP BY ALL"""
+
+MARKET_PRICE_INDEX_SQL = "WITH " + CURRENT_PRICE_LINES_SQL + """,
+daily AS (SELECT league, date, id, avg(chaosValue) AS price FROM price_current WHERE chaosValue > 0 GROUP BY ALL),
+days AS (
+    SELECT league, date, lag(date) OVER (PARTITION BY league ORDER BY date) AS before
+    FROM (SELECT DISTINCT league, date FROM daily)
+),
+changes AS (
+    SELECT d.league, d.date, count(b.id) AS matched, avg(ln(a.price / b.price)) AS log_change
+    FROM days d JOIN daily a ON a.league = d.league AND a.date = d.date
+    LEFT JOIN daily b ON b.league = d.league AND b.date = d.before AND b.id = a.id
+    GROUP BY d.league, d.date
+)
+SELECT league, date, matched, exp(log_change) - 1 AS change,
+       100 * exp(coalesce(sum(log_change) OVER (PARTITION BY league ORDER BY date), 0)) AS price_index
+FROM changes"""

@@ -106,14 +106,15 @@ OFFER = T.StructType([
     T.StructField("listingCount", T.LongType()),
 ])
 
-CURRENCY_LINES = T.StructType(LANDING_FIELDS + [
-    T.StructField("currencyTypeName", T.StringType()),
-    T.StructField("currencyId", T.LongType()),
-    T.StructField("pay", OFFER),
-    T.StructField("receive", OFFER),
-    T.StructField("chaosEquivalent", T.DoubleType()),
-    T.StructField("detailsId", T.StringType()),
-])
+CURRENCY_FIELDS = [
+    ("currencyTypeName", T.StringType()), ("currencyId", T.LongType()), ("pay", OFFER), ("receive", OFFER),
+    ("chaosEquivalent", T.DoubleType()), ("detailsId", T.StringType()),
+]
+
+CURRENCY_LINES = T.StructType(LANDING_FIELDS + [T.StructField(n, t) for n, t in CURRENCY_FIELDS])
+
+# The feeds whose files hold currency lines; all others hold item price lines.
+CURRENCY_FEEDS = ["currency", "fragment"]
 
 # Item feeds that the star schema models, and the five of them that price unique items.
 MODELLED_FEEDS = [

@@ -56,13 +56,17 @@ def _close(a, b, rel: float = 1e-6) -> bool:
 def assert_same_rows(spark_df, root: str, sql: str) -> int:
     """Assert the DataFrame and the SQL give the same rows (columns by name, floats approx)."""
     names, expected = duckdb_rows(root, sql)
-    actual_df = spark_df.select(*names)
-    actual = [tuple(_norm(v) for v in r) for r in actual_df.collect()]
+    return assert_equal_rows(spark_df.select(*names).collect(), expected)
+
+
+def assert_equal_rows(actual, expected) -> int:
+    """Assert that two lists of rows are equal in any order, floats approximately; returns their number."""
+    actual = [tuple(_norm(v) for v in r) for r in actual]
     expected = [tuple(_norm(v) for v in r) for r in expected]
-    assert len(actual) == len(expected), f"row count {len(actual)} != reference {len(expected)}"
+    assert len(actual) == len(expected), f"row count {len(actual)} != {len(expected)}"
     actual.sort(key=_key)
     expected.sort(key=_key)
     for a, e in zip(actual, expected):
         if not all(_close(x, y) for x, y in zip(a, e)):
-            raise AssertionError(f"rows differ:\n  spark     {a}\n  reference {e}")
+            raise AssertionError(f"rows differ:\n  actual   {a}\n  expected {e}")
     return len(actual)

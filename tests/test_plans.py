@@ -14,14 +14,14 @@ from ladderlake.sources.landed import accepted_documents, read_ladder_files
 
 FOLDER = "sf0.01"
 LAZY_MODULES = [landing, staging, star, marts, prices, approx]
-SKIP = {"write_ladder_landing", "write_ladder_sections", "write_price_feeds", "write_currency_feeds",
-        "fct_inventory", "item_popularity", "all_landings", "documents", "unique_price_lines"}
+SKIP = {"landed_section_report", "fct_inventory", "item_popularity", "all_landings", "documents",
+        "unique_price_lines"}
 
 
 def _queries():
     for module in LAZY_MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            if fn.__module__ != module.__name__ or name.startswith("_") or name in SKIP:
+            if fn.__module__ != module.__name__ or name.startswith(("_", "write_")) or name in SKIP:
                 continue
             if list(inspect.signature(fn).parameters)[:2] == ["spark", "root"]:
                 yield name, fn

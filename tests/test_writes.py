@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 from collections import Counter
 
-from ladderlake.plans import landing
+import pytest
+
+from ladderlake import schemas as S
+from ladderlake.plans import landing, marts, prices, publish, staging, star
+from tests.compare import assert_equal_rows
 
 FOLDER = "odd"
 
@@ -53,14 +58,53 @@ def test_price_and_currency_landing_replace_partitions(spark, tables, tmp_path):
         assert all(p.startswith("feed=") for p in _partition_dirs(out, 3))
 
 
-def test_sections_land_as_json_by_section(spark, tables, tmp_path):
+def test_sections_land_as_json_values_by_section(spark, tables, tmp_path):
     root, out = f"{tables}/{FOLDER}", str(tmp_path / "sections")
-    landing.write_ladder_sections(spark, root, out, fmt="json")
-    landing.write_ladder_sections(spark, root, out, fmt="json")
-    stored = spark.read.json(out)
+    landing.write_ladder_sections(spark, root, out)
+    stored = landing.write_ladder_sections(spark, root, out)
     expected = landing.split_ladder_sections(spark, root)
-    assert stored.count() == expected.count()
+    assert _rows(stored.select(*expected.columns)) == _rows(expected)
     sections = {p.split(os.sep)[0] for p in _partition_dirs(out, 3)}
     assert sections == {f"section={s}" for s in [r.section for r in expected.select("section").distinct().collect()]}
-    sample = stored.where("section = 'classnames'").first()
-    assert isinstance(json.loads(sample.json), list)
+    # A line of the landed text is the value itself, not a string that holds it.
+    line = spark.read.text(f"{out}/section=classnames").first()["value"]
+    assert isinstance(json.loads(line), list)
+
+
+def test_sections_of_every_kind_are_told_apart(spark, tmp_path):
+    values = {k: [1, None] for k in S.DOCUMENT_KEYS}  # made up for the test
+    values |= {"classNames": "[1, 2]", "uniqueItems": None, "keystones": "null", "masteries": {}, "allSkills": 5, "skillDetails": {"a": {"b": 1}, "c": 2}}
+    row = ("build/PL1/build_2024-01-05.json", "2024", dt.datetime(2024, 1, 5), json.dumps(values, indent=1))
+    spark.createDataFrame([row], S.LADDER_FILES).write.parquet(f"{tmp_path}/ladder_files.parquet")
+    report = landing.landed_section_report(spark, str(tmp_path), f"{tmp_path}/out").collect()
+    got = {r.section: (r.kind, r.members) for r in report}
+    assert {r.league for r in report} == {"2024"}
+    assert got["build_dims"] == ("object", 7) and got["activeskills"] == ("array", 2)
+    assert got["classnames"] == got["keystones"] == got["allskills"] == ("other", None)
+    assert got["uniqueitems"] == ("null", None) and got["masteries"] == ("object", 0) and got["skilldetails"] == ("object", 2)
+
+
+PUBLISHED = {
+    "stage_price_lines": (publish.publish_price_lines, staging.stage_price_lines),
+    "characters_with_class": (publish.publish_characters_with_class, star.characters_with_class),
+    "main_skill_by_day": (publish.publish_main_skill_by_day, star.main_skill_by_day),
+    "dim_characters": (publish.publish_dim_characters, star.dim_characters),
+    "dim_items": (publish.publish_dim_items, star.dim_items),
+    "fct_global_prices": (publish.publish_global_prices, star.fct_global_prices),
+    "fct_characters": (publish.publish_fct_characters, star.fct_characters),
+    "fct_inventory": (publish.publish_fct_inventory, star.fct_inventory),
+    "document_integrity_report": (publish.publish_integrity_report, marts.document_integrity_report),
+    "fct_gem_inventory": (publish.publish_gem_inventory, prices.gem_inventory),
+    "fct_inventory_value_daily": (publish.publish_inventory_value_daily, prices.inventory_value_daily),
+}
+
+
+@pytest.mark.parametrize("table", sorted(PUBLISHED))
+def test_published_tables_hold_the_rows_and_reruns_add_none(spark, tables, tmp_path, table):
+    root, (job, build) = f"{tables}/{FOLDER}", PUBLISHED[table]
+    expected = build(spark, root)
+    job(spark, root, str(tmp_path))
+    again = job(spark, root, str(tmp_path))
+    assert again.dtypes == expected.dtypes
+    assert_equal_rows(again.collect(), expected.collect())
+    assert spark.read.parquet(f"{tmp_path}/{table}").count() == again.count()
