@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ladderlake.functions import date_from_key
-from ladderlake.operators.joins import materialize
+from ladderlake.operators.joins import materialize, store
 from ladderlake.plans.staging import stage_price_lines, stage_roster_from
 from ladderlake.plans.star import (
     FCT_CHARACTERS_CTE,
@@ -118,6 +118,36 @@ def load_fct_inventory(spark: SparkSession, root: str, target: str, items: DataF
                            "date_id", full_refresh)
 
 
+def replace_days(rows: DataFrame, days: DataFrame, path: str) -> DataFrame:
+    """Replace the ``days`` (``league, date``) of a stored table by ``rows``; returns the whole table.
+
+    A day without rows is emptied.
+    """
+    rows = materialize(rows)
+    write_days(rows, path, ["league", "date"])
+    empty = days.select("league", "date").distinct().join(rows, ["league", "date"], "left_anti")
+    clear_days(days.sparkSession, path, rows.schema, ["league", "date"], [tuple(r) for r in empty.collect()])
+    return days.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+
+def refresh_documents(spark: SparkSession, root: str, path: str) -> tuple[DataFrame, DataFrame]:
+    """Bring the accepted documents stored at ``path`` up to date; returns them and the days that changed.
+
+    Days are compared by file and landing time, without bodies, so only the documents of changed
+    days are shuffled and written.
+    """
+    ladder, key = read_ladder_files(spark, root), ["league", "date", "file_name", "landed_at"]
+    current = materialize(validate_landings(ladder).where(
+        F.col("is_current") & (F.col("reason") == "ok") & F.col("date").isNotNull()).select(key))
+    schema = accepted_documents(ladder).schema
+    stored = spark.read.schema(schema).parquet(path).select(key) if path_exists(spark, path) else current.limit(0)
+    changed = materialize(current.join(stored, key, "left_anti").unionByName(stored.join(current, key, "left_anti")).select("league", "date").distinct())
+    write_days(accepted_documents(ladder.join(changed, ["league", "date"], "left_semi")), path, ["league", "date"])
+    withdrawn = changed.join(current, ["league", "date"], "left_anti").collect()
+    clear_days(spark, path, schema, ["league", "date"], [tuple(r) for r in withdrawn])
+    return spark.read.schema(schema).parquet(path), changed
+
+
 # ---------------------------------------------------------------- the daily transform
 
 
@@ -128,30 +158,25 @@ def publish_star_schema(spark: SparkSession, root: str, out: str, views: bool =
     """Build and publish the star schema from the landed tables under ``root`` into ``out``.
 
     Models run in dependency order. Accepted documents, the staged roster, the characters with
-    class and the staged price lines are stored once and read by every model that needs them.
-    The two incremental facts are loaded by newer days, so a second run adds nothing. With
-    ``views`` each published table is also registered as a temporary view under its name.
+    class and the staged price lines are stored and read by every model that needs them. Only days
+    with a new, corrected or withdrawn document are decoded again. The two incremental facts are
+    loaded by newer days, so a second run adds nothing. With ``views`` each published table is
+    also registered as a temporary view under its name.
     """
-    docs_path, roster_path = f"{out}/_documents", f"{out}/stage_roster"
-    accepted_documents(read_ladder_files(spark, root)).write.mode("overwrite").parquet(docs_path)
-    docs = spark.read.parquet(docs_path)
-    stage_roster_from(docs).write.mode("overwrite").parquet(roster_path)
-    characters_with_class_from(docs).write.mode("overwrite").parquet(f"{out}/characters_with_class")
-    stage_price_lines(spark, root).write.mode("overwrite").parquet(f"{out}/stage_price_lines")
-    staged = spark.read.parquet(f"{out}/stage_price_lines")
-    roster = spark.read.parquet(roster_path)
+    docs, changed = refresh_documents(spark, root, f"{out}/_documents")
+    fresh = docs.join(changed, ["league", "date"], "left_semi")
+    roster = replace_days(stage_roster_from(fresh), changed, f"{out}/stage_roster")
+    characters = replace_days(characters_with_class_from(fresh), changed, f"{out}/characters_with_class")
+    staged = store(stage_price_lines(spark, root), f"{out}/stage_price_lines")
     dim_characters_from(roster).write.mode("overwrite").parquet(f"{out}/dim_characters")
     dim_items_from(staged).write.mode("overwrite").parquet(f"{out}/dim_items")
     dates = docs.select(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
     start, days = calendar_span(dates["lo"], dates["hi"])
     dim_date_from(spark, start, days).write.mode("overwrite").parquet(f"{out}/dim_date")
     fct_global_prices_from(staged).write.mode("overwrite").parquet(f"{out}/fct_global_prices")
-    load_newer_days(spark, lambda f: main_skill_by_day_from(docs if f is None else f(docs)),
-                    f"{out}/main_skill_by_day", "date")
-    main = spark.read.parquet(f"{out}/main_skill_by_day")
-    characters = spark.read.parquet(f"{out}/characters_with_class")
-    write_days(fct_characters_from(characters, main).withColumn("date", date_from_key("date_id")),
-               f"{out}/fct_characters", ["league", "date"])
+    main = load_newer_days(spark, lambda f: main_skill_by_day_from(docs if f is None else f(docs)), f"{out}/main_skill_by_day", "date")
+    fact = fct_characters_from(*(rows.join(changed, ["league", "date"], "left_semi") for rows in (characters, main)))
+    replace_days(fact.withColumn("date", date_from_key("date_id")), changed, f"{out}/fct_characters")
     items = spark.read.parquet(f"{out}/dim_items")
     load_newer_days(spark, lambda f: fct_inventory_from(docs if f is None else f(docs), items),
                     f"{out}/fct_inventory", "date_id")
@@ -267,14 +292,6 @@ def first_acceptable_landings(ladder: DataFrame) -> DataFrame:
     return report.groupBy("file_name").agg(F.min("landed_at").alias("loaded_at"))
 
 
-def replace_days(fact: DataFrame, days: DataFrame, path: str) -> None:
-    """Replace the ``days`` (``league, date``) of a stored fact; a day without rows is emptied."""
-    rows = materialize(fact.withColumn("date", date_from_key("date_id")))
-    write_days(rows, path, ["league", "date"])
-    empty = days.select("league", "date").distinct().join(rows, ["league", "date"], "left_anti")
-    clear_days(days.sparkSession, path, rows.schema, ["league", "date"], [tuple(r) for r in empty.collect()])
-
-
 def replay_days(spark: SparkSession, root: str, target: str, loaded: DataFrame | None = None) -> DataFrame:
     """Reload every day whose current accepted landing is newer than the landing last loaded.
 
@@ -293,9 +310,9 @@ def replay_days(spark: SparkSession, root: str, target: str, loaded: DataFrame |
         "file_name", "league", "date", F.col("loaded_at").alias("old_landed_at"),
         F.col("landed_at").alias("new_landed_at")))
     docs = materialize(accepted_documents(ladder.join(reload.select("league", "date"), ["league", "date"], "left_semi")))
-    replace_days(fct_characters_from_docs(docs), reload, f"{target}/fct_characters")
+    replace_days(fct_characters_from_docs(docs).withColumn("date", date_from_key("date_id")), reload, f"{target}/fct_characters")
     items = dim_items_from(stage_price_lines(spark, root))
-    replace_days(fct_inventory_from(docs, items), reload, f"{target}/fct_inventory")
+    replace_days(fct_inventory_from(docs, items).withColumn("date", date_from_key("date_id")), reload, f"{target}/fct_inventory")
     recorded = loaded.join(reload.select("file_name"), "file_name", "left_anti").unionByName(
         reload.select("file_name", F.col("new_landed_at").alias("loaded_at")))
     materialize(recorded).write.mode("overwrite").parquet(f"{target}/_loaded")

@@ -58,6 +58,29 @@ def test_incremental_inventory_equals_full_build(spark, tables, tmp_path):
     assert _rows(spark.read.parquet(target), columns) == _rows(star.fct_inventory(spark, root_all), columns)
 
 
+def test_daily_transform_decodes_changed_days_only(spark, tables, tmp_path):
+    ladder, out = _ladder(spark, tables), str(tmp_path / "star")
+    days = sorted({r.date for r in documents(spark, f"{tables}/{FOLDER}").select("date").collect()})
+    roots = [str(tmp_path / name) for name in ("early", "late")]
+    for root in roots:
+        _write_table(spark.read.parquet(f"{tables}/{FOLDER}/price_lines.parquet"), root, "price_lines")
+    _write_table(ladder.where(file_date("file_name") < F.lit(days[-1])), roots[0], "ladder_files")
+    # Later the last day arrives, and a broken landing withdraws the first one.
+    broken = ladder.where(file_date("file_name") == F.lit(days[0])).limit(1).withColumns(
+        {"body": F.lit("{"), "landed_at": F.lit(dt.datetime(2030, 1, 1))})
+    _write_table(ladder.unionByName(broken), roots[1], "ladder_files")
+    loads.publish_star_schema(spark, roots[0], out)
+    _, changed = loads.refresh_documents(spark, roots[0], f"{out}/_documents")
+    assert changed.count() == 0
+    for _ in range(2):
+        loads.publish_star_schema(spark, roots[1], out)
+        stored = spark.read.parquet(f"{out}/characters_with_class")
+        expected = star.characters_with_class(spark, roots[1])
+        assert _rows(stored, expected.columns) == _rows(expected, expected.columns)
+        fact = spark.read.parquet(f"{out}/fct_characters")
+        assert _rows(fact, CHARACTER_COLUMNS) == _rows(star.fct_characters(spark, roots[1]), CHARACTER_COLUMNS)
+
+
 def test_backfill_then_replay_and_empty_day(spark, tables, tmp_path):
     root = f"{tables}/{FOLDER}"
     target = str(tmp_path / "fct_characters")
