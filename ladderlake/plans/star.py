@@ -174,7 +174,7 @@ def fct_inventory_from(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Which character held which priced unique item each day.
 
     Positions and item keys are resolved inside each document; the only join is with the item
-    dimension by exact name, broadcast behind a size check. A name priced in two slots fans out.
+    dimension by exact name. A name priced in two slots fans out.
     """
     uses = resolved_use_rows(docs, "uniqueItemUse", "uniqueItems", {"item_name": "name"})
     dim = items.select("item_name", "item_id").where(F.col("item_name").isNotNull())
