@@ -106,3 +106,13 @@ def test_articles_are_separated_from_their_surroundings(spark):
     assert all(found[i] == f"Title {i}\nText {i}" for i in range(200))
     assert (found[900], found[901], found[902]) == ("", "", "Alone.")
     assert extract_articles(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_copies_and_recurring_headings_stay_in_their_articles(spark):
+    """Made-up pages: a host with 100 copies of one page, and another one without article elements."""
+    page = "<div>Our shop</div><article><h2>Ingredients</h2><p>{}</p><h2>Method</h2></article>"
+    rows = [(i, "http://a.example/", page.format("Copied." if i < 100 else f"Unique {i}.")) for i in range(140)]
+    rows += [(i, "http://b.example/", f"<div><p>{'Copied.' if i < 300 else f'Unique {i}.'}</p></div>") for i in range(200, 340)]
+    found = {r["page_id"]: r["text"] for r in extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: ("" if i >= 200 else "Ingredients\n") + ("Copied." if i < 100 or 200 <= i < 300 else f"Unique {i}.") + ("" if i >= 200 else "\nMethod")
+                     for i, _, _ in rows}
