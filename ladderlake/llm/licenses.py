@@ -5,12 +5,14 @@ Everything runs on DataFrame functions and Spark ML, without Python code in the
 
 from __future__ import annotations
 
+from collections import Counter
 from functools import reduce
 from itertools import groupby
+from operator import or_
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.ml.feature import CountVectorizer, NGram, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,55 +20,95 @@ from pyspark.sql import functions as F
 from ladderlake.session import table_path
 
 NO_LICENCE = "none"
-#: Sentences by which works are commonly put under a licence, by family.
+#: What a paragraph must hold to be compared with the templates.
+HINTS = r"(?i)licen[cs]|hereby|redistribut|\bCC[ -]BY|\bA?L?GPL"
+#: Wordings and whole paragraphs by which works are put under a licence, by family; each has three words or more.
 TEMPLATES = {
     "mit": (
         "Released under the MIT License.",
         "Licensed under the MIT license.",
-        "This project is licensed under the terms of the MIT license.",
+        "Licensed under MIT.",
+        "Under the terms of the MIT license.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"
+        " (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge,"
+        " publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so,"
+        " subject to the following conditions:",
     ),
     "apache": (
         "Licensed under the Apache License, Version 2.0.",
         "Released under the Apache License 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
+        "Licensed under the Apache 2.0 license.",
+        "Under the Apache License.",
+        "Under the terms of the Apache License.",
+        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."
+        " You may obtain a copy of the License at",
     ),
     "gpl": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "Released under the GNU General Public License, version 2.",
+        "Under the GNU General Public License.",
+        "Under the GNU Lesser General Public License.",
+        "Under the GNU Affero General Public License.",
+        "Under the terms of the GNU General Public License.",
+        "Under the GNU GPL.",
+        "Licensed under the GPL.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"
-        " as published by the Free Software Foundation",
+        " as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     ),
     "bsd": (
         "Licensed under the BSD 3-Clause License.",
+        "Licensed under the BSD 2-Clause License.",
         "Released under the BSD license.",
+        "Under the terms of the BSD license.",
+        "Use of this source code is governed by a BSD-style license",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     ),
     "mpl": (
-        "Licensed under the Mozilla Public License, version 2.0.",
+        "Under the Mozilla Public License.",
+        "Under the terms of the Mozilla Public License.",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ),
     "creative commons": (
         "Licensed under CC BY 4.0.",
         "Licensed under CC BY-SA 4.0.",
         "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "Licensed under CC BY-ND 4.0.",
+        "Licensed under CC BY-NC-SA 4.0.",
+        "Licensed under CC BY-NC-ND 4.0.",
+        "Under a Creative Commons Attribution license.",
+        "Under a Creative Commons license.",
+        "Under the Creative Commons Attribution license.",
     ),
 }
 
 
-def word_grams(text: Column) -> Column:
-    """The distinct words and word pairs of a text, in lower case and without punctuation."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    pairs = F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.greatest(F.size(words), F.lit(1))),
-                       lambda a, b: F.concat_ws(" ", a, b))
-    return F.array_distinct(F.concat(words, F.filter(pairs, lambda p: p.contains(" "))))
+def with_grams(rows: DataFrame) -> DataFrame:
+    """Adds ``grams``: all runs of three words in ``text``, in lower case and without punctuation."""
+    words = F.filter(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    return NGram(n=3, inputCol="_words", outputCol="grams").transform(rows.withColumn("_words", words)).drop("_words")
 
 
 def template_table(spark: SparkSession, templates: dict[str, tuple[str, ...]]) -> DataFrame:
     """``family, grams``: a row for each template."""
     rows = [(family, text) for family, texts in templates.items() for text in texts]
-    return spark.createDataFrame(rows, "family string, text string").select("family", word_grams(F.col("text")).alias("grams"))
+    return with_grams(spark.createDataFrame(rows, "family string, text string")).select("family", F.array_distinct("grams").alias("grams"))
+
+
+def hinted_paragraphs(lines: Column, hints: str, reach: int = 40) -> Column:
+    """``paragraph, text`` of each paragraph with a hint; ``paragraph`` is its first line, from 0.
+
+    A line of 40 to 120 characters that doesn't end a sentence or a table row goes on in the next line,
+    unless that is blank. At most ``reach`` lines before and after a hint are joined to its line.
+    """
+    def starts(i: Column) -> Column:
+        before = F.rtrim(F.get(lines, i - 1), F.lit(" \t\r"))
+        return (i <= 0) | (i >= F.size(lines)) | ~F.char_length(before).between(40, 120) | F.right(before, F.lit(1)).isin(*".!?:;|") | ~F.get(lines, i).rlike(r"[\p{L}\p{N}]")
+
+    hits = F.filter(F.transform(lines, lambda line, i: F.when(line.rlike(hints), i)), lambda i: i.isNotNull())
+    first = F.array_distinct(F.transform(hits, lambda i: F.struct(
+        F.coalesce(F.array_max(F.filter(F.sequence(F.greatest(i - reach, F.lit(0)), i), starts)), F.greatest(i - reach, F.lit(0))).alias("first"),
+        F.coalesce(F.array_min(F.filter(F.sequence(i + 1, i + reach), starts)), i + reach).alias("end"))))
+    return F.transform(first, lambda p: F.struct(
+        p["first"].alias("paragraph"), F.array_join(F.slice(lines, p["first"] + 1, p["end"] - p["first"]), "\n").alias("text")))
 
 
 def _half(grams: str, side: int) -> Column:
@@ -80,7 +122,7 @@ def train_classifier(examples: DataFrame, templates: DataFrame) -> PipelineModel
     Templates teach the families, each also with half of its n-grams missing in several ways, so
     that cut and reworded grants are known; ``examples`` (``grams``) teach what is no licence.
     """
-    taught = templates.select("family", F.explode(F.array("grams", *(_half("grams", side) for side in range(8)))).alias("grams")).unionByName(
+    taught = templates.select("family", F.explode(F.array("grams", *(_half("grams", side) for side in range(8)))).alias("grams")).where(F.size("grams") > 0).unionByName(
         examples.select(F.lit(NO_LICENCE).alias("family"), "grams"))
     # Only n-grams of templates are features: all others say nothing for a family.
     known = CountVectorizer(inputCol="grams", outputCol="features", binary=True, minDF=1, vocabSize=1 << 16).fit(templates)
@@ -89,30 +131,33 @@ def train_classifier(examples: DataFrame, templates: DataFrame) -> PipelineModel
 
 
 def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", templates: dict[str, tuple[str, ...]] | None = None,
-                  example_docs: int = 200, lost: float = 0.01, least_shared: float = 0.6) -> DataFrame:
-    """Paragraphs that grant a licence: ``id_col``, ``paragraph`` (its line, from 0), ``text``, ``family``, ``probability``.
-
-    A paragraph is a line of the text. A classifier over its words and word pairs names the likeliest
-    family. It counts as unknown, and is left out, if that family's probability is below a threshold,
-    or if no template of the family shares at least ``least_shared`` of all n-grams of both. The
-    threshold is calibrated on templates with half of their n-grams missing: all but the share
-    ``lost`` of them reach it. What is no licence is learnt from the lines of at most
-    ``example_docs`` documents, the first by hash, that share no word pair with a template.
+                  example_docs: int = 200, lost: float = 0.01, least_shared: float = 0.6, hints: str = HINTS) -> DataFrame:
+    """Paragraphs that grant a licence: ``id_col``, ``paragraph`` (its first line, from 0), ``text``, ``family``, ``probability``.
+
+    A paragraph is a line of the text, or several if it is wrapped. It may name several families and
+    then gives a row for each. A family counts if the paragraph, however long, holds at least
+    ``least_shared`` of the runs of three words of one of its templates, among them one that no other
+    family has, and if a classifier finds it the likeliest by the runs that they share, with a probability above a threshold. The
+    threshold is calibrated on templates with half of their runs missing: all but the share ``lost``
+    of them reach it. What is no licence is learnt from the lines of at most ``example_docs``
+    documents, the first by hash, that share no run with a template. Only paragraphs that match
+    ``hints`` are compared, so templates of other licences may need other hints.
 
     Null and empty texts have no such paragraph. Rows with a null id are scanned too. Repeated
     rows give repeated paragraphs.
     """
     known = template_table(docs.sparkSession, templates or TEMPLATES)
     templates_of = {f: [row["grams"] for row in rows] for f, rows in groupby(known.orderBy("family").collect(), lambda row: row["family"])}
-    pairs = sorted({g for several in templates_of.values() for grams in several for g in grams if " " in g})
-    shares_pair = F.arrays_overlap("grams", F.array(*map(F.lit, pairs)))
+    runs_of = {f: sorted({g for grams in several for g in grams}) for f, several in templates_of.items()}
+
+    families_of = Counter(g for runs in runs_of.values() for g in runs)
 
-    def paragraphs(rows: DataFrame) -> DataFrame:
-        lines = rows.select(F.col(id_col).alias("_id"), F.posexplode(F.split(F.col(text_col).cast("string"), "\n")).alias("paragraph", "text"))
-        return lines.withColumn("grams", word_grams(F.col("text")))
+    def literal(grams: list[str]) -> Column:
+        return F.array(*map(F.lit, grams))
 
     first = docs.select(id_col, text_col).orderBy(F.xxhash64(id_col), id_col).limit(example_docs)
-    examples = paragraphs(first).where(~shares_pair & (F.size("grams") > 0))
+    lines = with_grams(first.select(F.explode(F.split(F.col(text_col).cast("string"), "\n")).alias("text")))
+    examples = lines.where(~F.arrays_overlap("grams", literal(sorted({g for runs in runs_of.values() for g in runs}))) & (F.size("grams") > 0))
     labels, *stages = train_classifier(examples, known).stages
 
     def classified(rows: DataFrame) -> DataFrame:
@@ -120,14 +165,21 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         named = [F.struct(odds[i].alias("p"), F.lit(f).alias("family")) for i, f in enumerate(labels.labels) if f != NO_LICENCE]
         return reduce(lambda df, stage: stage.transform(df), stages, rows).withColumn("_best", F.array_max(F.array(*named)))
 
-    halves = known.select(F.explode(F.array(*[_half("grams", s) for s in (100, 101)])).alias("grams"))
+    halves = known.select(F.explode(F.array(*[_half("grams", s) for s in (100, 101)])).alias("grams")).where(F.size("grams") > 0)
     threshold = classified(halves).agg(F.percentile("_best.p", F.lit(lost))).first()[0]
-    # A template confirms only lines that share most of its n-grams, so others needn't be classified.
-    likely = classified(paragraphs(docs).where(shares_pair)).where(F.col("_best.p") >= threshold)
-    shared = [F.when(F.col("_best.family") == f, F.size(F.array_intersect("grams", g)) / F.size(F.array_union("grams", g)))
-              for f, several in templates_of.items() for g in (F.array(*map(F.lit, grams)) for grams in several)]
-    return likely.where(F.greatest(*shared, F.lit(0.0)) >= least_shared).select(
-        F.col("_id").alias(id_col), "paragraph", "text", F.col("_best.family").alias("family"), F.col("_best.p").alias("probability"))
+    hinted = docs.where(F.col(text_col).cast("string").rlike(hints)).select(F.col(id_col).alias("_id"), F.split(F.col(text_col).cast("string"), "\n").alias("_lines"))
+    paragraphs = with_grams(hinted.select("_id", F.inline(hinted_paragraphs(F.col("_lines"), hints))))
+
+    def holds(template: list[str]) -> Column:
+        own = [g for g in template if families_of[g] == 1]
+        return (F.size(F.array_intersect("grams", literal(template))) >= least_shared * len(template)) & F.arrays_overlap("grams", literal(own))
+
+    shared = [F.when(reduce(or_, [holds(g) for g in several if any(families_of[x] == 1 for x in g)], F.lit(False)),
+                     F.struct(F.lit(f).alias("family"), F.array_intersect("grams", literal(runs_of[f])).alias("grams")))
+              for f, several in templates_of.items()]
+    confirmed = paragraphs.select("_id", "paragraph", "text", F.inline(F.array_compact(F.array(*shared))))
+    return classified(confirmed).where((F.col("_best.p") >= threshold) & (F.col("_best.family") == F.col("family"))).select(
+        F.col("_id").alias(id_col), "paragraph", "text", "family", F.col("_best.p").alias("probability"))
 
 
 def document_licences(spark: SparkSession, root: str) -> DataFrame:

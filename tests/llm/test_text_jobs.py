@@ -142,6 +142,23 @@ def test_licence_grants_are_found_and_talk_of_licences_is_not(spark, odd_docs, n
     assert scan_licences(odd_docs).count() == 0 and scan_licences(no_docs).count() == 0
 
 
+def test_usual_licence_wordings_are_found_wherever_they_stand(spark):
+    """Texts made up around the usual notices: long, wrapped, within prose, and two in one."""
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "
+           "\"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, "
+           "distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so.")
+    gpl = ("Tool.\n\n# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n"
+           "# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.\nBye.")
+    prose = "We walked along the river and spoke of many things. " * 50
+    texts = [mit, "Copyright 2020 Jane Doe. Released under the MIT License.", gpl, f"{prose}This text is available under the MIT license. {prose}",
+             "This project is licensed under the MIT License - see the LICENSE.md file for details.",
+             "Dual-licensed: use it under the MIT license or under the Apache License, Version 2.0.",
+             "The MIT license is short. People under the age of ten need no licence.", "Released under the Artistic License."]
+    found = scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["paragraph"], r["family"]) for r in found) == [
+        (0, 0, "mit"), (1, 0, "mit"), (2, 2, "gpl"), (3, 0, "mit"), (4, 0, "mit"), (5, 0, "apache"), (5, 0, "mit")]
+
+
 def test_windows_differ_by_order():
     a = np.arange(1, 6, dtype=np.uint64)
     assert tb.windows(a, 5)[0] != tb.windows(a[::-1], 5)[0] and len(tb.windows(a, 6)) == 0
