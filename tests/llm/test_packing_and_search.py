@@ -116,3 +116,12 @@ def test_copies_and_recurring_headings_stay_in_their_articles(spark):
     found = {r["page_id"]: r["text"] for r in extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found == {i: ("" if i >= 200 else "Ingredients\n") + ("Copied." if i < 100 or 200 <= i < 300 else f"Unique {i}.") + ("" if i >= 200 else "\nMethod")
                      for i, _, _ in rows}
+
+
+def test_wrappers_named_after_a_sidebar_keep_their_articles(spark):
+    """Made-up pages of three sites, each with its own kind of wrapper."""
+    wrappers = ['<div class="content-sidebar-wrap"><main><p>{0}</p></main></div>', '<div class="widget"><article><p>{0}</p></article></div>',
+                '<div class="elementor-widget-container"><p>{0}</p></div><div class="site-footer">Imprint</div>']
+    rows = [(100 * k + i, f"http://s{k}.example/", wrapper.format(f"Text {i}.") + f'<div class="ad">Buy {i}!</div>') for k, wrapper in enumerate(wrappers) for i in range(30)]
+    found = {r["page_id"]: r["text"] for r in extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Text {i % 100}." for i, _, _ in rows}
