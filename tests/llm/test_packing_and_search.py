@@ -125,3 +125,10 @@ def test_wrappers_named_after_a_sidebar_keep_their_articles(spark):
     rows = [(100 * k + i, f"http://s{k}.example/", wrapper.format(f"Text {i}.") + f'<div class="ad">Buy {i}!</div>') for k, wrapper in enumerate(wrappers) for i in range(30)]
     found = {r["page_id"]: r["text"] for r in extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found == {i: f"Text {i % 100}." for i, _, _ in rows}
+
+
+@pytest.mark.parametrize("html", [
+    "<html><head><title>t</title><meta charset=utf-8><style>p{}</style><body><p>a</p><p>b</p>", "<head><title>t</title><p>a<p>b", "<p>a</p><svg viewBox='0 0 1 1'/><p>b</p>",
+    "<p>a</p><iframe src='x' /><p>b</p><iframe>c</iframe>", "<p>a</p><button><p>b</p><button>c</button>", "<p>a</p><svg><svg>c</svg>d</svg><p>b</p><script>c"])
+def test_hidden_elements_without_end_tags_hide_nothing_else(html):
+    assert [text for _, _, text in page_blocks(html)] == ["a", "b"]
