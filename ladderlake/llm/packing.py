@@ -22,16 +22,18 @@ from ladderlake.session import table_path
 
 #: How this vocabulary splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Tokens of this vocabulary that no merge gives: wherever a text holds the name, it stands for the id.
+ADDED = {"<|endoftext|>": 50256}
 #: Rows given back to Spark at a time.
 PIECES = 4096
 
 
 @cache
 def byte_encoding(path: str) -> tiktoken.Encoding:
-    """The byte-level vocabulary of a rank file; names of special tokens in a text are ordinary text."""
+    """The byte-level vocabulary of a rank file, with the added tokens."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=ADDED)
 
 
 class Packer:
@@ -126,7 +128,7 @@ def pack_documents(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text
         for batch in batches:
             types = [batch.schema.field(0).type, pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
             for document, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.array(encoding.encode_ordinary(text.as_py() or ""), np.uint32)
+                ids = np.array(encoding.encode(text.as_py() or "", allowed_special="all"), np.uint32)
                 packer.add(document, np.concatenate([ids, end]))
                 if len(packer.full) > PIECES:
                     yield from flush(PIECES)

@@ -22,17 +22,15 @@ needs_tokenizers = pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR is n
 
 
 def tokenizer() -> Tokenizer:
-    found = Tokenizer.from_file(os.path.join(TOKENIZERS, "byte_bpe_50k.json"))
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(os.path.join(TOKENIZERS, "byte_bpe_50k.json"))
 
 
 @needs_tokenizers
 @settings(max_examples=300, deadline=None)
-@given(st.text(max_size=40))
+@given(st.lists(st.text(max_size=40) | st.just("<|endoftext|>"), max_size=4).map("".join))
 def test_rank_file_gives_the_tokenizers_ids(text):
     ranks = byte_encoding(os.path.join(TOKENIZERS, "byte_bpe_50k.tiktoken"))
-    assert ranks.encode_ordinary(text) == tokenizer().encode(text, add_special_tokens=False).ids
+    assert ranks.encode(text, allowed_special="all") == tokenizer().encode(text, add_special_tokens=False).ids
 
 
 @needs_tokenizers
@@ -40,7 +38,8 @@ def test_packed_pieces_rebuild_every_document(spark, odd_docs, no_docs):
     ranks = os.path.join(TOKENIZERS, "byte_bpe_50k.tiktoken")
     docs = odd_docs.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(
         spark.range(100, 400).select(F.col("id").alias("doc_id"), F.repeat(F.lit("some words "), (F.col("id") * 7 % 900).cast("int")).alias("text"),
-                                     F.lit("en").alias("lang"), F.lit("s").alias("source"), F.lit(1).alias("size")))
+                                     F.lit("en").alias("lang"), F.lit("s").alias("source"), F.lit(1).alias("size"))).unionByName(
+        spark.createDataFrame([(400, "one  <|endoftext|>\n\ntwo<|endoftext|>", "en", "s", 1)], odd_docs.schema))
     pieces = pack_documents(docs, ranks).collect()
     documents, sequences, encode = defaultdict(list), defaultdict(list), tokenizer()
     for p in pieces:
