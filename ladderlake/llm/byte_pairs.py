@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderlake.llm.bytes import joined_bytes, row_blocks
-from ladderlake.llm.packing import SPLIT
 from ladderlake.session import table_path
 
+#: How these vocabularies split a text before they merge bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Bytes of text (or tokens) handled together, and bytes of words merged by one query.
 BLOCK, QUERY_BYTES = 1 << 21, 1 << 18
 #: Longer words are merged in pieces of this many bytes, which overlap by half.

@@ -6,34 +6,58 @@ open at a time, so memory doesn't grow with the data and nothing is shuffled.
 
 from __future__ import annotations
 
-import base64
 import os
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ladderlake.llm.byte_pairs import SPLIT, BytePairs, merge_table, read_ranks
 from ladderlake.session import table_path
 
-#: How this vocabulary splits a text before it merges bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Tokens of this vocabulary that no merge gives: wherever a text holds the name, it stands for the id.
 ADDED = {"<|endoftext|>": 50256}
 #: Rows given back to Spark at a time.
 PIECES = 4096
 
 
+#: White space that tiktoken, which steps back from its end, may find too long to split.
+LONG_GAP = regex.compile(r"\s{10000,}")
+
+
+class TextEncoder:
+    """Texts to ids, by the byte-level vocabulary of a rank file and the added tokens."""
+
+    def __init__(self, rank_file: str):
+        self.ranks = read_ranks(rank_file)
+        self.library = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=self.ranks, special_tokens=ADDED)
+
+    @cached_property
+    def pairs(self) -> BytePairs:
+        return BytePairs(self.ranks, merge_table(self.ranks))
+
+    def encode(self, text: str) -> list[int]:
+        ids, at = [], 0
+        for gap in LONG_GAP.finditer(text):
+            end = gap.end()
+            if end < len(text) and not text.startswith(tuple(ADDED), end):
+                end -= 1  # the last space belongs to the next word
+            ids += self.library.encode(text[at : gap.start()], allowed_special="all")
+            ids += self.pairs.encode(pa.array([text[gap.start() : end]]))[0].as_py()
+            at = end
+        return ids + self.library.encode(text[at:], allowed_special="all")
+
+
 @cache
-def byte_encoding(path: str) -> tiktoken.Encoding:
-    """The byte-level vocabulary of a rank file, with the added tokens."""
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=ADDED)
+def text_encoder(rank_file: str) -> TextEncoder:
+    """The encoder of a rank file, made once in each process."""
+    return TextEncoder(rank_file)
 
 
 class Packer:
@@ -108,7 +132,7 @@ def pack_documents(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text
     long as its input rows come in the same order.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_encoding(rank_file)
+        encoder = text_encoder(rank_file)
         packer, sequence = Packer(length, open_windows, least), TaskContext.get().partitionId() << 40
         end = np.array([end_id], np.uint32)
 
@@ -128,7 +152,7 @@ def pack_documents(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text
         for batch in batches:
             types = [batch.schema.field(0).type, pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
             for document, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.array(encoding.encode(text.as_py() or "", allowed_special="all"), np.uint32)
+                ids = np.array(encoder.encode(text.as_py() or ""), np.uint32)
                 packer.add(document, np.concatenate([ids, end]))
                 if len(packer.full) > PIECES:
                     yield from flush(PIECES)

@@ -11,8 +11,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ladderlake.llm.byte_pairs import BytePairs, decode_tokens, encode_texts, merge_table, read_ranks
-from ladderlake.llm.packing import SPLIT
+from ladderlake.llm.byte_pairs import SPLIT, BytePairs, decode_tokens, encode_texts, merge_table, read_ranks
 
 pytestmark = pytest.mark.skipif(not os.environ.get("TOKENIZER_DIR"), reason="TOKENIZER_DIR is not set")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections import defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
@@ -14,13 +15,19 @@ from tokenizers import Tokenizer
 
 from ladderlake.llm.html_text import extract_articles, page_blocks
 from ladderlake.llm.neighbours import nearest_neighbours
-from ladderlake.llm.packing import byte_encoding, pack_documents
+from ladderlake.llm.packing import TextEncoder, pack_documents
 from ladderlake.llm.url_filter import filter_urls
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR")
 needs_tokenizers = pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR is not set")
 
 
+@cache
+def encoder() -> TextEncoder:
+    return TextEncoder(os.path.join(TOKENIZERS, "byte_bpe_50k.tiktoken"))
+
+
+@cache
 def tokenizer() -> Tokenizer:
     return Tokenizer.from_file(os.path.join(TOKENIZERS, "byte_bpe_50k.json"))
 
@@ -29,14 +36,21 @@ def tokenizer() -> Tokenizer:
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.text(max_size=40) | st.just("<|endoftext|>"), max_size=4).map("".join))
 def test_rank_file_gives_the_tokenizers_ids(text):
-    ranks = byte_encoding(os.path.join(TOKENIZERS, "byte_bpe_50k.tiktoken"))
-    assert ranks.encode(text, allowed_special="all") == tokenizer().encode(text, add_special_tokens=False).ids
+    assert encoder().encode(text) == tokenizer().encode(text, add_special_tokens=False).ids
+
+
+@needs_tokenizers
+@pytest.mark.parametrize("gap", [" " * 1_000_000, "\n" * 1_000_000, " \t\r\n\u2003" * 20_000])
+@pytest.mark.parametrize("text", ["a{}b", "{}<|endoftext|>", "a {} ", "{}\u00e9{}1"])
+def test_texts_with_very_long_gaps_have_the_tokenizers_ids(gap, text):
+    assert encoder().encode(text.format(gap, gap)) == tokenizer().encode(text.format(gap, gap), add_special_tokens=False).ids
 
 
 @needs_tokenizers
 def test_packed_pieces_rebuild_every_document(spark, odd_docs, no_docs):
     ranks = os.path.join(TOKENIZERS, "byte_bpe_50k.tiktoken")
-    docs = odd_docs.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(
+    gaps = [(500, " " * 1_000_000 + "x", "en", "s", 1), (501, "\n" * 1_000_000, "en", "s", 1)]
+    docs = odd_docs.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(spark.createDataFrame(gaps, odd_docs.schema)).unionByName(
         spark.range(100, 400).select(F.col("id").alias("doc_id"), F.repeat(F.lit("some words "), (F.col("id") * 7 % 900).cast("int")).alias("text"),
                                      F.lit("en").alias("lang"), F.lit("s").alias("source"), F.lit(1).alias("size"))).unionByName(
         spark.createDataFrame([(400, "one  <|endoftext|>\n\ntwo<|endoftext|>", "en", "s", 1)], odd_docs.schema))
