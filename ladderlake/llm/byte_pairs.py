@@ -25,11 +25,11 @@ from ladderlake.session import table_path
 #: How these vocabularies split a text before they merge bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Bytes of text (or tokens) handled together, and bytes of words merged by one query.
-BLOCK, QUERY_BYTES = 1 << 21, 1 << 18
+BLOCK, QUERY_BYTES = 1 << 19, 1 << 17
 #: Longer words are merged in pieces of this many bytes, which overlap by half.
 PIECE = 128
 #: Distinct words remembered in a task.
-KNOWN = 300_000
+KNOWN = 100_000
 
 #: Each step contracts the leftmost pair of the lowest rank in every word that still has one. A word ends with the id -1.
 MERGE = """
