@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ladderlake import schemas as S
 from ladderlake.functions import date_from_key
-from ladderlake.operators.joins import materialize, store
-from ladderlake.plans.staging import stage_price_lines, stage_roster_from
+from ladderlake.operators.joins import materialize
+from ladderlake.plans.landing import price_rows
+from ladderlake.plans.staging import stage_price_lines, stage_roster_from, staged_price_lines
 from ladderlake.plans.star import (
     FCT_CHARACTERS_CTE,
     INVENTORY_USES_CTE,
@@ -32,10 +34,19 @@ from ladderlake.plans.star import (
     fct_characters_from_docs,
     fct_global_prices_from,
     fct_inventory_from,
+    item_uses_from,
     main_skill_by_day_from,
+    priced_uses,
 )
 from ladderlake.session import new_run_dir
-from ladderlake.sources.landed import LADDER_VERDICTS_SQL, accepted_documents, read_ladder_files, validate_landings
+from ladderlake.sources.landed import (
+    LADDER_VERDICTS_SQL,
+    accepted_documents,
+    current_lines,
+    read_ladder_files,
+    read_price_lines,
+    validate_landings,
+)
 
 # Characters that Spark escapes in partition folder names (as %XX), so paths match its writer.
 _ESCAPED = set('"#%\'*/:=?\\\x7f{[]^') | {chr(c) for c in range(0x20)}
@@ -130,22 +141,16 @@ def replace_days(rows: DataFrame, days: DataFrame, path: str) -> DataFrame:
     return days.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
-def refresh_documents(spark: SparkSession, root: str, path: str) -> tuple[DataFrame, DataFrame]:
-    """Bring the accepted documents stored at ``path`` up to date; returns them and the days that changed.
+def changed_days(current: DataFrame, record: str) -> DataFrame:
+    """The days (``league, date``) on which ``current`` and the landings recorded at ``record`` differ.
 
-    Days are compared by file and landing time, without bodies, so only the documents of changed
-    days are shuffled and written.
+    Both have ``league, date, file_name, landed_at``. A load records its landings when all of its
+    tables are written, so a load that stopped on the way is done again.
     """
-    ladder, key = read_ladder_files(spark, root), ["league", "date", "file_name", "landed_at"]
-    current = materialize(validate_landings(ladder).where(
-        F.col("is_current") & (F.col("reason") == "ok") & F.col("date").isNotNull()).select(key))
-    schema = accepted_documents(ladder).schema
-    stored = spark.read.schema(schema).parquet(path).select(key) if path_exists(spark, path) else current.limit(0)
-    changed = materialize(current.join(stored, key, "left_anti").unionByName(stored.join(current, key, "left_anti")).select("league", "date").distinct())
-    write_days(accepted_documents(ladder.join(changed, ["league", "date"], "left_semi")), path, ["league", "date"])
-    withdrawn = changed.join(current, ["league", "date"], "left_anti").collect()
-    clear_days(spark, path, schema, ["league", "date"], [tuple(r) for r in withdrawn])
-    return spark.read.schema(schema).parquet(path), changed
+    spark = current.sparkSession
+    loaded = spark.read.schema(current.schema).parquet(record) if path_exists(spark, record) else current.limit(0)
+    return materialize(current.join(loaded, current.columns, "left_anti").unionByName(loaded.join(current, current.columns, "left_anti")).select(
+        "league", "date").distinct())
 
 
 # ---------------------------------------------------------------- the daily transform
@@ -154,40 +159,103 @@ def refresh_documents(spark: SparkSession, root: str, path: str) -> tuple[DataFr
 PUBLISHED = ["dim_characters", "dim_items", "dim_date", "fct_characters", "fct_global_prices", "fct_inventory"]
 
 
-def publish_star_schema(spark: SparkSession, root: str, out: str, views: bool = False) -> DataFrame:
-    """Build and publish the star schema from the landed tables under ``root`` into ``out``.
+LANDING = ["league", "date", "file_name", "landed_at"]
+
 
-    Models run in dependency order. Accepted documents, the staged roster, the characters with
-    class and the staged price lines are stored and read by every model that needs them. Only days
-    with a new, corrected or withdrawn document are decoded again. The two incremental facts are
-    loaded by newer days, so a second run adds nothing. With ``views`` each published table is
-    also registered as a temporary view under its name.
+def load_star_schema(ladder: DataFrame, lines: DataFrame, out: str) -> None:
+    """Bring the star schema in ``out`` up to date with the landed documents and price lines.
+
+    Only days with a new, corrected or withdrawn file are decoded and written again, however old
+    they are. An older day of the inventory also is when the item dimension has got or lost a row
+    for an item worn that day. So the tables equal a build from nothing over the same landings.
+
+    ``ladder`` and ``lines`` are as ``read_ladder_files`` and ``read_price_lines`` give them.
     """
-    docs, changed = refresh_documents(spark, root, f"{out}/_documents")
-    fresh = docs.join(changed, ["league", "date"], "left_semi")
-    roster = replace_days(stage_roster_from(fresh), changed, f"{out}/stage_roster")
-    characters = replace_days(characters_with_class_from(fresh), changed, f"{out}/characters_with_class")
-    staged = store(stage_price_lines(spark, root), f"{out}/stage_price_lines")
+    spark = ladder.sparkSession
+    # Bodies are checked row by row and left out of the shuffle.
+    files = materialize(validate_landings(ladder).where(F.col("is_current") & (F.col("reason") == "ok") & F.col("date").isNotNull()).select(LANDING))
+    days = changed_days(files, f"{out}/_loaded_documents")
+    docs = materialize(accepted_documents(ladder.join(days, ["league", "date"], "left_semi")))
+    roster = replace_days(stage_roster_from(docs), days, f"{out}/stage_roster")
+    characters = replace_days(characters_with_class_from(docs), days, f"{out}/characters_with_class")
+    main = replace_days(main_skill_by_day_from(docs), days, f"{out}/main_skill_by_day")
+    uses = replace_days(item_uses_from(docs), days, f"{out}/item_uses")
+
+    lines = lines.where(F.col("feed").isin(S.MODELLED_FEEDS) & F.col("date").isNotNull())
+    price_files = materialize(lines.groupBy("league", "date", "file_name").agg(F.max("landed_at").alias("landed_at")))
+    price_days = changed_days(price_files, f"{out}/_loaded_prices")
+    landed = price_rows(current_lines(lines.join(price_days, ["league", "date"], "left_semi")))
+    staged = replace_days(staged_price_lines(landed), price_days, f"{out}/stage_price_lines")
+
     dim_characters_from(roster).write.mode("overwrite").parquet(f"{out}/dim_characters")
     dim_items_from(staged).write.mode("overwrite").parquet(f"{out}/dim_items")
-    dates = docs.select(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
-    start, days = calendar_span(dates["lo"], dates["hi"])
-    dim_date_from(spark, start, days).write.mode("overwrite").parquet(f"{out}/dim_date")
-    fct_global_prices_from(staged).write.mode("overwrite").parquet(f"{out}/fct_global_prices")
-    main = load_newer_days(spark, lambda f: main_skill_by_day_from(docs if f is None else f(docs)), f"{out}/main_skill_by_day", "date")
-    fact = fct_characters_from(*(rows.join(changed, ["league", "date"], "left_semi") for rows in (characters, main)))
-    replace_days(fact.withColumn("date", date_from_key("date_id")), changed, f"{out}/fct_characters")
-    items = spark.read.parquet(f"{out}/dim_items")
-    load_newer_days(spark, lambda f: fct_inventory_from(docs if f is None else f(docs), items),
-                    f"{out}/fct_inventory", "date_id")
+    span = files.agg(F.min("date").alias("first"), F.max("date").alias("last")).first()
+    dim_date_from(spark, *calendar_span(span["first"], span["last"])).write.mode("overwrite").parquet(f"{out}/dim_date")
+
+    def of_days(rows: DataFrame, which: DataFrame) -> DataFrame:
+        return rows.join(which, ["league", "date"], "left_semi")
+
+    def replace_fact(fact: DataFrame, which: DataFrame, table: str) -> None:
+        replace_days(fact.withColumn("date", date_from_key("date_id")), which, f"{out}/{table}")
+
+    replace_fact(fct_global_prices_from(of_days(staged, price_days)), price_days, "fct_global_prices")
+    replace_fact(fct_characters_from(of_days(characters, days), of_days(main, days)), days, "fct_characters")
+    items, known = spark.read.parquet(f"{out}/dim_items"), f"{out}/_loaded_items"
+    slots = materialize(items.where("item_name is not null").groupBy("item_name").count())
+    before = spark.read.schema(slots.schema).parquet(known) if path_exists(spark, known) else slots.limit(0)
+    moved = slots.join(before, slots.columns, "left_anti").unionByName(before.join(slots, slots.columns, "left_anti"))
+    item_days = materialize(uses.join(moved, "item_name", "left_semi").select("league", "date").unionByName(days).distinct())
+    replace_fact(priced_uses(of_days(uses, item_days), items), item_days, "fct_inventory")
+
+    for rows, record in ((files, "documents"), (price_files, "prices"), (slots, "items")):
+        rows.write.mode("overwrite").parquet(f"{out}/_loaded_{record}")
+
+
+def publish_star_schema(spark: SparkSession, root: str, out: str, views: bool = False) -> DataFrame:
+    """Publish the star schema of the landed tables under ``root`` into ``out``; returns each table's number of rows.
+
+    See :func:`load_star_schema`. With ``views`` each published table is also registered as a
+    temporary view under its name.
+    """
+    load_star_schema(read_ladder_files(spark, root), read_price_lines(spark, root), out)
     if views:
         for t in PUBLISHED:
             spark.read.parquet(f"{out}/{t}").createOrReplaceTempView(t)
     counts = [spark.read.parquet(f"{out}/{t}").select(F.lit(t).alias("table_name")) for t in PUBLISHED]
-    union = counts[0]
-    for c in counts[1:]:
-        union = union.unionByName(c)
-    return union.groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
+    return reduce(DataFrame.unionByName, counts).groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def fact_days(spark: SparkSession, out: str) -> DataFrame:
+    """``table_name, league, date_id, rows, content`` of each day in the three published facts.
+
+    ``content`` is equal for equal rows in any order: two sums of row hashes.
+    """
+    def of_table(table: str) -> DataFrame:
+        fact = spark.read.parquet(f"{out}/{table}").drop("date")
+        hashes = [F.sum(F.xxhash64(F.lit(seed), *sorted(fact.columns)).cast("decimal(20,0)")) for seed in (1, 2)]
+        return fact.groupBy("league", "date_id").agg(F.count("*").alias("rows"), F.array(*hashes).alias("content")).select(
+            F.lit(table).alias("table_name"), "*")
+
+    return reduce(DataFrame.unionByName, map(of_table, ["fct_characters", "fct_global_prices", "fct_inventory"]))
+
+
+def catch_up_star_schema(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """What late and corrected files change: a row for each fact and day, before and after they are loaded.
+
+    The star schema is first loaded from the files that landed on their own day, then brought up
+    to date with all others.
+    """
+    out = out or new_run_dir(spark, "catch-up")
+    ladder, lines = read_ladder_files(spark, root), read_price_lines(spark, root)
+    # Counted in microseconds from 1970, so that the session's time zone doesn't matter.
+    on_time = F.floor(F.unix_micros("landed_at") / 86_400_000_000) == F.unix_date("date")
+    load_star_schema(ladder.where(on_time), lines.where(on_time), out)
+    before = materialize(fact_days(spark, out)).withColumnsRenamed({"rows": "rows_before", "content": "_before"})
+    load_star_schema(ladder, lines, out)
+    after = materialize(fact_days(spark, out)).withColumnsRenamed({"rows": "rows_after", "content": "_after"})
+    return before.join(after, ["table_name", "league", "date_id"], "full").select(
+        "table_name", "league", "date_id", F.coalesce("rows_before", F.lit(0)).alias("rows_before"), F.coalesce("rows_after", F.lit(0)).alias("rows_after"),
+        (~F.col("_before").eqNullSafe(F.col("_after"))).alias("changed"))
 
 
 def build_star_schema(spark: SparkSession, root: str) -> DataFrame:

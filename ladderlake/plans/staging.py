@@ -331,9 +331,9 @@ def staged_price_lines(landed: DataFrame, price_scale: int = 0, keep: tuple[str,
     )
 
 
-def stage_price_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Typed lines of the seven modelled item feeds, prices as whole numbers."""
-    return staged_price_lines(land_price_feeds(spark, root, tuple(S.MODELLED_FEEDS)))
+def stage_price_lines(spark: SparkSession, root: str, price_scale: int = 0) -> DataFrame:
+    """Typed lines of the seven modelled item feeds, prices rounded to ``price_scale`` decimals."""
+    return staged_price_lines(land_price_feeds(spark, root, tuple(S.MODELLED_FEEDS)), price_scale)
 
 
 # DuckDB reference SQL for the decoders, built on the shared CTEs of the landed sources.

@@ -170,13 +170,21 @@ def fct_global_prices(spark: SparkSession, root: str) -> DataFrame:
     return fct_global_prices_from(stage_price_lines(spark, root))
 
 
-def fct_inventory_from(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Which character held which priced unique item each day.
+def item_uses_from(docs: DataFrame) -> DataFrame:
+    """``league, date, item_name, character_id``: unique items worn, priced or not.
 
-    Positions and item keys are resolved inside each document; the only join is with the item
-    dimension by exact name. A name priced in two slots fans out.
+    Positions and item keys are resolved inside each document.
     """
-    uses = resolved_use_rows(docs, "uniqueItemUse", "uniqueItems", {"item_name": "name"})
+    return resolved_use_rows(docs, "uniqueItemUse", "uniqueItems", {"item_name": "name"}).select(*DOC, "item_name", "character_id")
+
+
+def fct_inventory_from(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Which character held which priced unique item each day."""
+    return priced_uses(item_uses_from(docs), items)
+
+
+def priced_uses(uses: DataFrame, items: DataFrame) -> DataFrame:
+    """The uses whose item the dimension has, by exact name. A name priced in two slots fans out."""
     dim = items.select("item_name", "item_id").where(F.col("item_name").isNotNull())
     joined = uses.join(dim, "item_name")
     return joined.select("league", date_key("date").alias("date_id"), "item_id", "character_id")

@@ -70,8 +70,9 @@ def test_daily_transform_decodes_changed_days_only(spark, tables, tmp_path):
         {"body": F.lit("{"), "landed_at": F.lit(dt.datetime(2030, 1, 1))})
     _write_table(ladder.unionByName(broken), roots[1], "ladder_files")
     loads.publish_star_schema(spark, roots[0], out)
-    _, changed = loads.refresh_documents(spark, roots[0], f"{out}/_documents")
-    assert changed.count() == 0
+    before = loads.fact_days(spark, out).collect()
+    loads.publish_star_schema(spark, roots[0], out)
+    assert _rows(loads.fact_days(spark, out), ["table_name", "league", "date_id", "rows"]) == Counter(tuple(r)[:4] for r in before)
     for _ in range(2):
         loads.publish_star_schema(spark, roots[1], out)
         stored = spark.read.parquet(f"{out}/characters_with_class")
@@ -81,6 +82,51 @@ def test_daily_transform_decodes_changed_days_only(spark, tables, tmp_path):
         assert _rows(fact, CHARACTER_COLUMNS) == _rows(star.fct_characters(spark, roots[1]), CHARACTER_COLUMNS)
 
 
+STAR = {"dim_characters": star.dim_characters, "dim_items": star.dim_items, "dim_date": star.dim_date, "fct_characters": star.fct_characters,
+        "fct_global_prices": star.fct_global_prices, "fct_inventory": star.fct_inventory}
+
+
+def test_late_and_corrected_days_and_items_leave_the_star_schema_of_a_full_build(spark, tables, tmp_path):
+    """The second load brings a middle day, a correction and an item that was not priced before; views show the result."""
+    ladder, prices = _ladder(spark, tables), spark.read.parquet(f"{tables}/{FOLDER}/price_lines.parquet")
+    days = sorted({r.date for r in documents(spark, f"{tables}/{FOLDER}").select("date").collect()})
+    worn = star.fct_inventory(spark, f"{tables}/{FOLDER}").groupBy("item_id").count().orderBy(F.desc("count"), "item_id").first()["item_id"]
+    name = star.dim_items(spark, f"{tables}/{FOLDER}").where(F.col("item_id") == worn).first()["item_name"]
+    early, late, out = (str(tmp_path / x) for x in ("early", "late", "star"))
+    _write_table(ladder.where(file_date("file_name") != F.lit(days[2])), early, "ladder_files")
+    _write_table(prices.where((F.col("name") != name) & (file_date("file_name") != F.lit(days[4]))), early, "price_lines")
+    # Made up: one file is landed again later with the body of another day.
+    other = ladder.where(file_date("file_name") == F.lit(days[-1])).select("body").limit(1)
+    corrected = ladder.where(file_date("file_name") == F.lit(days[3])).limit(1).drop("body").crossJoin(other).withColumn(
+        "landed_at", F.lit(dt.datetime(2030, 1, 1))).select(ladder.columns)
+    _write_table(ladder.unionByName(corrected), late, "ladder_files")
+    # The item's lines come with a later landing of its files.
+    _write_table(prices.withColumn("landed_at", F.col("landed_at") + F.expr("INTERVAL 1 HOUR")), late, "price_lines")
+    loads.publish_star_schema(spark, early, out)
+    for _ in range(2):
+        loads.publish_star_schema(spark, late, out, views=True)
+        for table, build in STAR.items():
+            expected = build(spark, late)
+            assert _rows(spark.table(table), expected.columns) == _rows(expected, expected.columns), table
+
+
+def test_catch_up_reports_what_late_files_change(spark, tables, tmp_path):
+    root, early = f"{tables}/{FOLDER}", str(tmp_path / "early")
+    for name in ("ladder_files", "price_lines"):
+        rows = spark.read.parquet(f"{root}/{name}.parquet")
+        _write_table(rows.where(F.to_date("landed_at") == file_date("file_name")), early, name)
+    expected = {}
+    for table in ("fct_characters", "fct_global_prices", "fct_inventory"):
+        for i, folder in enumerate((early, root)):
+            rows = STAR[table](spark, folder)
+            for row, n in _rows(rows, rows.columns).items():
+                day = dict(zip(rows.columns, row))
+                expected.setdefault((table, day["league"], day["date_id"]), (Counter(), Counter()))[i][row] = n
+    found = {tuple(r)[:3]: tuple(r)[3:] for r in loads.catch_up_star_schema(spark, root).collect()}
+    assert found == {k: (a.total(), b.total(), a != b) for k, (a, b) in expected.items()}
+    assert {changed for *_, changed in found.values()} == {True, False}
+
+
 def test_backfill_then_replay_and_empty_day(spark, tables, tmp_path):
     root = f"{tables}/{FOLDER}"
     target = str(tmp_path / "fct_characters")
