@@ -72,9 +72,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
-def write_days(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Replace the partitions present in ``df`` and leave all others untouched."""
-    (df.repartition(*partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def write_days(df: DataFrame, path: str, partition_cols: list[str], order: tuple[str, ...] = ()) -> None:
+    """Replace the partitions present in ``df`` and leave all others untouched.
+
+    Rows are sorted by ``order`` in each file, so that readers can skip parts of it.
+    """
+    (df.repartition(*partition_cols).sortWithinPartitions(*partition_cols, *order).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
 
 
@@ -129,13 +132,13 @@ def load_fct_inventory(spark: SparkSession, root: str, target: str, items: DataF
                            "date_id", full_refresh)
 
 
-def replace_days(rows: DataFrame, days: DataFrame, path: str) -> DataFrame:
+def replace_days(rows: DataFrame, days: DataFrame, path: str, order: tuple[str, ...] = ()) -> DataFrame:
     """Replace the ``days`` (``league, date``) of a stored table by ``rows``; returns the whole table.
 
     A day without rows is emptied.
     """
     rows = materialize(rows)
-    write_days(rows, path, ["league", "date"])
+    write_days(rows, path, ["league", "date"], order)
     empty = days.select("league", "date").distinct().join(rows, ["league", "date"], "left_anti")
     clear_days(days.sparkSession, path, rows.schema, ["league", "date"], [tuple(r) for r in empty.collect()])
     return days.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
@@ -188,24 +191,24 @@ def load_star_schema(ladder: DataFrame, lines: DataFrame, out: str) -> None:
     staged = replace_days(staged_price_lines(landed), price_days, f"{out}/stage_price_lines")
 
     dim_characters_from(roster).write.mode("overwrite").parquet(f"{out}/dim_characters")
-    dim_items_from(staged).write.mode("overwrite").parquet(f"{out}/dim_items")
+    dim_items_from(staged).orderBy("item_name", "slot").write.mode("overwrite").parquet(f"{out}/dim_items")
     span = files.agg(F.min("date").alias("first"), F.max("date").alias("last")).first()
     dim_date_from(spark, *calendar_span(span["first"], span["last"])).write.mode("overwrite").parquet(f"{out}/dim_date")
 
     def of_days(rows: DataFrame, which: DataFrame) -> DataFrame:
         return rows.join(which, ["league", "date"], "left_semi")
 
-    def replace_fact(fact: DataFrame, which: DataFrame, table: str) -> None:
-        replace_days(fact.withColumn("date", date_from_key("date_id")), which, f"{out}/{table}")
+    def replace_fact(fact: DataFrame, which: DataFrame, table: str, order: str) -> None:
+        replace_days(fact.withColumn("date", date_from_key("date_id")), which, f"{out}/{table}", (order,))
 
-    replace_fact(fct_global_prices_from(of_days(staged, price_days)), price_days, "fct_global_prices")
-    replace_fact(fct_characters_from(of_days(characters, days), of_days(main, days)), days, "fct_characters")
+    replace_fact(fct_global_prices_from(of_days(staged, price_days)), price_days, "fct_global_prices", "item_id")
+    replace_fact(fct_characters_from(of_days(characters, days), of_days(main, days)), days, "fct_characters", "character_id")
     items, known = spark.read.parquet(f"{out}/dim_items"), f"{out}/_loaded_items"
     slots = materialize(items.where("item_name is not null").groupBy("item_name").count())
     before = spark.read.schema(slots.schema).parquet(known) if path_exists(spark, known) else slots.limit(0)
     moved = slots.join(before, slots.columns, "left_anti").unionByName(before.join(slots, slots.columns, "left_anti"))
     item_days = materialize(uses.join(moved, "item_name", "left_semi").select("league", "date").unionByName(days).distinct())
-    replace_fact(priced_uses(of_days(uses, item_days), items), item_days, "fct_inventory")
+    replace_fact(priced_uses(of_days(uses, item_days), items), item_days, "fct_inventory", "character_id")
 
     for rows, record in ((files, "documents"), (price_files, "prices"), (slots, "items")):
         rows.write.mode("overwrite").parquet(f"{out}/_loaded_{record}")

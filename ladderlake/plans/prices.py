@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from ladderlake import schemas as S
 from ladderlake.functions import date_from_key, date_key, surrogate_key, week_monday
-from ladderlake.operators.ranking import top_k
+from ladderlake.operators.ranking import top_k, top_one
 from ladderlake.plans.landing import land_currency_feeds, land_price_feeds
 from ladderlake.plans.staging import ROSTER_SQL, documents, holdings, resolved_use_rows, use_rows_cte
-from ladderlake.plans.star import HOLDINGS_SQL, item_links
+from ladderlake.plans.star import FCT_CHARACTERS_CTE, HOLDINGS_SQL, INVENTORY_USES_CTE, fct_characters, item_links
 from ladderlake.sources.landed import CURRENT_CURRENCY_LINES_SQL, CURRENT_PRICE_LINES_SQL
 
 SERIES = ["league", "item_id", "links", "variant"]
@@ -223,6 +223,24 @@ def build_cost_estimate(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def best_value_builds(spark: SparkSession, root: str) -> DataFrame:
+    """Builds that no other of their league and day beats in both gear cost and damage.
+
+    Only builds with known damage and a price for every item count. Of builds with one cost, only
+    those with the greatest damage can stay, and only if they do more than all cheaper ones.
+    """
+    complete = build_cost_estimate(spark, root).where(F.col("priced_items") == F.col("items")).select(
+        "league", "date_id", "character_id", F.round("total_chaos", 2).alias("cost"))
+    day = ["league", "date_id"]
+    characters = top_one(fct_characters(spark, root), [*day, "character_id"], [F.col("player_id")]).where(F.col("dps").isNotNull())
+    builds = characters.join(complete, [*day, "character_id"]).select(*day, "character_id", "class", "main_dps_skill", "cost", "dps")
+    by_cost = Window.partitionBy(*day).orderBy("cost")
+    most = builds.groupBy(*day, "cost").agg(F.max("dps").alias("dps")).withColumn(
+        "_cheaper", F.max("dps").over(by_cost.rowsBetween(Window.unboundedPreceding, -1)))
+    front = most.where(F.col("_cheaper").isNull() | (F.col("dps") > F.col("_cheaper"))).select(*day, "cost", "dps")
+    return builds.join(front, [*day, "cost", "dps"], "left_semi")
+
+
 def price_popularity_correlation(spark: SparkSession, root: str, min_days: int = 10) -> DataFrame:
     """Pearson correlation of an item's daily wearers with its daily mean price, per league."""
     docs = documents(spark, root)
@@ -395,7 +413,7 @@ SELECT league, item_id, links, variant, last_date, h::INT AS horizon, (last_date
        a + slope * date_diff('day', DATE '2024-01-01', last_date + h::INT) AS forecast, slope, n_obs
 FROM fits, range(1, 8) t(h) WHERE n_obs >= 5 AND distinct_t >= 2"""
 
-INVENTORY_VALUE_CTE = HOLDINGS_SQL + """,
+VALUED_CTE = """
 held AS (SELECT DISTINCT league, date, character_id, item_name FROM inventory_uses),
 cheapest AS (
     SELECT league, name AS item_name, date AS price_date, min(chaosValue) AS cheapest
@@ -411,6 +429,7 @@ valued AS (
          AND c.price_date BETWEEN h.date - 7 AND h.date
     GROUP BY ALL
 )"""
+INVENTORY_VALUE_CTE = HOLDINGS_SQL + "," + VALUED_CTE
 
 INVENTORY_VALUE_SQL = "WITH " + CURRENT_PRICE_LINES_SQL + "," + INVENTORY_VALUE_CTE + """
 SELECT league, (year(date) * 10000 + month(date) * 100 + day(date))::INT AS date_id, character_id, item_name,
@@ -423,6 +442,19 @@ SELECT league, (year(date) * 10000 + month(date) * 100 + day(date))::INT AS date
        first(item_name ORDER BY chaos_value DESC, item_name) FILTER (WHERE chaos_value IS NOT NULL) AS top_item
 FROM valued GROUP BY league, date, character_id"""
 
+BEST_VALUE_BUILDS_SQL = "WITH " + ",".join([FCT_CHARACTERS_CTE, CURRENT_PRICE_LINES_SQL, INVENTORY_USES_CTE, VALUED_CTE]) + """,
+costs AS (
+    SELECT league, date, character_id, round(sum(chaos_value), 2) AS cost FROM valued
+    GROUP BY league, date, character_id HAVING count(*) = count(chaos_value)
+),
+builds AS (
+    SELECT f.*, c.cost FROM fct f JOIN costs c USING (league, date, character_id)
+    QUALIFY row_number() OVER (PARTITION BY f.league, f.date, f.character_id ORDER BY f.player_id) = 1
+)
+SELECT league, date_id, character_id, class, main_dps_skill, cost, dps FROM builds b
+WHERE dps IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM builds o WHERE o.league = b.league AND o.date = b.date AND o.cost <= b.cost AND o.dps >= b.dps AND (o.cost < b.cost OR o.dps > b.dps))"""
+
 PRICE_POPULARITY_CORRELATION_SQL = "WITH " + CURRENT_PRICE_LINES_SQL + "," + HOLDINGS_SQL + """,
 held AS (SELECT DISTINCT league, date, character_id, item_name FROM inventory_uses),
 daily_price AS (
