@@ -22,35 +22,42 @@ def _hash(key: Column) -> Column:
     return F.struct(F.xxhash64(key).alias("a"), F.xxhash64(F.lit(1), key).alias("b"))
 
 
+def _without(lines: Column, lost: Column) -> Column:
+    """The lines whose positions ``lost``, an ascending array, doesn't hold; each line and position is looked at once."""
+    before = lambda i: F.coalesce(F.get(lost, i - 1), F.lit(-1))
+    flags = F.flatten(F.transform(lost, lambda at, i: F.concat(F.array_repeat(F.lit(False), at - before(i) - 1), F.array(F.lit(True)))))
+    return F.array_compact(F.zip_with(lines, flags, lambda line, gone: F.when(gone, F.lit(None)).otherwise(line)))
+
+
 def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_docs: int = 5,
                       min_chars: int = 40) -> DataFrame:
     """Drop lines found in at least ``min_docs`` documents, except in the largest id holding them.
 
     Lines are the text split at line feeds, compared by ``line_key``; keys shorter than
     ``min_chars`` always stay. Returns the rows and columns given, with ``text_col`` put together
-    again from the lines that stay, in order, plus ``n_lines`` and ``n_dropped``. A null text is
+    again from the lines that stay, by position, plus ``n_lines`` and ``n_dropped``. A null text is
     one empty line. Rows with the same id are one document: they count once and lose the same
     lines. Rows without an id count for nothing and stay whole. A column already called
-    ``n_lines`` or ``n_dropped`` is replaced.
+    ``n_lines`` or ``n_dropped`` is replaced; all others stay, whatever their names.
 
-    Only hashes of lines are shuffled to find the shared ones; texts move once, to meet the
-    hashes that their document loses.
+    Only hashes and positions of lines are shuffled to find the shared ones; texts move once, to
+    meet the positions that their document loses.
     """
     lines = F.split(F.coalesce(F.col(text_col), F.lit("")), "\n")
-    keys = F.filter(F.transform(lines, line_key), lambda k: F.char_length(k) >= min_chars)
-    held = materialize(docs.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).alias("_id"), F.explode(F.array_distinct(F.transform(keys, _hash))).alias("_line")))
+    # Texts with one id may differ, and so may the positions of their lines.
+    key = [F.col(id_col).alias("id"), F.xxhash64(text_col).alias("copy")]
+    keyed = F.transform(lines, lambda line, at: F.struct(at.alias("at"), line_key(line).alias("key")))
+    long = F.transform(F.filter(keyed, lambda x: F.char_length(x["key"]) >= min_chars), lambda x: F.struct(x["at"].alias("at"), _hash(x["key"]).alias("line")))
+    held = materialize(docs.where(F.col(id_col).isNotNull()).select(*key, F.inline(long)))
     # Stored, so that the join below shuffles both sides and Spark can split the commonest lines.
-    shared = materialize(held.groupBy("_line").agg(F.count_distinct("_id").alias("_n"), F.max("_id").alias("_keeper")).where(F.col("_n") >= min_docs))
-    lost = held.join(shared, "_line").where(F.col("_id") != F.col("_keeper")).groupBy("_id").agg(F.collect_set("_line").alias("_lost"))
-
-    joined = docs.join(lost, docs[id_col] == lost["_id"], "left")
-    kept = F.filter(lines, lambda x: (F.char_length(line_key(x)) < min_chars) | ~F.array_contains("_lost", _hash(line_key(x))))
-    kept = F.when(F.col("_lost").isNull(), lines).otherwise(kept)
-    return (joined.withColumn("_kept", kept)
-            .withColumns({"n_lines": F.size(lines).cast("long"), "n_dropped": (F.size(lines) - F.size("_kept")).cast("long")})
-            .withColumn(text_col, F.array_join("_kept", "\n"))
-            .drop("_id", "_lost", "_kept"))
+    shared = materialize(held.groupBy("line").agg(F.count_distinct("id").alias("n"), F.max("id").alias("keeper")).where(F.col("n") >= min_docs))
+    lost = held.join(shared, "line").where(F.col("id") != F.col("keeper")).groupBy("id", "copy").agg(F.sort_array(F.collect_set("at")).alias("lost"))
+
+    joined = docs.select(F.struct("*").alias("row"), lines.alias("lines"), *key).join(lost, ["id", "copy"], "left")
+    kept = F.when(F.col("lost").isNull(), F.col("lines")).otherwise(_without(F.col("lines"), F.col("lost")))
+    new = {text_col: F.array_join(kept, "\n"), "n_lines": F.size("lines").cast("long"), "n_dropped": F.coalesce(F.size("lost"), F.lit(0)).cast("long")}
+    same = {c: F.col("row").getField(c) for c in docs.columns}
+    return joined.select(*(column.alias(name) for name, column in (same | new).items()))
 
 
 def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -182,18 +182,17 @@ def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
 
 
 def calibrate(bins: pd.DataFrame, lost: float) -> float:
-    """The lowest score that rejects at most the share ``lost`` of good rows.
+    """The highest score that rejects as many bad rows as can be with at most the share ``lost`` of good ones.
 
-    ``bins``: good and bad rows by score in thousandths, rounded up. Without bad rows nothing
-    above the highest good score is rejected either, as then nothing says what is bad.
+    ``bins``: good and bad rows by score in thousandths, rounded up. Without bad rows nothing is
+    rejected, as then nothing says what is bad.
     """
     if not bins["bad"].sum():
         return 1.0
     bins = bins.sort_values("bin", ascending=False)
-    above = bins["good"].cumsum() - bins["good"]
-    # Rows above the threshold are rejected: those of all bins before this one.
-    allowed = bins[above <= lost * bins["good"].sum()]
-    return float(allowed["bin"].iloc[-1]) / 1000
+    # A threshold just below a bin rejects it and all bins before it.
+    allowed = bins[(bins["good"].cumsum() <= lost * bins["good"].sum()) & (bins["bad"] > 0)]
+    return float(allowed["bin"].iloc[-1] - 1) / 1000 if len(allowed) else 1.0
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -19,7 +20,7 @@ from ladderlake.llm.licenses import scan_licences
 from ladderlake.llm.line_dedup import drop_shared_lines
 from ladderlake.llm.mixing import mix_sources, repeat_taken
 from ladderlake.llm.ngram_join import link_similar
-from ladderlake.llm.quality import judge_quality, rule_statistics
+from ladderlake.llm.quality import calibrate, judge_quality, rule_statistics
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -67,6 +68,37 @@ def test_forest_rejects_junk_it_has_not_seen_and_keeps_prose(spark, tables, no_d
     assert {r["kept"] for r in judge_quality(odd_docs, labels.limit(0)).collect() if r["n_words"] < 50} == {False}
 
 
+def test_threshold_rejects_no_good_row_for_nothing():
+    bins = lambda *rows: pd.DataFrame(rows, columns=["bin", "good", "bad"])
+    assert 0.6 <= calibrate(bins((597, 10, 0), (600, 990, 0), (900, 0, 50)), 0.01) < 0.9
+    assert calibrate(bins((500, 985, 0), (600, 10, 40), (700, 5, 20), (800, 1, 9)), 0.01) == 0.699
+    assert calibrate(bins((500, 900, 0), (700, 100, 20)), 0.01) == calibrate(bins((500, 900, 0)), 0.01) == 1.0
+
+
+def test_shared_lines_match_brute_force(spark):
+    """Made-up documents with many shared lines, some of them several times in one."""
+    rng = random.Random(8)
+    pool = [f"{'shared line number' if i % 3 else 'short'} {i} " + "x" * (30 if i % 3 else 2) for i in range(60)]
+    made = {i: [rng.choice([str.upper, str, " {}\t".format])(rng.choice(pool)) for _ in range(rng.randint(0, 30))] for i in range(60)}
+    key = lambda line: line.strip(" \t\n\x0b\f\r").lower()
+    holders = defaultdict(set)
+    for i, lines in made.items():
+        for line in lines:
+            holders[key(line)].add(i)
+    gone = lambda i, line: len(key(line)) >= 40 and len(holders[key(line)]) >= 5 and i != max(holders[key(line)])
+    docs = spark.createDataFrame([(i, "\n".join(lines), 1, 2, 3) for i, lines in made.items()], "doc_id long, text string, id int, lost int, _kept int")
+    found = drop_shared_lines(docs)
+    assert found.columns == [*docs.columns, "n_lines", "n_dropped"]
+    assert {r["doc_id"]: (r["text"], r["n_dropped"], r["id"], r["lost"], r["_kept"]) for r in found.collect()} == {
+        i: ("\n".join(x for x in lines if not gone(i, x)), sum(gone(i, x) for x in lines), 1, 2, 3) for i, lines in made.items()}
+
+
+def test_documents_that_share_thousands_of_lines(spark):
+    text = "\n".join(f"A line of forty characters that is shared, {i}" for i in range(20_000))
+    docs = spark.range(6).select(F.col("id").alias("doc_id"), F.lit(text).alias("text"))
+    assert {r["doc_id"]: r["n_dropped"] for r in drop_shared_lines(docs).collect()} == dict.fromkeys(range(5), 20_000) | {5: 0}
+
+
 def test_shared_lines_stay_in_the_largest_id_only(spark, odd_docs, no_docs):
     line = "This line of forty characters is shared by many."
     texts = [f"a{i}\n  {line.upper() if i % 2 else line}\t\nb" for i in range(6)] + [line[:30]] * 6 + [f"{line}{i}" for i in range(6)]
