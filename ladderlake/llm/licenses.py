@@ -1,4 +1,4 @@
-"""Licence scans: paragraphs that grant a known licence, found by a classifier and a template check.
+"""Licence scans: a classifier looks for licence grants in every paragraph, and templates confirm what it finds.
 
 Everything runs on DataFrame functions and Spark ML, without Python code in the tasks.
 """
@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 from ladderlake.session import table_path
 
 NO_LICENCE = "none"
-#: What a paragraph must hold to be compared with the templates.
-HINTS = r"(?i)licen[cs]|hereby|redistribut|\bCC[ -]BY|\bA?L?GPL"
 #: Wordings and whole paragraphs by which works are put under a licence, by family; each has three words or more.
 TEMPLATES = {
     "mit": (
@@ -93,22 +91,21 @@ def template_table(spark: SparkSession, templates: dict[str, tuple[str, ...]]) -
     return with_grams(spark.createDataFrame(rows, "family string, text string")).select("family", F.array_distinct("grams").alias("grams"))
 
 
-def hinted_paragraphs(lines: Column, hints: str, reach: int = 40) -> Column:
-    """``paragraph, text`` of each paragraph with a hint; ``paragraph`` is its first line, from 0.
+def paragraphs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``_id, paragraph, text`` of every paragraph; ``paragraph`` is its first line, from 0.
 
     A line of 40 to 120 characters that doesn't end a sentence or a table row goes on in the next line,
-    unless that is blank. At most ``reach`` lines before and after a hint are joined to its line.
+    unless that has no letter or digit.
     """
-    def starts(i: Column) -> Column:
-        before = F.rtrim(F.get(lines, i - 1), F.lit(" \t\r"))
-        return (i <= 0) | (i >= F.size(lines)) | ~F.char_length(before).between(40, 120) | F.right(before, F.lit(1)).isin(*".!?:;|") | ~F.get(lines, i).rlike(r"[\p{L}\p{N}]")
+    def starts(line: Column, i: Column) -> Column:
+        before = F.rtrim(F.get("_lines", i - 1), F.lit(" \t\r"))
+        return (i == 0) | ~F.char_length(before).between(40, 120) | F.right(before, F.lit(1)).isin(*".!?:;|") | ~line.rlike(r"[\p{L}\p{N}]")
 
-    hits = F.filter(F.transform(lines, lambda line, i: F.when(line.rlike(hints), i)), lambda i: i.isNotNull())
-    first = F.array_distinct(F.transform(hits, lambda i: F.struct(
-        F.coalesce(F.array_max(F.filter(F.sequence(F.greatest(i - reach, F.lit(0)), i), starts)), F.greatest(i - reach, F.lit(0))).alias("first"),
-        F.coalesce(F.array_min(F.filter(F.sequence(i + 1, i + reach), starts)), i + reach).alias("end"))))
-    return F.transform(first, lambda p: F.struct(
-        p["first"].alias("paragraph"), F.array_join(F.slice(lines, p["first"] + 1, p["end"] - p["first"]), "\n").alias("text")))
+    lines = docs.select(F.col(id_col).alias("_id"), F.split(F.col(text_col).cast("string"), "\n").alias("_lines"))
+    started = lines.withColumn("_starts", F.array_compact(F.transform("_lines", lambda line, i: F.when(starts(line, i), i))))
+    end = lambda k: F.coalesce(F.get("_starts", k + 1), F.size("_lines"))
+    return started.select("_id", F.inline(F.transform("_starts", lambda first, k: F.struct(
+        first.alias("paragraph"), F.array_join(F.slice("_lines", first + 1, end(k) - first), "\n").alias("text")))))
 
 
 def _half(grams: str, side: int) -> Column:
@@ -131,55 +128,49 @@ def train_classifier(examples: DataFrame, templates: DataFrame) -> PipelineModel
 
 
 def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", templates: dict[str, tuple[str, ...]] | None = None,
-                  example_docs: int = 200, lost: float = 0.01, least_shared: float = 0.6, hints: str = HINTS) -> DataFrame:
+                  example_docs: int = 200, lost: float = 0.01, least_shared: float = 0.6) -> DataFrame:
     """Paragraphs that grant a licence: ``id_col``, ``paragraph`` (its first line, from 0), ``text``, ``family``, ``probability``.
 
-    A paragraph is a line of the text, or several if it is wrapped. It may name several families and
-    then gives a row for each. A family counts if the paragraph, however long, holds at least
-    ``least_shared`` of the runs of three words of one of its templates, among them one that no other
-    family has, and if a classifier finds it the likeliest by the runs that they share, with a probability above a threshold. The
-    threshold is calibrated on templates with half of their runs missing: all but the share ``lost``
-    of them reach it. What is no licence is learnt from the lines of at most ``example_docs``
-    documents, the first by hash, that share no run with a template. Only paragraphs that match
-    ``hints`` are compared, so templates of other licences may need other hints.
-
-    Null and empty texts have no such paragraph. Rows with a null id are scanned too. Repeated
-    rows give repeated paragraphs.
+    A paragraph is a line of the text, or several if it is wrapped. Every one is classified by its
+    runs of three words. ``probability`` is that of a family against no licence, so a paragraph that
+    names several families gives a row for each. Below a threshold a family is unknown. The threshold
+    is calibrated on wordings that the classifier hasn't seen, templates with half of their runs
+    missing: all but the share ``lost`` of them reach it. A family found is confirmed if the
+    paragraph, however long, holds at least ``least_shared`` of the runs of one of its templates,
+    among them one that no other family has.
+
+    What is no licence is learnt from the paragraphs of at most ``example_docs`` documents, the
+    first by hash, that no template confirms. Null and empty texts have no licence. Rows with a null
+    id are scanned too. Repeated rows give repeated paragraphs.
     """
     known = template_table(docs.sparkSession, templates or TEMPLATES)
     templates_of = {f: [row["grams"] for row in rows] for f, rows in groupby(known.orderBy("family").collect(), lambda row: row["family"])}
-    runs_of = {f: sorted({g for grams in several for g in grams}) for f, several in templates_of.items()}
+    families_of = Counter(g for several in templates_of.values() for g in {g for grams in several for g in grams})
 
-    families_of = Counter(g for runs in runs_of.values() for g in runs)
-
-    def literal(grams: list[str]) -> Column:
-        return F.array(*map(F.lit, grams))
+    def holds(template: list[str]) -> Column:
+        own = F.array(*[F.lit(g) for g in template if families_of[g] == 1])
+        return F.arrays_overlap("grams", own) & (F.size(F.array_intersect("grams", F.array(*map(F.lit, template)))) >= least_shared * len(template))
 
+    confirmed = {f: reduce(or_, [holds(g) for g in several if any(families_of[x] == 1 for x in g)], F.lit(False)) for f, several in templates_of.items()}
     first = docs.select(id_col, text_col).orderBy(F.xxhash64(id_col), id_col).limit(example_docs)
-    lines = with_grams(first.select(F.explode(F.split(F.col(text_col).cast("string"), "\n")).alias("text")))
-    examples = lines.where(~F.arrays_overlap("grams", literal(sorted({g for runs in runs_of.values() for g in runs}))) & (F.size("grams") > 0))
+    examples = with_grams(paragraphs(first, id_col, text_col)).where(~reduce(or_, confirmed.values()))
     labels, *stages = train_classifier(examples, known).stages
+    none = labels.labels.index(NO_LICENCE) if NO_LICENCE in labels.labels else None
 
     def classified(rows: DataFrame) -> DataFrame:
-        odds = vector_to_array("probability")
-        named = [F.struct(odds[i].alias("p"), F.lit(f).alias("family")) for i, f in enumerate(labels.labels) if f != NO_LICENCE]
-        return reduce(lambda df, stage: stage.transform(df), stages, rows).withColumn("_best", F.array_max(F.array(*named)))
-
-    halves = known.select(F.explode(F.array(*[_half("grams", s) for s in (100, 101)])).alias("grams")).where(F.size("grams") > 0)
-    threshold = classified(halves).agg(F.percentile("_best.p", F.lit(lost))).first()[0]
-    hinted = docs.where(F.col(text_col).cast("string").rlike(hints)).select(F.col(id_col).alias("_id"), F.split(F.col(text_col).cast("string"), "\n").alias("_lines"))
-    paragraphs = with_grams(hinted.select("_id", F.inline(hinted_paragraphs(F.col("_lines"), hints))))
-
-    def holds(template: list[str]) -> Column:
-        own = [g for g in template if families_of[g] == 1]
-        return (F.size(F.array_intersect("grams", literal(template))) >= least_shared * len(template)) & F.arrays_overlap("grams", literal(own))
-
-    shared = [F.when(reduce(or_, [holds(g) for g in several if any(families_of[x] == 1 for x in g)], F.lit(False)),
-                     F.struct(F.lit(f).alias("family"), F.array_intersect("grams", literal(runs_of[f])).alias("grams")))
-              for f, several in templates_of.items()]
-    confirmed = paragraphs.select("_id", "paragraph", "text", F.inline(F.array_compact(F.array(*shared))))
-    return classified(confirmed).where((F.col("_best.p") >= threshold) & (F.col("_best.family") == F.col("family"))).select(
-        F.col("_id").alias(id_col), "paragraph", "text", "family", F.col("_best.p").alias("probability"))
+        """Adds ``_odds``: the probability of each label against no licence."""
+        rows = reduce(lambda df, stage: stage.transform(df), stages, rows).withColumn("_p", vector_to_array("probability"))
+        return rows.withColumn("_odds", F.transform("_p", lambda p: p / (p + F.get("_p", F.lit(none)))) if none is not None else F.col("_p"))
+
+    def odds(family: str) -> Column:
+        return F.get("_odds", F.lit(labels.labels.index(family)))
+
+    halves = known.select("family", F.explode(F.array(*[_half("grams", s) for s in (100, 101)])).alias("grams")).where(F.size("grams") > 0)
+    own = reduce(lambda so_far, f: F.when(F.col("family") == f, odds(f)).otherwise(so_far), templates_of, F.lit(None))
+    threshold = classified(halves).agg(F.percentile(own, F.lit(lost))).first()[0]
+    found = F.array(*[F.when((odds(f) >= threshold) & holds_one, F.struct(F.lit(f).alias("family"), odds(f).alias("probability")))
+                      for f, holds_one in confirmed.items()])
+    return classified(with_grams(paragraphs(docs, id_col, text_col))).select(F.col("_id").alias(id_col), "paragraph", "text", F.inline(F.array_compact(found)))
 
 
 def document_licences(spark: SparkSession, root: str) -> DataFrame:

@@ -191,6 +191,17 @@ def test_usual_licence_wordings_are_found_wherever_they_stand(spark):
         (0, 0, "mit"), (1, 0, "mit"), (2, 2, "gpl"), (3, 0, "mit"), (4, 0, "mit"), (5, 0, "apache"), (5, 0, "mit")]
 
 
+def test_licences_in_other_wordings_and_whole_licence_texts(spark):
+    """Made-up notices in wordings that no template has, and a licence text whose one paragraph has 60 lines."""
+    long = "\n".join(["The software below was written by many people who are named in the file"] * 60)
+    texts = ["Feel free to copy this under the MIT license, which we like.", "All code here is distributed under the Apache License, Version 2.0, unless noted.",
+             "The parser may be used under the terms of the Mozilla Public License.", f"{long}\nand it is released under the MIT License.",
+             "MIT License\n\nCopyright (c) 2020 Jane Doe\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\nof this software and "
+             "associated documentation files (the \"Software\"), to deal\nin the Software without restriction.\n\nTHE SOFTWARE IS PROVIDED \"AS IS\"."]
+    found = scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["paragraph"], r["family"]) for r in found) == [(0, 0, "mit"), (1, 0, "apache"), (2, 0, "mpl"), (3, 0, "mit"), (4, 4, "mit")]
+
+
 def test_windows_differ_by_order():
     a = np.arange(1, 6, dtype=np.uint64)
     assert tb.windows(a, 5)[0] != tb.windows(a[::-1], 5)[0] and len(tb.windows(a, 6)) == 0
