@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 from collections import defaultdict
 from functools import cache
 
@@ -13,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ladderlake.llm.html_text import extract_articles, page_blocks
+from ladderlake.llm.html_text import _page_features, extract_articles, page_blocks
 from ladderlake.llm.neighbours import nearest_neighbours
 from ladderlake.llm.packing import TextEncoder, pack_documents
 from ladderlake.llm.url_filter import filter_urls
@@ -140,6 +141,22 @@ def test_wrappers_named_after_a_sidebar_keep_their_articles(spark):
     assert found == {i: f"Text {i % 100}." for i, _, _ in rows}
 
 
+def test_plain_menus_with_changing_entries_are_left_out(spark):
+    """Made-up pages without any telling tag; each shows other entries of the menu."""
+    entry = '<a href="/topic/{0}">Topic number {0}</a>'
+    page = "<body><div>{}</div><div><div><h1>About {}</h1><p>The text of page {}, number {}.</p></div></div>"
+    rows = [(i, "http://plain.example/", page.format(" ".join(entry.format((i * 7 + k * k) % 30) for k in range(5)), i, i, i)) for i in range(120)]
+    found = {r["page_id"]: r["text"] for r in extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"About {i}\nThe text of page {i}, number {i}." for i in range(120)}
+
+
+@pytest.mark.parametrize("html, blocks", [("<div>" + "<p>a</p>" * 100_000, 100_000), ("<div>a" * 50_000, 50_000), ("<ul><li>a<div>" * 30_000 + "</li></b>" * 30_000, 30_000)])
+def test_long_and_deep_pages_take_little_time(html, blocks):
+    start = time.process_time()
+    found = page_blocks(html)
+    assert len(found) == blocks and len(_page_features(found)) and time.process_time() - start < 20
+
+
 @pytest.mark.parametrize("html", [
     "<html><head><title>t</title><meta charset=utf-8><style>p{}</style><body><p>a</p><p>b</p>", "<head><title>t</title><p>a<p>b", "<p>a</p><svg viewBox='0 0 1 1'/><p>b</p>",
     "<p>a</p><iframe src='x' /><p>b</p><iframe>c</iframe>", "<p>a</p><button><p>b</p><button>c</button>", "<p>a</p><svg><svg>c</svg>d</svg><p>b</p><script>c"])
