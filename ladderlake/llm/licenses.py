@@ -17,6 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ladderlake.operators.joins import materialize
 from ladderlake.session import table_path
 
 NO_LICENCE = "none"
@@ -152,7 +153,8 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         return F.arrays_overlap("grams", own) & (F.size(F.array_intersect("grams", F.array(*map(F.lit, template)))) >= least_shared * len(template))
 
     confirmed = {f: reduce(or_, [holds(g) for g in several if any(families_of[x] == 1 for x in g)], F.lit(False)) for f, several in templates_of.items()}
-    first = docs.select(id_col, text_col).orderBy(F.xxhash64(id_col), id_col).limit(example_docs)
+    # Stored, as the training reads them many times.
+    first = materialize(docs.select(id_col, text_col).orderBy(F.xxhash64(id_col), id_col).limit(example_docs))
     examples = with_grams(paragraphs(first, id_col, text_col)).where(~reduce(or_, confirmed.values()))
     labels, *stages = train_classifier(examples, known).stages
     none = labels.labels.index(NO_LICENCE) if NO_LICENCE in labels.labels else None
