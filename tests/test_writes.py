@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 
 from ladderlake import schemas as S
+from ladderlake.operators.joins import read_partitions, store
 from ladderlake.plans import landing, marts, prices, publish, staging, star
 from tests.compare import assert_equal_rows
 
@@ -108,3 +109,27 @@ def test_published_tables_hold_the_rows_and_reruns_add_none(spark, tables, tmp_p
     assert again.dtypes == expected.dtypes
     assert_equal_rows(again.collect(), expected.collect())
     assert spark.read.parquet(f"{tmp_path}/{table}").count() == again.count()
+
+
+def test_stored_partitions_are_listed_in_one_job(spark, tmp_path):
+    rows = spark.sql("""SELECT concat('feed', f) AS feed, concat('league', l) AS league, date_add(DATE '2024-01-01', int(d)) AS date, 1 AS n
+                        FROM range(2) a(f), range(2) b(l), range(3) c(d)""")
+    threshold = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+    usual = spark.conf.get(threshold)
+    spark.conf.set(threshold, "2")
+    try:
+        store(rows, str(tmp_path / "t"), "feed", "league", "date")
+        spark.sparkContext.setJobGroup("listing", "read the stored partitions")
+        stored = read_partitions(spark, rows.schema, str(tmp_path / "t"), "feed", "league", "date").select(rows.columns)
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("listing")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.set(threshold, usual)
+    assert len(jobs) == 1
+    assert _rows(stored) == _rows(rows)
+
+
+def test_a_table_without_rows_is_stored_and_read(spark, tmp_path):
+    nothing = spark.createDataFrame([], "league string, date date, n int")
+    assert store(nothing, str(tmp_path / "t"), "league", "date").collect() == []
+    assert store(nothing, str(tmp_path / "t"), "league", "date").columns == ["league", "date", "n"]
