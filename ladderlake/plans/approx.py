@@ -1,6 +1,6 @@
 """Approximate aggregates for histories too large for exact distinct counts or quantiles.
 
-Both sketches merge map-side: HyperLogLog++ for distinct counts and the Greenwald-Khanna summary
+Both sketches merge map-side: HyperLogLog for distinct counts and the Greenwald-Khanna summary
 behind ``percentile_approx``, so no group's values are ever gathered in one task.
 """
 
@@ -15,18 +15,19 @@ from ladderlake.plans.marts import attribute_values
 from ladderlake.plans.staging import documents, resolved_use_rows
 from ladderlake.plans.star import fct_characters
 
-# Relative standard deviation of the distinct-count sketch, and the quantile sketch's accuracy
-# (its rank error is at most n / accuracy).
-DISTINCT_RSD = 0.01
+# Registers of the distinct-count sketch as a power of two (its relative standard deviation is below
+# 0.01), and the quantile sketch's accuracy (its rank error is at most n / accuracy).
+DISTINCT_REGISTERS = 14
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_item_users(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct wearers of each unique item per league and day."""
-    # A sketch counts a repeated wearer once, so the rows needn't be made distinct first.
+    # A sketch counts a repeated wearer once, so the rows needn't be made distinct first. It grows with
+    # its wearers, as most items have few: one with all registers from the start takes 13 KB an item and day.
     held = resolved_use_rows(documents(spark, root), "uniqueItemUse", "uniqueItems", {"item_name": "name"})
     return held.groupBy("league", "date", "item_name").agg(
-        F.approx_count_distinct("character_id", DISTINCT_RSD).cast("double").alias("users_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("character_id", DISTINCT_REGISTERS)).cast("double").alias("users_estimate")
     ).select("league", date_key("date").alias("date_id"), "item_name", "users_estimate")
 
 

@@ -22,6 +22,13 @@ def test_item_users_within_bound(spark, tables):
         assert abs(got[key] - n) <= max(2, 0.05 * n)
 
 
+def test_item_users_are_counted_in_sketches_that_grow(spark, tables, capsys):
+    approx.approx_item_users(spark, f"{tables}/{FOLDER}").explain()
+    plan = capsys.readouterr().out
+    assert "hll_sketch_agg" in plan
+    assert "approx_count_distinct" not in plan
+
+
 def _rank_ok(values, estimate, q):
     values = sorted(values)
     n = len(values)
