@@ -1,18 +1,18 @@
 """Byte-level BPE: texts become token ids, and token ids become texts again.
 
-A text is split into words, and each word starts as one token per byte. A recursive query in
-DuckDB, run on the words of one batch inside a Spark task, joins neighbouring tokens with the
-table of merges and contracts each word's pair of the lowest rank until none is left. Each
-distinct word is merged once. An ordered aggregation puts the tokens' bytes together again.
+A text is split into words, and each word starts as one token per byte. Each step contracts the pairs
+of the lowest rank in every word that still has one, for all new words of a block at once. A word is
+merged once and then remembered.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain, islice
 
-import duckdb
 import numpy as np
 import pyarrow as pa
 import regex
@@ -24,35 +24,15 @@ from ladderlake.session import table_path
 
 #: How these vocabularies split a text before they merge bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Bytes of text (or tokens) handled together, and bytes of words merged by one query.
-BLOCK, QUERY_BYTES = 1 << 19, 1 << 17
+#: Bytes of text and ids handled together, and bytes of words merged together.
+BLOCK, IDS, MERGE_BYTES = 1 << 19, 1 << 16, 1 << 17
 #: Longer words are merged in pieces of this many bytes, which overlap by half.
 PIECE = 128
-#: Distinct words remembered in a task.
+#: Distinct words after which a task forgets those it has merged.
 KNOWN = 100_000
 
-#: Each step contracts the leftmost pair of the lowest rank in every word that still has one. A word ends with the id -1.
-MERGE = """
-WITH RECURSIVE tokens(step, word, pos, id) AS (
-    SELECT 0, word, pos, id FROM bytes
-    UNION ALL (
-    WITH followed AS (SELECT *, lead(id) OVER (ORDER BY pos) AS next FROM tokens),
-    pairs AS (SELECT step, word, pos, id, merged FROM followed LEFT JOIN merges ON id = first AND next = second),
-    lowest AS (SELECT word, min(merged::BIGINT << 32 | pos) AS best FROM pairs WHERE merged IS NOT NULL GROUP BY word),
-    chosen AS (SELECT step, word, pos, id, merged, best & 4294967295 = pos AS joins FROM pairs JOIN lowest USING (word))
-    SELECT step + 1, word, pos, CASE WHEN joins THEN merged ELSE id END FROM chosen QUALIFY lag(joins) OVER (ORDER BY pos) IS NOT TRUE)
-)
-SELECT word, id FROM tokens SEMI JOIN (SELECT word, max(step) AS step FROM tokens GROUP BY word) USING (word, step) WHERE id >= 0 ORDER BY pos
-"""
-#: The same for long repetitions: a step contracts all pairs of the lowest rank in a word. In a run of one token, that is every other one.
-MERGE_RUNS = MERGE.replace("min(merged::BIGINT << 32 | pos)", "min(merged)").replace("""
-    chosen AS (SELECT step, word, pos, id, merged, best & 4294967295 = pos AS joins FROM pairs JOIN lowest USING (word))""", """
-    numbered AS (SELECT *, merged IS NOT DISTINCT FROM best AS low, row_number() OVER (ORDER BY pos) AS n FROM pairs JOIN lowest USING (word)),
-    chosen AS (SELECT *, low AND (n - max(CASE WHEN low THEN 0 ELSE n END) OVER (ORDER BY pos)) % 2 = 1 AS joins FROM numbered)""")
-
-DECODE = """
-SELECT text, unhex(string_agg(hex(bytes), '' ORDER BY pos)) AS bytes FROM ids JOIN vocabulary USING (id) GROUP BY text ORDER BY text
-"""
+#: Stands for a pair that no merge joins.
+NONE = np.iinfo(np.int32).max
 
 
 def read_ranks(rank_file: str) -> dict[bytes, int]:
@@ -81,42 +61,64 @@ def merge_table(ranks: dict[bytes, int]) -> list[tuple[int, int, int]]:
 
 
 class BytePairs:
-    """Encodes and decodes batches with one DuckDB connection."""
+    """Encodes and decodes batches."""
 
     def __init__(self, ranks: dict[bytes, int], merges: list[tuple[int, int, int]]):
         self.byte_ids = np.array([ranks[bytes([i])] for i in range(256)], np.int32)
-        self.lengths = np.zeros(max(ranks.values()) + 1, np.int64)
-        self.lengths[list(ranks.values())] = list(map(len, ranks))
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "512MB"})
-        first, second, merged = (pa.array(c, pa.int32()) for c in zip(*merges, strict=True)) if merges else [pa.array([], pa.int32())] * 3
-        self._store("merges", first=first, second=second, merged=merged)
-        self._store("vocabulary", id=pa.array(ranks.values(), pa.int32()), bytes=pa.array(ranks, pa.binary()))
+        # The bytes of all tokens in a row. The last place is for ids that the vocabulary lacks.
+        self.lengths, self.places = np.zeros((2, max(ranks.values()) + 2), np.int64)
+        ids, lengths = np.array(list(ranks.values())), np.array(list(map(len, ranks)))
+        self.lengths[ids], self.places[ids] = lengths, lengths.cumsum() - lengths
+        self.bytes = np.frombuffer(b"".join(ranks), np.uint8)
+        first, second, merged = np.array([*sorted(merges), (NONE, NONE, NONE)], np.int64).T
+        self.pairs, self.merged = first << 32 | second, merged.astype(np.int32)
         self.split = regex.compile(SPLIT)
         self._forget()
 
-    def _store(self, name: str, **columns: pa.Array) -> None:
-        self.db.register("given", pa.table(columns))
-        self.db.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
-
-    def _query(self, sql: str, name: str, **columns: np.ndarray) -> pa.Table:
-        self.db.register(name, pa.table(columns))
-        return self.db.sql(sql).to_arrow_table()
-
     def _forget(self) -> None:
-        self.known, self.ids, self.ends = {}, np.zeros(0, np.int32), np.zeros(1, np.int64)
-
-    def _merge(self, words: list[bytes], query: str = MERGE) -> tuple[np.ndarray, np.ndarray]:
+        self.known = defaultdict()  # the number of each word
+        self.known.default_factory = self.known.__len__
+        self.ids, self.starts, self.counts = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def _merge_block(self, ids: np.ndarray, word: np.ndarray) -> None:
+        """Merge the tokens ``ids`` of the words numbered ``word`` in place; a token that joins the one before it becomes -1."""
+        at = np.arange(len(ids))  # the tokens of words that aren't done
+
+        def joined_with_next(which: np.ndarray) -> np.ndarray:
+            one, other = at[which], at[np.minimum(which + 1, len(at) - 1)]
+            pair = ids[one].astype(np.int64) << 32 | ids[other]
+            found = np.searchsorted(self.pairs, pair)
+            return np.where((self.pairs[found] == pair) & (one != other) & (word[one] == word[other]), self.merged[found], NONE)
+
+        merged = joined_with_next(at)
+        while len(at):
+            starts = np.flatnonzero(np.diff(word[at], prepend=-1))
+            lowest = np.repeat(np.minimum.reduceat(merged, starts), np.diff(starts, append=len(at)))
+            going = lowest < NONE
+            at, merged = at[going], merged[going]
+            low, n = merged == lowest[going], np.arange(1, len(at) + 1)
+            # In a run of one token, that is every other pair.
+            joins = np.flatnonzero(low & ((n - np.maximum.accumulate(np.where(low, 0, n))) % 2 == 1))
+            ids[at[joins]], ids[at[joins + 1]] = merged[joins], -1
+            changed, stays = np.zeros((2, len(at)), bool)
+            changed[joins] = changed[joins[joins > 0] - 1] = True
+            stays[:] = True
+            stays[joins + 1] = False
+            at, merged = at[stays], merged[stays]
+            changed = np.flatnonzero(changed[stays])
+            merged[changed] = joined_with_next(changed)
+
+    def _merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in a row, and how many each word has."""
-        ids, counts = [np.zeros(0, np.int32)], np.zeros(len(words), np.int64)
-        ends = np.cumsum([0, *(len(w) + 1 for w in words)])
-        for first, last in row_blocks(ends, QUERY_BYTES):
-            start = self.byte_ids[np.frombuffer(b"\n".join([*words[first:last], b""]), np.uint8)]
-            start[ends[first + 1 : last + 1] - ends[first] - 1] = -1
-            found = self._query(query, "bytes", word=np.repeat(np.arange(last - first, dtype=np.int32), np.diff(ends[first : last + 1])),
-                                pos=np.arange(len(start), dtype=np.int32), id=start)
-            ids.append(found["id"].to_numpy())
-            counts[first:last] = np.bincount(found["word"].to_numpy(), minlength=last - first)
-        return np.concatenate(ids), counts
+        out, counts = [np.zeros(0, np.int32)], np.zeros(len(words), np.int64)
+        ends = np.cumsum([0, *map(len, words)])
+        for first, last in row_blocks(ends, MERGE_BYTES):
+            ids = self.byte_ids[np.frombuffer(b"".join(words[first:last]), np.uint8)]
+            word = np.repeat(np.arange(last - first), np.diff(ends[first : last + 1]))
+            self._merge_block(ids, word)
+            out.append(ids[ids >= 0])
+            counts[first:last] = np.bincount(word[ids >= 0], minlength=last - first)
+        return np.concatenate(out), counts
 
     def _merge_long(self, word: bytes) -> np.ndarray:
         """Merge a long word in overlapping pieces, which go on from one to the next at a token that both have.
@@ -129,7 +131,7 @@ class BytePairs:
             starts = range(0, max(1, len(word) - size // 2), size // 2)
             pieces = [word[s : s + size] for s in starts]
             distinct = list(dict.fromkeys(pieces))
-            ids, counts = self._merge(distinct, MERGE if size == PIECE else MERGE_RUNS)
+            ids, counts = self._merge(distinct)
             tokens = dict(zip(distinct, np.split(ids, counts.cumsum()[:-1]), strict=True))
             out, at, last = [], 0, None
             for start, piece in zip(starts, pieces, strict=True):
@@ -146,45 +148,56 @@ class BytePairs:
                 return np.concatenate([*out, last[0][at:]])
             size *= 2
 
-    def _learn(self, words: list[str]) -> None:
-        if len(self.known) + len(words) > KNOWN:
-            self._forget()
-        new = [(w, w.encode()) for w in words if w not in self.known]
-        short, long = [x for x in new if len(x[1]) <= PIECE], [x for x in new if len(x[1]) > PIECE]
-        ids, counts = self._merge([b for _, b in short])
-        longer = [self._merge_long(b) for _, b in long]
-        self.known |= {w: len(self.known) + i for i, (w, _) in enumerate(short + long)}
+    def _learn(self) -> None:
+        """Merge all words that have got a number since the last time."""
+        new = [word.encode() for word in islice(self.known, len(self.counts), None)]
+        long = np.array([len(w) > PIECE for w in new], bool)
+        ids, sizes = self._merge([w for w in new if len(w) <= PIECE])
+        longer = [self._merge_long(w) for w in new if len(w) > PIECE]
+        counts = np.zeros(len(new), np.int64)
+        counts[~long], counts[long] = sizes, list(map(len, longer))
+        starts = np.zeros(len(new), np.int64)
+        starts[~long] = len(self.ids) + sizes.cumsum() - sizes
+        starts[long] = len(self.ids) + len(ids) + counts[long].cumsum() - counts[long]
         self.ids = np.concatenate([self.ids, ids, *longer])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.concatenate([counts, np.array(list(map(len, longer)), np.int64)]).cumsum()])
+        self.starts, self.counts = np.concatenate([self.starts, starts]), np.concatenate([self.counts, counts])
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """A list of ids for each text; null texts have none."""
-        chunks = []
+        return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *self.encoded_blocks(texts)])
+
+    def encoded_blocks(self, texts: pa.Array) -> Iterator[pa.Array]:
+        """What ``encode`` gives, a few texts at a time, so that a large batch isn't held twice."""
         for first, last in row_blocks(joined_bytes(texts)[1], BLOCK):
+            if len(self.known) > KNOWN:
+                self._forget()
             words = [self.split.findall(text or "") for text in texts[first:last].to_pylist()]
-            found = pa.array([w for text in words for w in text], pa.large_string()).dictionary_encode()
-            distinct = found.dictionary.to_pylist()
-            if any(w not in self.known for w in distinct):
-                self._learn(distinct)
-            number = np.array([self.known[w] for w in distinct], np.int64)[found.indices.to_numpy()]
-            counts = self.ends[number + 1] - self.ends[number]
-            ends = np.concatenate([[0], counts.cumsum()])
-            ids = self.ids[np.arange(ends[-1]) + np.repeat(self.ends[number] - ends[:-1], counts)]
-            chunks.append(pa.ListArray.from_arrays(pa.array(ends[np.cumsum([0, *map(len, words)])], pa.int32()), pa.array(ids, pa.int32())))
-        return pa.concat_arrays(chunks) if chunks else pa.array([], pa.list_(pa.int32()))
+            ends = np.cumsum([0, *map(len, words)])
+            number = np.fromiter(map(self.known.__getitem__, chain.from_iterable(words)), np.int64, ends[-1])
+            self._learn()
+            at, ids = _gathered(self.ids, self.starts[number], self.counts[number])
+            yield pa.ListArray.from_arrays(pa.array(at[ends], pa.int32()), pa.array(ids, pa.int32()))
 
     def decode(self, tokens: pa.Array) -> pa.Array:
         """The bytes of each list of ids; null for null. Ids that the vocabulary lacks stand for nothing."""
+        return pa.concat_arrays([pa.array([], pa.binary()), *self.decoded_blocks(tokens)])
+
+    def decoded_blocks(self, tokens: pa.Array) -> Iterator[pa.Array]:
+        """What ``decode`` gives, a few texts at a time."""
         counts = np.array(tokens.value_lengths().fill_null(0), np.int64)
-        chunks = []
-        for first, last in row_blocks(np.concatenate([[0], counts.cumsum()]), BLOCK):
+        for first, last in row_blocks(np.concatenate([[0], counts.cumsum()]), IDS):
             part = tokens[first:last]
-            ids = part.flatten()
-            found = self._query(DECODE, "ids", text=np.repeat(np.arange(last - first, dtype=np.int32), counts[first:last]), pos=np.arange(len(ids)), id=ids)
-            out = np.where(np.array(part.is_null()), None, b"").astype(object)
-            out[found["text"].to_numpy()] = found["bytes"].to_pylist()
-            chunks.append(pa.array(out, pa.binary()))
-        return pa.concat_arrays(chunks) if chunks else pa.array([], pa.binary())
+            ids = part.flatten().fill_null(-1).to_numpy()
+            ids = np.where((ids >= 0) & (ids < len(self.lengths)), ids, -1)
+            at, data = _gathered(self.bytes, self.places[ids], self.lengths[ids])
+            ends, data = at[np.cumsum([0, *counts[first:last]])], data.tobytes()
+            yield pa.array([None if null else data[a:b] for null, a, b in zip(part.is_null().to_pylist(), ends, ends[1:], strict=False)], pa.binary())
+
+
+def _gathered(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Slices of ``values`` in a row, after where each of them starts (plus the end)."""
+    at = np.concatenate([[0], counts.cumsum()])
+    return at, values[np.arange(at[-1]) + np.repeat(starts - at[:-1], counts)]
 
 
 def encode_texts(docs: DataFrame, rank_file: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
@@ -199,7 +212,7 @@ def encode_texts(docs: DataFrame, rank_file: str, text_col: str = "text", ids_co
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(BytePairs(ranks, merges).encode, batches)
+        yield from chain.from_iterable(map(BytePairs(ranks, merges).encoded_blocks, batches))
 
     return docs.withColumn(ids_col, encode(F.col(text_col).cast("string")))
 
@@ -214,7 +227,7 @@ def decode_tokens(tokens: DataFrame, rank_file: str, ids_col: str = "ids", bytes
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(BytePairs(ranks, []).decode, batches)
+        yield from chain.from_iterable(map(BytePairs(ranks, []).decoded_blocks, batches))
 
     return tokens.withColumn(bytes_col, decode(F.col(ids_col)))
 

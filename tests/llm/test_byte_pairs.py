@@ -60,3 +60,18 @@ def test_every_row_is_encoded_and_decoded(spark, odd_docs, no_docs, rank_file, l
     assert encoded.columns == [*odd_docs.columns, "decoded"] and len(rows) == odd_docs.count()
     assert all(r["size"] == library.encode_ordinary(r["text"] or "") and r["decoded"] == (r["text"] or "").encode() for r in rows)
     assert decode_tokens(encode_texts(no_docs, rank_file), rank_file).count() == 0
+
+
+def test_a_large_batch_is_handed_on_in_small_ones(pairs, library):
+    texts = [f"word{i} " * 2000 for i in range(300)] + [None, ""]
+    encoded = list(pairs.encoded_blocks(pa.array(texts)))
+    decoded = [list(pairs.decoded_blocks(ids)) for ids in encoded]
+    assert len(encoded) > 5 and max(part.nbytes for part in encoded) < 3_000_000
+    assert [ids for part in encoded for ids in part.to_pylist()] == [library.encode_ordinary(t or "") for t in texts]
+    assert [text for parts in decoded for part in parts for text in part.to_pylist()] == [(t or "").encode() for t in texts]
+
+
+def test_missing_lists_and_unknown_ids_stand_for_nothing(pairs, library):
+    ids = library.encode_ordinary("two words")
+    tokens = pa.array([None, [], [*ids, 10_000_000, None, -5]], pa.list_(pa.int32()))
+    assert pairs.decode(tokens).to_pylist() == [None, b"", b"two words"]
