@@ -23,8 +23,8 @@ from ladderlake.session import table_path
 
 #: Tokens of this vocabulary that no merge gives: wherever a text holds the name, it stands for the id.
 ADDED = {"<|endoftext|>": 50256}
-#: Rows given back to Spark at a time.
-PIECES = 4096
+#: Pieces given back to Spark at a time, of at most 8 KB each: both sides hold several copies of them.
+PIECES = 256
 
 
 #: White space that tiktoken, which steps back from its end, may find too long to split.
