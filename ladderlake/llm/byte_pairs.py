@@ -11,7 +11,7 @@ import base64
 import os
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain, islice
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -76,8 +76,7 @@ class BytePairs:
         self._forget()
 
     def _forget(self) -> None:
-        self.known = defaultdict()  # the number of each word
-        self.known.default_factory = self.known.__len__
+        self.known = defaultdict(count().__next__)  # the number of each word
         self.ids, self.starts, self.counts = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def _merge_block(self, ids: np.ndarray, word: np.ndarray) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import random
 
@@ -75,3 +76,10 @@ def test_missing_lists_and_unknown_ids_stand_for_nothing(pairs, library):
     ids = library.encode_ordinary("two words")
     tokens = pa.array([None, [], [*ids, 10_000_000, None, -5]], pa.list_(pa.int32()))
     assert pairs.decode(tokens).to_pylist() == [None, b"", b"two words"]
+
+
+def test_forgotten_words_are_freed_at_once(ranks):
+    pairs = BytePairs(ranks, [])
+    gc.collect()
+    pairs._forget()
+    assert gc.collect() == 0  # nothing was left for the collector
