@@ -127,6 +127,29 @@ def test_catch_up_reports_what_late_files_change(spark, tables, tmp_path):
     assert {changed for *_, changed in found.values()} == {True, False}
 
 
+def test_days_share_a_folder_by_month_and_are_replaced_alone(spark, tmp_path):
+    target = str(tmp_path / "t")
+    first = spark.sql("SELECT 'a' AS league, date_add(DATE '2024-01-01', int(id)) AS date, 1 AS n FROM range(60)")
+    loads.replace_days(first, first, target)
+    assert len(list((tmp_path / "t").glob("league=*/*"))) == 2
+    days = first.where("date IN (DATE '2024-01-05', DATE '2024-01-06')")
+    stored = loads.replace_days(days.where("day(date) = 5").withColumn("n", F.lit(2)), days, target)
+    expected = Counter((r.league, r.date, 2 if (r.date.month, r.date.day) == (1, 5) else 1) for r in first.collect() if (r.date.month, r.date.day) != (1, 6))
+    assert _rows(stored, first.columns) == expected
+    # A month that loses all of its days is emptied too.
+    assert _rows(loads.replace_days(first.limit(0), first.where("month(date) = 1"), target), first.columns) == Counter(
+        {k: n for k, n in expected.items() if k[1].month == 2})
+
+
+def test_newer_days_are_appended_by_month(spark, tmp_path):
+    days = spark.sql("SELECT 'a' AS league, date_add(DATE '2024-01-01', int(id)) AS date FROM range(60)")
+    for last in ("2024-01-20", "2024-02-20", "2024-02-20"):
+        landed = days.where(F.col("date") <= F.lit(last).cast("date"))
+        stored = loads.load_newer_days(spark, lambda newer: newer(landed) if newer else landed, str(tmp_path / "t"), "date")
+        assert _rows(stored, days.columns) == _rows(landed, days.columns)
+    assert len(list((tmp_path / "t").glob("league=*/*"))) == 2
+
+
 def test_backfill_then_replay_and_empty_day(spark, tables, tmp_path):
     root = f"{tables}/{FOLDER}"
     target = str(tmp_path / "fct_characters")
