@@ -36,7 +36,7 @@ from ladderlake.plans.star import (
     fct_characters,
     item_keys_from,
 )
-from ladderlake.sources.landed import parse_sections
+from ladderlake.sources.landed import accepted_documents, parse_sections, read_ladder_files
 
 
 def _roster_size(docs: DataFrame) -> DataFrame:
@@ -105,9 +105,15 @@ def support_gem_popularity(spark: SparkSession, root: str, k: int = 5) -> DataFr
     )
 
 
+#: Documents whose wearers one task counts, so that its memory doesn't grow with the history.
+DOCUMENTS_A_TASK = 32
+
+
 def item_share_by_class(spark: SparkSession, root: str) -> DataFrame:
     """Share of each class's characters wearing each unique item, priced or not, per day."""
-    docs = documents(spark, root)
+    ladder = read_ladder_files(spark, root)
+    # Counting wearers takes far more memory than a document's body lets Spark expect.
+    docs = accepted_documents(ladder, tasks=ladder.count() // DOCUMENTS_A_TASK + 1)
     uses = resolved_use_rows(docs, "uniqueItemUse", "uniqueItems", {"item_name": "name"}, with_class=True)
     users = uses.groupBy(*DOC, "class", "item_name").agg(F.countDistinct("character_id").alias("users"))
     sizes = roster_rows(docs, with_class=True).groupBy(*DOC, "class").agg(

@@ -59,6 +59,15 @@ def test_fact_with_two_branches_shuffles_documents_once(spark, tables):
     assert any("ReusedExchange" in ln for ln in lines)
 
 
+def test_wearers_are_counted_in_tasks_of_bounded_size(spark, tables, monkeypatch):
+    root = f"{tables}/{FOLDER}"
+    monkeypatch.setattr(marts, "DOCUMENTS_A_TASK", 2)
+    tasks = read_ladder_files(spark, root).count() // 2 + 1
+    assert tasks > 1
+    plan = plan_text(marts.item_share_by_class(spark, root))
+    assert f", {tasks}), REPARTITION_BY_NUM" in plan and "REPARTITION_BY_COL" not in plan
+
+
 def test_day_filter_runs_before_parsing(spark, tables):
     ladder = read_ladder_files(spark, f"{tables}/{FOLDER}").where(F.col("date") > F.lit("2024-01-05").cast("date"))
     plan = plan_text(staging.roster_rows(accepted_documents(ladder)))
