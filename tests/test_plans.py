@@ -59,6 +59,12 @@ def test_fact_with_two_branches_shuffles_documents_once(spark, tables):
     assert any("ReusedExchange" in ln for ln in lines)
 
 
+def test_a_characters_key_is_worked_out_once_for_all_its_items(spark, tables):
+    plan = plan_text(star.item_uses_from(staging.documents(spark, f"{tables}/{FOLDER}")))
+    expanded, by_document = plan.split("Generate", 1)
+    assert "md5" in by_document and "md5" not in expanded
+
+
 def test_wearers_are_counted_in_tasks_of_bounded_size(spark, tables, monkeypatch):
     root = f"{tables}/{FOLDER}"
     monkeypatch.setattr(marts, "DOCUMENTS_A_TASK", 2)
