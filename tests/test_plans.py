@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ladderlake.plans import approx, landing, marts, prices, staging, star
-from ladderlake.sources.landed import accepted_documents, read_ladder_files
+from ladderlake.sources.landed import accepted_documents, current_lines, read_ladder_files, read_price_lines
 
 FOLDER = "sf0.01"
 LAZY_MODULES = [landing, staging, star, marts, prices, approx]
@@ -65,6 +65,17 @@ def test_a_characters_key_is_worked_out_once_for_all_its_items(spark, tables):
     assert "md5" in by_document and "md5" not in expanded
 
 
+def test_current_rows_of_a_month_lie_together_after_one_shuffle(spark, tables):
+    root = f"{tables}/{FOLDER}"
+    lines, ladder = read_price_lines(spark, root), read_ladder_files(spark, root)
+    for build in (lambda **how: current_lines(lines, **how), lambda **how: accepted_documents(ladder, **how)):
+        together = build(by_month=True)
+        assert plan_text(together).count("Exchange hashpartitioning") == 1
+        assert together.exceptAll(build()).isEmpty() and build().exceptAll(together).isEmpty()
+        month = F.trunc("date", "MM").alias("month")
+        assert together.select("league", month, F.spark_partition_id()).distinct().count() == together.select("league", month).distinct().count()
+
+
 def test_wearers_are_counted_in_tasks_of_bounded_size(spark, tables, monkeypatch):
     root = f"{tables}/{FOLDER}"
     monkeypatch.setattr(marts, "DOCUMENTS_A_TASK", 2)
